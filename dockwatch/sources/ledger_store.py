@@ -77,6 +77,10 @@ class LedgerStore:
     def appended_batches(self, batches: list[str]) -> DataFrame:
         return self._read("ledger", DAMAGE_LEDGER).where(F.col("batch").isin(batches)).select(*LEDGER_COLUMNS)
 
+    def batches_like(self, prefix: str) -> DataFrame:
+        """Ledger rows of every batch whose name starts with ``prefix``."""
+        return self._read("ledger", DAMAGE_LEDGER).where(F.col("batch").startswith(prefix)).select(*LEDGER_COLUMNS)
+
     def has_ledger_batch(self, batch: str) -> bool:
         return self._has_batch("ledger", DAMAGE_LEDGER, batch)
 
