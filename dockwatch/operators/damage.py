@@ -11,6 +11,9 @@ Plan shape, chosen for a fact table far larger than any lookup:
   order headers, product-profile rows, tied latest costs) are reduced to one
   row per key carrying a match count.  Joining those counts gives exactly the
   totals of the fan-out join without materialising the fan-out.
+* Lookups that grow with the data (purchase lines, units of measure, pack
+  snapshots) are first semi-joined to the keys of the filtered fact, so a
+  24-hour run reads and aggregates only the lookup rows of the items it prices.
 * The fiscal calendar is joined last, to the small aggregated result.
 
 Spark chooses broadcast or sort-merge for each join from the measured size
@@ -192,9 +195,26 @@ def profile_match_counts(profile: DataFrame) -> DataFrame:
     return profile.groupBy("wh_id", "item_number").agg(F.count(F.lit(1)).alias("n_profile"))
 
 
-def profile_for(t: Tables, cfg: DetectionConfig) -> DataFrame:
-    packs = pack_quantities(t.item_location_snapshot, t.products, t.item_location_vendor, t.warehouses, cfg)
-    return product_profile(t.item_uom, t.products, t.product_attributes, packs, t.warehouses, cfg)
+def profile_for(t: Tables, cfg: DetectionConfig, wanted: DataFrame | None = None) -> DataFrame:
+    """Product profile rows, optionally only for the (wh_id, item_number) pairs in ``wanted``.
+
+    Restricting the unit-of-measure and snapshot rows to the wanted pairs
+    before the joins keeps the work proportional to the fact rows being
+    priced rather than to the whole product master.
+    """
+    item_uom, snapshot = t.item_uom, t.item_location_snapshot
+    if wanted is not None:
+        item_uom = item_uom.join(wanted, ["wh_id", "item_number"], "left_semi")
+        items = wanted.select(F.col("item_number").alias("item")).distinct()
+        snapshot = snapshot.join(items, "item", "left_semi")
+    packs = pack_quantities(snapshot, t.products, t.item_location_vendor, t.warehouses, cfg)
+    return product_profile(item_uom, t.products, t.product_attributes, packs, t.warehouses, cfg)
+
+
+def lines_for_items(po_lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """Purchase lines of the items that occur in ``facts`` (a semi-join on the item number)."""
+    items = facts.select(F.col("item_number").alias("product_part_number")).distinct()
+    return po_lines.join(items, "product_part_number", "left_semi")
 
 
 # --------------------------------------------------------------------------- facts
@@ -234,17 +254,19 @@ def with_fiscal_period(df: DataFrame, fiscal_calendar: DataFrame, ts_col: str =
 
 def _faithful_lines_exact(t: Tables, cfg: DetectionConfig, since) -> DataFrame:
     """Line totals with the fan-out of the production rule; cost kept as an exact decimal."""
-    facts = _fact_groups(t.tran_log, cfg, since)
-    priced = (
-        facts.join(site_match_counts(t.warehouses, cfg.site_type), "wh_id")
+    facts = (
+        _fact_groups(t.tran_log, cfg, since)
+        .join(site_match_counts(t.warehouses, cfg.site_type), "wh_id")
         .join(reason_match_counts(t.reasons, cfg.reason_type), "routing_code")
         .join(header_match_counts(t.po_headers, cfg.reconcile_floor), "po_number")
-        .join(profile_match_counts(profile_for(t, cfg)), ["wh_id", "item_number"], "left")
-        .join(
-            latest_cost_multipliers(t.po_lines).withColumnRenamed("product_part_number", "item_number"),
-            "item_number",
-            "left",
-        )
+    )
+    # A windowed run prices few items: restrict the growing lookups to them first.
+    wanted = facts.select("wh_id", "item_number").distinct() if since is not None else None
+    po_lines = lines_for_items(t.po_lines, facts) if since is not None else t.po_lines
+    priced = facts.join(profile_match_counts(profile_for(t, cfg, wanted)), ["wh_id", "item_number"], "left").join(
+        latest_cost_multipliers(po_lines).withColumnRenamed("product_part_number", "item_number"),
+        "item_number",
+        "left",
     )
     lookups = F.col("n_site") * F.col("n_reason") * F.col("n_header") * F.coalesce(F.col("n_profile"), F.lit(1))
     return priced.select(
@@ -262,7 +284,10 @@ def _dedup_lines_exact(t: Tables, cfg: DetectionConfig, since) -> DataFrame:
         .join(reason_match_counts(t.reasons, cfg.reason_type).select("routing_code"), "routing_code", "left_semi")
         .join(header_match_counts(t.po_headers, cfg.reconcile_floor).select("po_number"), "po_number", "left_semi")
     )
-    cost = highest_latest_cost(t.po_lines).select(F.col("product_part_number").alias("item_number"), "unit_cost")
+    po_lines = lines_for_items(t.po_lines, facts) if since is not None else t.po_lines
+    cost = highest_latest_cost(po_lines).select(
+        F.col("product_part_number").alias("item_number"), "unit_cost"
+    )
     return facts.join(cost, "item_number", "left").select(
         *LINE_KEY,
         F.col("qty").alias("total_units"),

@@ -80,10 +80,13 @@ def attribute_key_cast_check(products: DataFrame, product_attributes: DataFrame)
 def duplicate_tran_rows(tran_log: DataFrame) -> DataFrame:
     """Transaction ids delivered more than once: copies, exact copies and landing times.
 
-    Distinct rows are found by grouping on all thirteen columns (lists and
-    nulls compare as values), then regrouped per id.
+    The ids with several rows are found first from the id column alone; only
+    their rows (a small share) are then grouped on all thirteen columns
+    (lists and nulls compare as values) and regrouped per id.
     """
-    distinct_rows = tran_log.groupBy(*TRAN_LOG_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = tran_log.groupBy("tran_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("tran_id")
+    candidates = tran_log.join(repeated, "tran_id", "left_semi")
+    distinct_rows = candidates.groupBy(*TRAN_LOG_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         distinct_rows.groupBy("tran_id")
         .agg(

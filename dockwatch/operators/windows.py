@@ -263,30 +263,34 @@ def first_last_damage_per_po(tran_log: DataFrame) -> DataFrame:
     """Per order: row count, first, second and last damaged item, first and last time.
 
     ``min``/``max`` of structs ordered like the rows pick the first and last
-    row in one partial aggregation; the second row is the minimum over rows
-    that are not the first, found by a join on the order key.
+    row in one partial aggregation.  The second row is either a copy of the
+    first (rows equal on the order are copies) or the smallest row after it,
+    found by joining the rows to their order's first row.
     """
     rows = _damage_rows(tran_log).where(F.col("control_number").isNotNull())
-    ordered = F.struct(*[F.col(c) for c in DAMAGE_ORDER], F.col("item_number"))
-    ends = rows.groupBy("control_number").agg(
+    order = F.struct(*[F.col(c) for c in DAMAGE_ORDER])
+    keyed = rows.select("control_number", order.alias("_o"), "item_number")
+    ends = keyed.groupBy("control_number").agg(
         F.count(F.lit(1)).alias("damage_rows"),
-        F.min(ordered).alias("first"),
-        F.max(ordered).alias("last"),
+        F.min(F.struct("_o", "item_number")).alias("first"),
+        F.max(F.struct("_o", "item_number")).alias("last"),
     )
-    placed = positions(
-        rows.select("control_number", *DAMAGE_ORDER, "item_number"),
-        ["control_number"],
-        [F.col(c).asc_nulls_first() for c in DAMAGE_ORDER],
-        day_bucket("start_tran_date_time"),
+    after_first = (
+        keyed.join(ends.select("control_number", F.col("first._o").alias("_first")), "control_number")
+        .groupBy("control_number")
+        .agg(
+            F.count(F.when(F.col("_o") == F.col("_first"), F.lit(1))).alias("_copies_of_first"),
+            F.min(F.when(F.col("_o") > F.col("_first"), F.struct("_o", "item_number"))).alias("_next"),
+        )
     )
-    second = placed.where(F.col("_pos") == 1).select("control_number", F.col("item_number").alias("second_item"))
-    return ends.join(second, "control_number", "left").select(
+    second = F.when(F.col("_copies_of_first") >= 2, F.col("first.item_number")).otherwise(F.col("_next.item_number"))
+    return ends.join(after_first, "control_number").select(
         "control_number",
         F.col("damage_rows").cast(LongType()),
-        F.col("first.start_tran_date_time").alias("first_time"),
+        F.col("first._o.start_tran_date_time").alias("first_time"),
         F.col("first.item_number").alias("first_item"),
-        "second_item",
-        F.col("last.start_tran_date_time").alias("last_time"),
+        second.alias("second_item"),
+        F.col("last._o.start_tran_date_time").alias("last_time"),
         F.col("last.item_number").alias("last_item"),
     )
 

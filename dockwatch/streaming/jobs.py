@@ -142,7 +142,8 @@ def _incident_state_fn(threshold: float, lateness_ms: int):
 def priced_damage_stream(stream: DataFrame, t: Tables, cfg: DetectionConfig) -> DataFrame:
     """Damage rows of the stream that pass the detection filters, priced at the highest latest cost.
 
-    The lookups are static tables reduced to one row per key, joined to the stream.
+    The lookups are static tables reduced to one row per key and checkpointed
+    once, so each micro-batch joins to stored rows instead of recomputing them.
     """
     cfg = cfg.with_(mode=DEDUP)
     rows = damaged_receipts(stream, cfg).where(
@@ -152,6 +153,8 @@ def priced_damage_stream(stream: DataFrame, t: Tables, cfg: DetectionConfig) ->
     reasons = reason_match_counts(t.reasons, cfg.reason_type).select("routing_code")
     orders = header_match_counts(t.po_headers, cfg.reconcile_floor).select(F.col("po_number").alias("control_number"))
     cost = highest_latest_cost(t.po_lines).select(F.col("product_part_number").alias("item_number"), "unit_cost")
+    if stream.isStreaming:
+        sites, reasons, orders, cost = (df.checkpoint(eager=True) for df in (sites, reasons, orders, cost))
     kept = rows.join(sites, "wh_id").join(reasons, "routing_code").join(orders, "control_number")
     return kept.join(cost, "item_number", "left").select(
         "wh_id",
