@@ -153,20 +153,14 @@ def damaged_items_without_cost(tran_log: DataFrame, po_lines: DataFrame) -> Data
 
 
 def items_damaged_fc_and_dc(tran_log: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Items damaged on receipt at some fulfilment centre and at some distribution centre."""
-    site_types = warehouses.where(F.col("type").isin("FC", "DC")).select("wh_id", "type").distinct()
-    per_item = (
-        _damage_rows(tran_log)
-        .select("wh_id", "item_number")
-        .distinct()
-        .join(site_types, "wh_id")
-        .groupBy("item_number")
-        .agg(
-            F.bool_or(F.col("type") == "FC").alias("_fc"),
-            F.bool_or(F.col("type") == "DC").alias("_dc"),
-        )
-    )
-    return per_item.where(F.col("_fc") & F.col("_dc")).select("item_number")
+    """Items damaged on receipt at some fulfilment centre and at some distribution centre (a set intersection)."""
+    damaged = _damage_rows(tran_log).select("wh_id", "item_number")
+
+    def items_at(site_type: str) -> DataFrame:
+        sites = warehouses.where(F.col("type") == site_type).select("wh_id").distinct()
+        return damaged.join(sites, "wh_id", "left_semi").select("item_number")
+
+    return items_at("FC").intersect(items_at("DC"))
 
 
 # --------------------------------------------------------------------------- jobs

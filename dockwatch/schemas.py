@@ -147,6 +147,13 @@ DAMAGE_LEDGER = _schema(
     ("inserted_ts", TimestampNTZType()),
 )
 
+DEALS = _schema(
+    ("supplier_site_number", StringType()),
+    ("dh_deal_start_date", DateType()),
+    ("dh_deal_end_date", DateType()),
+    ("dh_deal_status", StringType()),
+)
+
 ACKNOWLEDGEMENTS = _schema(
     ("wh_id", StringType()),
     ("po_number", StringType()),

@@ -43,3 +43,23 @@ class Tables:
 
 def load_tables(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(spark, base_dir)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Materialise a result once under a session name, replacing any earlier one.
+
+    The rows are written by a reliable checkpoint (the session's shared
+    checkpoint folder), so later reads of the view neither recompute the
+    query nor see source changes made after staging.
+    """
+    staged = df.checkpoint(eager=True)
+    staged.createOrReplaceTempView(name)
+    return staged.sparkSession.table(name)
+
+
+def scan_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The transaction table as loaded with its declared schema."""
+    return read_table(spark, base_dir, "tran_log")
+
+
+SCAN_TABLE_SQL = "SELECT * FROM tran_log"

@@ -128,3 +128,23 @@ def test_rerun_appends_nothing(spark, delivered):
     again = _run(spark, t, store, "b", deliver=lambda message: delivered)
     assert again.inserted == 0
     assert store.recorded().count() == 6
+
+
+def test_active_rebate_vendors_use_a_half_open_interval(spark):
+    from dockwatch.operators.damage import active_rebate_vendors
+    from dockwatch.schemas import DEALS
+
+    # Made-up deals around the run date.
+    day = dt.date(2025, 5, 26)
+    deals = spark.createDataFrame(
+        [
+            ("S1", day, day + dt.timedelta(days=1), "ACCEPTED"),
+            ("S2", day - dt.timedelta(days=5), day, "ACCEPTED"),
+            ("S3", day - dt.timedelta(days=5), day + dt.timedelta(days=5), "REJECTED"),
+            ("S4", day - dt.timedelta(days=5), day + dt.timedelta(days=5), "ACCEPTED"),
+            ("S4", day - dt.timedelta(days=2), day + dt.timedelta(days=9), "ACCEPTED"),
+        ],
+        DEALS,
+    )
+    got = sorted(r.supplier_site_number for r in active_rebate_vendors(deals, AS_OF).collect())
+    assert got == ["S1", "S4"]
