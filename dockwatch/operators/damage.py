@@ -10,7 +10,9 @@ Plan shape, chosen for a fact table far larger than any lookup:
 * Lookups that only multiply rows in the production rule (duplicate sites,
   order headers, product-profile rows, tied latest costs) are reduced to one
   row per key carrying a match count.  Joining those counts gives exactly the
-  totals of the fan-out join without materialising the fan-out.
+  totals of the fan-out join without materialising the fan-out; the profile
+  count itself is a product of small per-table distinct counts
+  (``profile_row_counts``).
 * Lookups that grow with the data (purchase lines, units of measure, pack
   snapshots) are first semi-joined to the keys of the filtered fact, so a
   24-hour run reads and aggregates only the lookup rows of the items it prices.
@@ -195,6 +197,55 @@ def profile_match_counts(profile: DataFrame) -> DataFrame:
     return profile.groupBy("wh_id", "item_number").agg(F.count(F.lit(1)).alias("n_profile"))
 
 
+def _distinct_count(df: DataFrame, keys: list[str], values: list[str], name: str) -> DataFrame:
+    """Per key, the number of distinct value tuples (nulls compare equal)."""
+    return df.select(*keys, *values).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def profile_row_counts(t: Tables, cfg: DetectionConfig, wanted: DataFrame | None = None) -> DataFrame:
+    """Per FC site and item, the number of distinct product-profile rows, without building them.
+
+    A profile row combines one unit-of-measure row of the site and item, the
+    item's single product row, one packaging value and one pack-size row (or
+    none).  The parts come from independent tables joined on the item, so the
+    distinct rows are the product of the distinct parts: distinct dimension
+    sets x distinct packaging values x distinct pack sizes (at least one).
+    Items without a product or packaging row have no profile.
+    """
+    fc = sites_of_type(t.warehouses, cfg.site_type)
+    uom = t.item_uom.join(fc, "wh_id", "left_semi")
+    snapshot = t.item_location_snapshot
+    if wanted is not None:
+        uom = uom.join(wanted, ["wh_id", "item_number"], "left_semi")
+        snapshot = snapshot.join(wanted.select(F.col("item_number").alias("item")).distinct(), "item", "left_semi")
+    known = t.products.select(F.col("product_part_number").alias("item_number"))
+    dims = _distinct_count(uom, ["wh_id", "item_number"], ["length", "width", "height", "uom_weight"], "n_dims")
+    packaging = _distinct_count(
+        t.product_attributes.select(F.col("partnumber").cast("string").alias("item_number"), "packagingtype"),
+        ["item_number"],
+        ["packagingtype"],
+        "n_packaging",
+    )
+    packs = _distinct_count(
+        pack_quantities(snapshot, t.products, t.item_location_vendor, t.warehouses, cfg).withColumnRenamed(
+            "item", "item_number"
+        ),
+        ["item_number"],
+        ["eaches_per_case", "eaches_per_layer", "eaches_per_pallet"],
+        "n_packs",
+    )
+    return (
+        dims.join(known, "item_number", "left_semi")
+        .join(packaging, "item_number")
+        .join(packs, "item_number", "left")
+        .select(
+            "wh_id",
+            "item_number",
+            (F.col("n_dims") * F.col("n_packaging") * F.coalesce(F.col("n_packs"), F.lit(1))).alias("n_profile"),
+        )
+    )
+
+
 def profile_for(t: Tables, cfg: DetectionConfig, wanted: DataFrame | None = None) -> DataFrame:
     """Product profile rows, optionally only for the (wh_id, item_number) pairs in ``wanted``.
 
@@ -263,7 +314,7 @@ def _faithful_lines_exact(t: Tables, cfg: DetectionConfig, since) -> DataFrame:
     # A windowed run prices few items: restrict the growing lookups to them first.
     wanted = facts.select("wh_id", "item_number").distinct() if since is not None else None
     po_lines = lines_for_items(t.po_lines, facts) if since is not None else t.po_lines
-    priced = facts.join(profile_match_counts(profile_for(t, cfg, wanted)), ["wh_id", "item_number"], "left").join(
+    priced = facts.join(profile_row_counts(t, cfg, wanted), ["wh_id", "item_number"], "left").join(
         latest_cost_multipliers(po_lines).withColumnRenamed("product_part_number", "item_number"),
         "item_number",
         "left",

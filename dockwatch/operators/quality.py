@@ -132,9 +132,12 @@ def latest_cost_ties(po_lines: DataFrame) -> DataFrame:
     )
 
 
-def profile_fanout_report(profile: DataFrame, tran_log: DataFrame) -> DataFrame:
-    """Site and item pairs with several profile rows, and how many damage rows they multiply."""
-    multi = profile.groupBy("wh_id", "item_number").agg(F.count(F.lit(1)).alias("profile_rows")).where(
+def profile_fanout_report(profile_counts: DataFrame, tran_log: DataFrame) -> DataFrame:
+    """Site and item pairs with several profile rows, and how many damage rows they multiply.
+
+    ``profile_counts`` has one row per (wh_id, item_number) with ``n_profile``.
+    """
+    multi = profile_counts.select("wh_id", "item_number", F.col("n_profile").alias("profile_rows")).where(
         F.col("profile_rows") > 1
     )
     damage = _damage_rows(tran_log).groupBy("wh_id", "item_number").agg(F.count(F.lit(1)).alias("damage_rows"))
@@ -195,10 +198,10 @@ def latest_cost_ties_job(spark, base_dir: str) -> DataFrame:
 
 def profile_fanout_report_job(spark, base_dir: str) -> DataFrame:
     from dockwatch.config import DetectionConfig
-    from dockwatch.operators.damage import profile_for
+    from dockwatch.operators.damage import profile_row_counts
 
     t = _tables(spark, base_dir)
-    return profile_fanout_report(profile_for(t, DetectionConfig()), t.tran_log)
+    return profile_fanout_report(profile_row_counts(t, DetectionConfig()), t.tran_log)
 
 
 def damaged_items_without_cost_job(spark, base_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.errors import AnalysisException
 
 from dockwatch.operators.ledger import apply_acknowledgements
 from dockwatch.schemas import ACKNOWLEDGEMENTS, DAMAGE_LEDGER, LEDGER_COLUMNS, OUTBOX, RUN_AUDIT
+from dockwatch.sources import fs
 
 SEED_BATCH = "seed"
 
@@ -59,7 +60,8 @@ class LedgerStore:
         rows.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(self._path(name))
 
     def _has_batch(self, name: str, schema: StructType, batch: str) -> bool:
-        return self._read(name, schema).where(F.col("batch") == batch).limit(1).count() > 0
+        """A batch is present once its write committed: its partition folder only appears at job commit."""
+        return fs.exists(self.spark, f"{self._path(name)}/batch={batch}")
 
     # ledger rows -----------------------------------------------------------
     def seed(self, rows: DataFrame) -> None:
