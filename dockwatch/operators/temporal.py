@@ -242,3 +242,28 @@ SELECT fiscal_year, fiscal_period, period_start, period_end, days,
     fiscal_period = max(fiscal_period) OVER (PARTITION BY fiscal_year) AS is_year_end
 FROM p
 """
+
+PARSE_SCAN_TIMESTAMPS_SQL = """
+WITH p AS (
+    SELECT tran_id, load_ts, start_tran_date_time,
+        CASE WHEN json_valid(tran_props) THEN json_extract_string(tran_props, '$.scan_ts') END AS scan_ts_text
+    FROM tran_log WHERE tran_props IS NOT NULL
+), u AS (
+    SELECT *, timezone('UTC', try_strptime(scan_ts_text, '%Y-%m-%dT%H:%M:%S.%f%z')) AS scan_utc FROM p
+)
+SELECT tran_id, load_ts, scan_ts_text, scan_utc,
+    CAST(epoch(scan_utc) - epoch(start_tran_date_time) AS BIGINT) AS drift_seconds
+FROM u
+"""
+
+SITE_LOCAL_TIME_SQL = """
+WITH z AS (SELECT DISTINCT wh_id, time_zone FROM warehouses),
+l AS (
+    SELECT t.tran_id, t.load_ts, t.wh_id, t.start_tran_date_time, z.time_zone,
+        CASE WHEN z.time_zone IS NOT NULL
+             THEN timezone(z.time_zone, timezone('UTC', t.start_tran_date_time)) END AS local_time
+    FROM tran_log t LEFT JOIN z ON z.wh_id = t.wh_id
+    WHERE t.tran_type = '183'
+)
+SELECT *, CAST(local_time AS DATE) AS local_date FROM l
+"""

@@ -1,4 +1,4 @@
-"""Whole-history damage reports per vendor, site and fiscal period (deduplicated counting)."""
+"""Whole-history damage reports per vendor, site and fiscal period: costs, incidents, damage rates and reason mix."""
 
 from __future__ import annotations
 
@@ -78,6 +78,71 @@ def fiscal_period_site_report(t: Tables, cfg: DetectionConfig = DetectionConfig(
     )
 
 
+RECEIPT_TYPE = "151"
+
+
+def site_damage_rate(tran_log: DataFrame, fiscal_calendar: DataFrame, cfg: DetectionConfig = DetectionConfig()) -> DataFrame:
+    """Per site and fiscal period: received units, units damaged on receipt, and their ratio.
+
+    One pass over the fact with conditional sums; the calendar join happens
+    on the per-site, per-day totals.
+    """
+    rows = tran_log.where(F.col("tran_type").isin(RECEIPT_TYPE, cfg.tran_type))
+    daily = rows.groupBy("wh_id", F.to_date("start_tran_date_time").alias("_day")).agg(
+        F.sum(F.when(F.col("tran_type") == RECEIPT_TYPE, F.col("tran_qty"))).alias("_received"),
+        F.sum(F.when(F.col("tran_type") == cfg.tran_type, F.col("tran_qty"))).alias("_damaged"),
+    )
+    cal = fiscal_calendar.select(
+        F.col("common_date_dttm").alias("_day"),
+        F.col("financial_calendar_reporting_year").alias("fiscal_year"),
+        F.col("financial_calendar_reporting_period").alias("fiscal_period"),
+    )
+    per_period = daily.join(cal, "_day", "left").groupBy("wh_id", "fiscal_year", "fiscal_period").agg(
+        F.coalesce(F.sum("_received"), F.lit(0)).cast(LongType()).alias("received_units"),
+        F.coalesce(F.sum("_damaged"), F.lit(0)).cast(LongType()).alias("damaged_units"),
+    )
+    return per_period.withColumn(
+        "damage_rate",
+        F.when(F.col("received_units") > 0, F.col("damaged_units") / F.col("received_units")).cast(DoubleType()),
+    )
+
+
+def damage_reason_mix(t: Tables, cfg: DetectionConfig = DetectionConfig()) -> DataFrame:
+    """Per FC site and damage reason: damaged units and their share of the site's damaged units.
+
+    The share uses a per-site total computed by aggregation and joined back,
+    not a window over the site, so a busy site is not gathered in one task.
+    """
+    reasons = t.reasons.where(F.col("type") == cfg.reason_type).select(
+        F.col("reason_id").alias("routing_code"), "description"
+    )
+    rows = (
+        t.tran_log.where(F.col("tran_type") == cfg.tran_type)
+        .join(sites_of_type(t.warehouses, cfg.site_type), "wh_id", "left_semi")
+        .join(reasons, "routing_code")
+    )
+    per_reason = rows.groupBy("wh_id", "routing_code", "description").agg(
+        F.coalesce(F.sum("tran_qty"), F.lit(0)).cast(LongType()).alias("units")
+    )
+    per_site = per_reason.groupBy("wh_id").agg(F.sum("units").alias("_site_units"))
+    return per_reason.join(per_site, "wh_id").select(
+        "wh_id",
+        "routing_code",
+        "description",
+        "units",
+        F.when(F.col("_site_units") != 0, F.col("units") / F.col("_site_units")).cast(DoubleType()).alias("share"),
+    )
+
+
+def site_damage_rate_job(spark, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return site_damage_rate(t.tran_log, t.fiscal_calendar)
+
+
+def damage_reason_mix_job(spark, base_dir: str) -> DataFrame:
+    return damage_reason_mix(Tables(spark, base_dir))
+
+
 def vendor_damage_scorecard_job(spark, base_dir: str) -> DataFrame:
     return vendor_damage_scorecard(Tables(spark, base_dir))
 
@@ -142,3 +207,28 @@ FROM cand LEFT JOIN fiscal_calendar c ON c.common_date_dttm = CAST(cand.start_tr
 GROUP BY ALL
 """
 )
+
+SITE_DAMAGE_RATE_SQL = """
+WITH r AS (
+    SELECT t.wh_id, c.financial_calendar_reporting_year AS fiscal_year,
+        c.financial_calendar_reporting_period AS fiscal_period,
+        CAST(coalesce(sum(t.tran_qty) FILTER (WHERE t.tran_type = '151'), 0) AS BIGINT) AS received_units,
+        CAST(coalesce(sum(t.tran_qty) FILTER (WHERE t.tran_type = '183'), 0) AS BIGINT) AS damaged_units
+    FROM tran_log t LEFT JOIN fiscal_calendar c ON c.common_date_dttm = CAST(t.start_tran_date_time AS DATE)
+    WHERE t.tran_type IN ('151', '183')
+    GROUP BY ALL
+)
+SELECT *, CASE WHEN received_units > 0 THEN damaged_units / received_units END AS damage_rate FROM r
+"""
+
+DAMAGE_REASON_MIX_SQL = """
+WITH u AS (
+    SELECT t.wh_id, t.routing_code, r.description, CAST(coalesce(sum(t.tran_qty), 0) AS BIGINT) AS units
+    FROM tran_log t JOIN reasons r ON r.reason_id = t.routing_code AND r.type = 'RECEIPT DAMAGED'
+    WHERE t.tran_type = '183' AND t.wh_id IN (SELECT wh_id FROM warehouses WHERE type = 'FC')
+    GROUP BY ALL
+)
+SELECT wh_id, routing_code, description, units,
+    CASE WHEN sum(units) OVER (PARTITION BY wh_id) <> 0 THEN units / sum(units) OVER (PARTITION BY wh_id) END AS share
+FROM u
+"""
