@@ -176,12 +176,17 @@ def incremental_incidents(
     checkpoint_dir: str,
     cfg: DetectionConfig = DetectionConfig(),
     lateness: dt.timedelta = dt.timedelta(hours=24),
+    arrival_slack: str = "1 hour",
 ):
-    """Start the streaming detection; returns the running query (``availableNow`` trigger)."""
+    """Start the streaming detection; returns the running query (``availableNow`` trigger).
+
+    ``arrival_slack`` is how far out of landing order files may arrive; rows
+    older than the newest landing time minus the slack are treated as late.
+    """
     priced = priced_damage_stream(read_tran_log_stream(spark, landing_dir), t, cfg)
     fn = _incident_state_fn(float(cfg.threshold), int(lateness.total_seconds() * 1000))
     emitted = (
-        priced.withWatermark("load_time", "0 seconds")
+        priced.withWatermark("load_time", arrival_slack)
         .groupBy(*LEDGER_KEY)
         .applyInPandasWithState(fn, RECORDED, INCIDENT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     )
@@ -306,13 +311,22 @@ def _first_landing_fn(retention_ms: int):
 
 
 def tran_log_stream_dedupe(
-    spark: SparkSession, landing_dir: str, out_path: str, checkpoint_dir: str, retention: dt.timedelta = dt.timedelta(days=4)
+    spark: SparkSession,
+    landing_dir: str,
+    out_path: str,
+    checkpoint_dir: str,
+    retention: dt.timedelta = dt.timedelta(days=4),
+    arrival_slack: str = "1 hour",
 ):
-    """Start the de-duplicating stream into a clean Parquet table (file sink, exactly once)."""
+    """Start the de-duplicating stream into a clean Parquet table (file sink, exactly once).
+
+    A transaction id is remembered for ``retention`` after its first landing
+    (re-sends arrive within that time), then its state is dropped.
+    """
     stream = read_tran_log_stream(spark, landing_dir).withColumn("_landed", _event_time("load_ts"))
     fn = _first_landing_fn(int(retention.total_seconds() * 1000))
     first = (
-        stream.withWatermark("_landed", "0 seconds")
+        stream.withWatermark("_landed", arrival_slack)
         .groupBy("tran_id")
         .applyInPandasWithState(fn, TRAN_LOG, SEEN, "append", GroupStateTimeout.EventTimeTimeout)
     )
