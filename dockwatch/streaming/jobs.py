@@ -44,7 +44,7 @@ from dockwatch.operators.damage import (
 )
 from dockwatch.schemas import LEDGER_COLUMNS, LEDGER_KEY, TRAN_LOG, TRAN_LOG_COLUMNS
 from dockwatch.session import ensure_utc
-from dockwatch.sources.files import committed
+from dockwatch.sources import fs
 from dockwatch.sources.ledger_store import LedgerStore, read_or_empty
 from dockwatch.sources.tables import Tables
 
@@ -251,14 +251,16 @@ def hourly_damage_stream(spark: SparkSession, landing_dir: str, out_dir: str, ch
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = f"{out_dir}/windows/batch_id={batch_id}"
-        if not committed(spark, path):
+        # The batch folder appears only when its write commits, so a replayed
+        # batch that already committed is skipped and a failed one is rewritten.
+        if not fs.exists(spark, f"{out_dir}/windows/batch_id={batch_id}"):
             batch.select(
                 "wh_id",
                 F.col("window.start").cast("timestamp_ntz").alias("window_start"),
                 F.col("damage_rows").cast(LongType()),
                 F.col("damage_units").cast(LongType()),
-            ).write.mode("overwrite").parquet(path)
+                F.lit(batch_id).cast(LongType()).alias("batch_id"),
+            ).write.mode("append").partitionBy("batch_id").parquet(f"{out_dir}/windows")
 
     query = (
         windows.writeStream.outputMode("update")
@@ -349,6 +351,7 @@ DAILY = StructType(
         StructField("damage_units", LongType()),
     ]
 )
+VERSIONED_DAILY = StructType(DAILY.fields + [StructField("v", LongType())])
 REFRESH_STATE = StructType([StructField("version", LongType()), StructField("high_water", TimestampNTZType())])
 
 
@@ -375,11 +378,12 @@ class DailyDamageTable:
         row = self._state().agg(F.max_by(F.struct("version", "high_water"), "version").alias("s")).first()["s"]
         return (0, None) if row is None else (int(row["version"]), row["high_water"])
 
+    def _versions(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.root}/versions", VERSIONED_DAILY)
+
     def current(self) -> DataFrame:
         version, _ = self.latest()
-        if version == 0:
-            return self.spark.createDataFrame([], DAILY)
-        return self.spark.read.schema(DAILY).parquet(f"{self.root}/v={version}")
+        return self._versions().where(F.col("v") == version).select(*DAILY.fieldNames())
 
     def refresh(self, at: dt.datetime) -> DataFrame:
         version, high_water = self.latest()
@@ -407,7 +411,12 @@ class DailyDamageTable:
             ).alias("damage_units"),
         )
         nxt = version + 1
-        merged.write.mode("errorifexists").parquet(f"{self.root}/v={nxt}")
+        # A version folder appears only when its write commits; a refresh that
+        # stopped after writing it but before recording it reuses it.
+        if not fs.exists(self.spark, f"{self.root}/versions/v={nxt}"):
+            merged.withColumn("v", F.lit(nxt).cast(LongType())).write.mode("append").partitionBy("v").parquet(
+                f"{self.root}/versions"
+            )
         self.spark.createDataFrame([(nxt, upto)], REFRESH_STATE).write.mode("append").parquet(f"{self.root}/state")
         return self.current()
 
