@@ -9,6 +9,7 @@ same rows even though the ledger they were computed from changes in between.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -47,9 +48,15 @@ class RunResult:
 
 
 def run_id_for(as_of: dt.datetime, prefix: str = "run") -> str:
+    """A deterministic id for one step at ``as_of`` (used where a restart must find its own batch)."""
     return f"{prefix}-{as_of:%Y%m%dT%H%M%S}"
 
 
+def new_run_id(as_of: dt.datetime, prefix: str = "run") -> str:
+    """A fresh id for one run; two runs at the same ``as_of`` never share a batch."""
+    return f"{run_id_for(as_of, prefix)}-{uuid.uuid4().hex[:8]}"
+
+
 def _stage(df: DataFrame) -> DataFrame:
     """Materialise once in the shared checkpoint folder and cut the lineage there."""
     return df.checkpoint(eager=True)
@@ -100,8 +107,12 @@ def damage_alert_run(
     routing: Routing = Routing(),
     deliver: Callable[[DataFrame], bool] | None = None,
 ) -> RunResult:
-    """One full run.  ``deliver`` hands the outbox row to the mail relay and says if it went out."""
-    run_id = run_id or run_id_for(cfg.as_of)
+    """One full run.  ``deliver`` hands the outbox row to the mail relay and says if it went out.
+
+    Pass the same ``run_id`` to resume a run that stopped: its committed
+    batches (rows, message, acknowledgements, audit row) are not written twice.
+    """
+    run_id = run_id or new_run_id(cfg.as_of)
     _, inserted = record_new_incidents(store, t, cfg, run_id)
     count, total, delivered, pending = notify_pending(store, cfg, run_id, routing, deliver)
     status = "SUCCESS" if delivered else "FAILED"
@@ -119,7 +130,7 @@ def recent_alert_run(
     deliver: Callable[[DataFrame], bool] | None = None,
 ) -> tuple[DataFrame, dict]:
     """The five-minute variant: record new incidents, then report and send the recent ledger rows."""
-    run_id = run_id or run_id_for(cfg.as_of, "recent")
+    run_id = run_id or new_run_id(cfg.as_of, "recent")
     incidents = _stage(damage_incidents(t, cfg))
     new_rows = _stage(ledger_append_new(incidents, store.recorded(), cfg.as_of))
     if new_rows.count():

@@ -148,3 +148,14 @@ def test_active_rebate_vendors_use_a_half_open_interval(spark):
     )
     got = sorted(r.supplier_site_number for r in active_rebate_vendors(deals, AS_OF).collect())
     assert got == ["S1", "S4"]
+
+
+def test_two_runs_at_the_same_time_both_record_their_rows(spark):
+    t = tables(spark)
+    store = fresh_store(spark, t, "hand-same-time")
+    first = damage_alert_run(spark, t, store, CFG, deliver=lambda message: True)
+    more = base_transactions() + [tran(200, A, 1, ts(26, 2))]
+    second = damage_alert_run(spark, tables(spark, more), store, CFG, deliver=lambda message: True)
+    assert first.run_id != second.run_id
+    assert (first.inserted, second.inserted) == (6, 1)
+    assert store.recorded().count() == 7
