@@ -169,3 +169,18 @@ def test_write_version_never_touches_input(spark, sf0001):
     ops.ledger_flag_update_job(spark, sf0001)
     assert sorted(Tables(spark, sf0001).damage_ledger.collect()) == before
     assert new_run_dir(spark, "x") != new_run_dir(spark, "x")
+
+
+def test_outbox_message_carries_the_digest(spark, sf0001):
+    from dockwatch.operators.alerts import alert_digest_html
+    from dockwatch.plans.alert_run import alert_outbox_job
+
+    message = alert_outbox_job(spark, sf0001).collect()
+    digest = alert_digest_html(ops.pending_alerts(Tables(spark, sf0001).damage_ledger)).collect()
+    assert len(message) == len(digest) == 1
+    assert (message[0].row_count, message[0].total_text, message[0].body) == (
+        digest[0].row_count,
+        digest[0].total_text,
+        digest[0].html,
+    )
+    assert message[0].recipients and message[0].sender and message[0].subject
