@@ -25,6 +25,8 @@ execution), so nothing that grows with the data is broadcast unchecked.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -219,31 +221,10 @@ def profile_row_counts(t: Tables, cfg: DetectionConfig, wanted: DataFrame | None
         uom = uom.join(wanted, ["wh_id", "item_number"], "left_semi")
         snapshot = snapshot.join(wanted.select(F.col("item_number").alias("item")).distinct(), "item", "left_semi")
     known = t.products.select(F.col("product_part_number").alias("item_number"))
-    dims = _distinct_count(uom, ["wh_id", "item_number"], ["length", "width", "height", "uom_weight"], "n_dims")
-    packaging = _distinct_count(
-        t.product_attributes.select(F.col("partnumber").cast("string").alias("item_number"), "packagingtype"),
-        ["item_number"],
-        ["packagingtype"],
-        "n_packaging",
-    )
-    packs = _distinct_count(
-        pack_quantities(snapshot, t.products, t.item_location_vendor, t.warehouses, cfg).withColumnRenamed(
-            "item", "item_number"
-        ),
-        ["item_number"],
-        ["eaches_per_case", "eaches_per_layer", "eaches_per_pallet"],
-        "n_packs",
-    )
-    return (
-        dims.join(known, "item_number", "left_semi")
-        .join(packaging, "item_number")
-        .join(packs, "item_number", "left")
-        .select(
-            "wh_id",
-            "item_number",
-            (F.col("n_dims") * F.col("n_packaging") * F.coalesce(F.col("n_packs"), F.lit(1))).alias("n_profile"),
-        )
+    dims = _distinct_count(uom, ["wh_id", "item_number"], ["length", "width", "height", "uom_weight"], "n_dims").join(
+        known, "item_number", "left_semi"
     )
+    return _combine_profile_counts(dims, _packaging_counts(t.product_attributes), _pack_counts(t, cfg, snapshot))
 
 
 def profile_for(t: Tables, cfg: DetectionConfig, wanted: DataFrame | None = None) -> DataFrame:
@@ -268,6 +249,79 @@ def lines_for_items(po_lines: DataFrame, facts: DataFrame) -> DataFrame:
     return po_lines.join(items, "product_part_number", "left_semi")
 
 
+@dataclass(frozen=True)
+class FanOutLookups:
+    """The per-key match counts of the faithful rule that do not depend on the run date.
+
+    Pack sizes come from the run date's snapshot and are computed per run;
+    everything here can be staged once and reused by many runs (a backfill).
+    """
+
+    sites: DataFrame  # wh_id, n_site
+    reasons: DataFrame  # routing_code, n_reason
+    headers: DataFrame  # po_number, n_header
+    costs: DataFrame  # item_number, n_cost, cost_sum
+    dims: DataFrame  # wh_id, item_number, n_dims
+    packaging: DataFrame  # item_number, n_packaging
+
+    def staged(self) -> "FanOutLookups":
+        """The same lookups materialised once in the checkpoint folder."""
+        return FanOutLookups(*(df.checkpoint(eager=True) for df in astuple_frames(self)))
+
+
+def astuple_frames(lookups: FanOutLookups) -> list[DataFrame]:
+    return [lookups.sites, lookups.reasons, lookups.headers, lookups.costs, lookups.dims, lookups.packaging]
+
+
+def fan_out_lookups(t: Tables, cfg: DetectionConfig) -> FanOutLookups:
+    fc = sites_of_type(t.warehouses, cfg.site_type)
+    uom = t.item_uom.join(fc, "wh_id", "left_semi")
+    known = t.products.select(F.col("product_part_number").alias("item_number"))
+    dims = _distinct_count(uom, ["wh_id", "item_number"], ["length", "width", "height", "uom_weight"], "n_dims").join(
+        known, "item_number", "left_semi"
+    )
+    return FanOutLookups(
+        sites=site_match_counts(t.warehouses, cfg.site_type),
+        reasons=reason_match_counts(t.reasons, cfg.reason_type),
+        headers=header_match_counts(t.po_headers, cfg.reconcile_floor),
+        costs=latest_cost_multipliers(t.po_lines).withColumnRenamed("product_part_number", "item_number"),
+        dims=dims,
+        packaging=_packaging_counts(t.product_attributes),
+    )
+
+
+def _packaging_counts(product_attributes: DataFrame) -> DataFrame:
+    return _distinct_count(
+        product_attributes.select(F.col("partnumber").cast("string").alias("item_number"), "packagingtype"),
+        ["item_number"],
+        ["packagingtype"],
+        "n_packaging",
+    )
+
+
+def _pack_counts(t: Tables, cfg: DetectionConfig, snapshot: DataFrame) -> DataFrame:
+    return _distinct_count(
+        pack_quantities(snapshot, t.products, t.item_location_vendor, t.warehouses, cfg).withColumnRenamed(
+            "item", "item_number"
+        ),
+        ["item_number"],
+        ["eaches_per_case", "eaches_per_layer", "eaches_per_pallet"],
+        "n_packs",
+    )
+
+
+def _combine_profile_counts(dims: DataFrame, packaging: DataFrame, packs: DataFrame) -> DataFrame:
+    return (
+        dims.join(packaging, "item_number")
+        .join(packs, "item_number", "left")
+        .select(
+            "wh_id",
+            "item_number",
+            (F.col("n_dims") * F.col("n_packaging") * F.coalesce(F.col("n_packs"), F.lit(1))).alias("n_profile"),
+        )
+    )
+
+
 # --------------------------------------------------------------------------- facts
 
 
@@ -303,27 +357,37 @@ def with_fiscal_period(df: DataFrame, fiscal_calendar: DataFrame, ts_col: str =
     return df.join(cal, F.to_date(F.col(ts_col)) == cal["_cal_date"], "left").drop("_cal_date")
 
 
-def _faithful_lines_exact(t: Tables, cfg: DetectionConfig, since) -> DataFrame:
+def _faithful_lines_exact(t: Tables, cfg: DetectionConfig, since, lookups: FanOutLookups | None = None) -> DataFrame:
     """Line totals with the fan-out of the production rule; cost kept as an exact decimal."""
-    facts = (
-        _fact_groups(t.tran_log, cfg, since)
-        .join(site_match_counts(t.warehouses, cfg.site_type), "wh_id")
-        .join(reason_match_counts(t.reasons, cfg.reason_type), "routing_code")
-        .join(header_match_counts(t.po_headers, cfg.reconcile_floor), "po_number")
-    )
-    # A windowed run prices few items: restrict the growing lookups to them first.
-    wanted = facts.select("wh_id", "item_number").distinct() if since is not None else None
-    po_lines = lines_for_items(t.po_lines, facts) if since is not None else t.po_lines
-    priced = facts.join(profile_row_counts(t, cfg, wanted), ["wh_id", "item_number"], "left").join(
-        latest_cost_multipliers(po_lines).withColumnRenamed("product_part_number", "item_number"),
-        "item_number",
-        "left",
-    )
-    lookups = F.col("n_site") * F.col("n_reason") * F.col("n_header") * F.coalesce(F.col("n_profile"), F.lit(1))
+    if lookups is None:
+        facts = (
+            _fact_groups(t.tran_log, cfg, since)
+            .join(site_match_counts(t.warehouses, cfg.site_type), "wh_id")
+            .join(reason_match_counts(t.reasons, cfg.reason_type), "routing_code")
+            .join(header_match_counts(t.po_headers, cfg.reconcile_floor), "po_number")
+        )
+        # A windowed run prices few items: restrict the growing lookups to them first.
+        wanted = facts.select("wh_id", "item_number").distinct() if since is not None else None
+        po_lines = lines_for_items(t.po_lines, facts) if since is not None else t.po_lines
+        profiles = profile_row_counts(t, cfg, wanted)
+        costs = latest_cost_multipliers(po_lines).withColumnRenamed("product_part_number", "item_number")
+    else:
+        facts = (
+            _fact_groups(t.tran_log, cfg, since)
+            .join(lookups.sites, "wh_id")
+            .join(lookups.reasons, "routing_code")
+            .join(lookups.headers, "po_number")
+        )
+        items = facts.select(F.col("item_number").alias("item")).distinct()
+        packs = _pack_counts(t, cfg, t.item_location_snapshot.join(items, "item", "left_semi"))
+        profiles = _combine_profile_counts(lookups.dims, lookups.packaging, packs)
+        costs = lookups.costs
+    priced = facts.join(profiles, ["wh_id", "item_number"], "left").join(costs, "item_number", "left")
+    fan_out = F.col("n_site") * F.col("n_reason") * F.col("n_header") * F.coalesce(F.col("n_profile"), F.lit(1))
     return priced.select(
         *LINE_KEY,
-        (F.col("qty") * lookups * F.coalesce(F.col("n_cost"), F.lit(1))).alias("total_units"),
-        (F.col("qty") * lookups * F.col("cost_sum")).cast(EXACT_MONEY).alias("damage_cost"),
+        (F.col("qty") * fan_out * F.coalesce(F.col("n_cost"), F.lit(1))).alias("total_units"),
+        (F.col("qty") * fan_out * F.col("cost_sum")).cast(EXACT_MONEY).alias("damage_cost"),
     )
 
 
@@ -346,10 +410,10 @@ def _dedup_lines_exact(t: Tables, cfg: DetectionConfig, since) -> DataFrame:
     )
 
 
-def damage_lines_exact(t: Tables, cfg: DetectionConfig, since=None) -> DataFrame:
+def damage_lines_exact(t: Tables, cfg: DetectionConfig, since=None, lookups: FanOutLookups | None = None) -> DataFrame:
     if cfg.mode == DEDUP:
         return _dedup_lines_exact(t, cfg, since)
-    return _faithful_lines_exact(t, cfg, since)
+    return _faithful_lines_exact(t, cfg, since, lookups)
 
 
 def damage_lines(t: Tables, cfg: DetectionConfig, since=None) -> DataFrame:
@@ -368,13 +432,13 @@ def damage_lines(t: Tables, cfg: DetectionConfig, since=None) -> DataFrame:
     )
 
 
-def incident_candidates(t: Tables, cfg: DetectionConfig, since=None) -> DataFrame:
+def incident_candidates(t: Tables, cfg: DetectionConfig, since=None, lookups: FanOutLookups | None = None) -> DataFrame:
     """Lines merged over reasons per site, order, item and exact timestamp (threshold not applied).
 
     The fiscal fields depend only on the timestamp, so grouping without them
     and joining the calendar afterwards gives the same groups on fewer rows.
     """
-    lines = damage_lines_exact(t, cfg, since)
+    lines = damage_lines_exact(t, cfg, since, lookups)
     merged = lines.groupBy(*INCIDENT_GROUP).agg(
         F.sum("total_units").alias("total_units"),
         F.sum("damage_cost").alias("total_damage_cost"),
@@ -389,12 +453,13 @@ def _finish_incidents(merged: DataFrame, t: Tables) -> DataFrame:
     )
 
 
-def damage_incidents(t: Tables, cfg: DetectionConfig) -> DataFrame:
+def damage_incidents(t: Tables, cfg: DetectionConfig, lookups: FanOutLookups | None = None) -> DataFrame:
     """Incidents in the look-back window whose cost is strictly above the threshold.
 
     The look-back has a lower bound only: rows dated after ``as_of`` count.
+    ``lookups`` (faithful mode) reuses match counts staged by an earlier call.
     """
-    merged = incident_candidates(t, cfg, since=cfg.since)
+    merged = incident_candidates(t, cfg, since=cfg.since, lookups=lookups)
     above = merged.where(F.col("total_damage_cost") > F.lit(cfg.threshold).cast(EXACT_MONEY))
     return _finish_incidents(above, t)
 

@@ -16,10 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.config import DetectionConfig
+from dockwatch.config import DEDUP, DetectionConfig
 from dockwatch.operators.alerts import alert_digest_html, alert_outbox, run_audit_row, undelivered_report
 from dockwatch.operators.damage import DAMAGE_INCIDENTS_SQL as _INCIDENTS_SQL
-from dockwatch.operators.damage import damage_incidents
+from dockwatch.operators.damage import damage_incidents, fan_out_lookups
 from dockwatch.operators.ledger import ledger_append_new, mark_notified, pending_alerts, recent_alerts
 from dockwatch.session import new_run_dir
 from dockwatch.sources.ledger_store import LedgerStore
@@ -164,13 +164,17 @@ def ledger_backfill_daily(
     skips the steps whose batch is already committed and resumes at the next.
     """
     batches = []
+    lookups = None
     as_of = first
     while as_of <= last:
         batch = run_id_for(as_of, "backfill")
         batches.append(batch)
         if not store.has_ledger_batch(batch):
             step_cfg = cfg.with_(as_of=as_of)
-            incidents = damage_incidents(t, step_cfg)
+            if lookups is None and cfg.mode != DEDUP:
+                # Match counts that do not depend on the step date are staged once for all steps.
+                lookups = fan_out_lookups(t, cfg).staged()
+            incidents = damage_incidents(t, step_cfg, lookups)
             new_rows = _stage(ledger_append_new(incidents, store.recorded(), as_of))
             if new_rows.count():
                 store.append_rows(new_rows, batch)

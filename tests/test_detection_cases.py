@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from handcases import A, AS_OF, CFG, base_transactions, tables, tran, ts
+from support import multiset
 
 from dockwatch.config import DEDUP
 from dockwatch.operators.damage import damage_incidents, damage_lines
@@ -159,3 +160,16 @@ def test_two_runs_at_the_same_time_both_record_their_rows(spark):
     assert first.run_id != second.run_id
     assert (first.inserted, second.inserted) == (6, 1)
     assert store.recorded().count() == 7
+
+
+@pytest.mark.parametrize("day", [28, 30])
+def test_staged_lookups_give_the_same_incidents(spark, sf001, day):
+    from dockwatch.operators.damage import fan_out_lookups
+    from dockwatch.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    cfg = CFG.with_(as_of=dt.datetime(2025, 6, day))
+    lookups = fan_out_lookups(t, cfg).staged()
+    staged = multiset(tuple(r) for r in damage_incidents(t, cfg, lookups).collect())
+    fresh = multiset(tuple(r) for r in damage_incidents(t, cfg).collect())
+    assert staged == fresh and staged
