@@ -104,7 +104,7 @@ def unit_cost_merge_job(spark, base_dir: str, cutoff: dt.datetime = dt.datetime(
     return write_version(merged, new_run_dir(spark, "unit-costs"), schema)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements of the same rules (test oracles)
 
 SNAPSHOT_DIFF_SQL = """
 WITH o AS (SELECT * FROM item_location_snapshot WHERE snapshot_dt = DATE '2025-06-30'),

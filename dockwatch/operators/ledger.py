@@ -236,7 +236,7 @@ def ledger_first_write_job(spark, base_dir: str) -> DataFrame:
     return _versioned(spark, ledger_first_write(_ledger(spark, base_dir)), "ledger-compacted")
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements of the same rules (test oracles)
 
 _LEDGER_SELECT = """wh_id, po_number, item_number, financial_calendar_reporting_year,
     financial_calendar_reporting_period, start_tran_date, start_tran_date_time, total_units,

@@ -225,7 +225,7 @@ def item_cube_job(spark, base_dir: str) -> DataFrame:
     return item_cube(_tables(spark, base_dir).item_uom)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements of the same rules (test oracles)
 
 ASOF_UNIT_COST_SQL = """
 WITH c AS (

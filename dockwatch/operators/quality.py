@@ -214,7 +214,7 @@ def items_damaged_fc_and_dc_job(spark, base_dir: str) -> DataFrame:
     return items_damaged_fc_and_dc(t.tran_log, t.warehouses)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements of the same rules (test oracles)
 
 TRAN_ROW_CHECKS_SQL = """
 WITH f AS (

@@ -160,7 +160,7 @@ def site_summary_transpose_job(spark, base_dir: str) -> DataFrame:
     return site_summary_transpose(t.tran_log, t.warehouses)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements of the same rules (test oracles)
 
 DAMAGE_ROLLUP_SQL = """
 WITH d AS (

@@ -192,7 +192,7 @@ def reconcile_lag_stats_job(spark, base_dir: str) -> DataFrame:
     return reconcile_lag_stats(_tables(spark, base_dir).po_headers)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements of the same rules (test oracles)
 
 SITE_MEDIAN_DAMAGE_COST_SQL = """
 SELECT wh_id, CAST(count(*) AS BIGINT) AS n, CAST(median(total_damage_cost) AS DOUBLE) AS median_cost

@@ -187,7 +187,7 @@ def fiscal_period_ends_job(spark, base_dir: str) -> DataFrame:
     return fiscal_period_ends(_tables(spark, base_dir).fiscal_calendar)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements of the same rules (test oracles)
 
 QUARTER_HOUR_BUCKETS_SQL = """
 WITH s AS (

@@ -501,7 +501,7 @@ def date_spine_site_daily_job(spark, base_dir: str) -> DataFrame:
     return date_spine_site_daily(t.tran_log, t.warehouses, dt.date(2025, 6, 1), dt.date(2025, 6, 30))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements of the same rules (test oracles)
 
 DAMAGE_GAP_LAG_SQL = """
 SELECT tran_id, load_ts, wh_id, item_number, start_tran_date_time,

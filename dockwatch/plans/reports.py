@@ -151,7 +151,7 @@ def fiscal_period_site_report_job(spark, base_dir: str) -> DataFrame:
     return fiscal_period_site_report(Tables(spark, base_dir))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB statements of the same rules (test oracles)
 
 _DEDUP_ROWS_SQL = """
 latest_time AS (
