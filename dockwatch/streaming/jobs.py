@@ -234,8 +234,18 @@ HOURLY_UPDATES = StructType(
 )
 
 
+WATERMARKS = StructType([StructField("newest_event", TimestampNTZType()), StructField("batch_id", LongType())])
+
+
 def hourly_damage_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, lateness_hours: int = 24):
-    """Start the hourly count stream; updated windows and future-dated rows are appended per batch."""
+    """Start the hourly count stream.
+
+    Each micro-batch appends its updated windows (``windows/``), the newest
+    event time seen so far (``watermarks/``) and the windows that closed with
+    it (``closed/``): a window closes once its end is at or before the newest
+    event minus the lateness, which is when the watermark evicts it from the
+    streaming state.  Future-dated rows go to ``future_dated/``.
+    """
     stream = read_tran_log_stream(spark, landing_dir).where(F.col("tran_type") == "183")
     event = _event_time("start_tran_date_time")
     landed = _event_time("load_ts")
@@ -247,20 +257,46 @@ def hourly_damage_stream(spark: SparkSession, landing_dir: str, out_dir: str, ch
         kinds.where(~F.col("_future"))
         .withWatermark("_event", f"{lateness_hours} hours")
         .groupBy("wh_id", F.window("_event", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("damage_rows"), F.sum("tran_qty").alias("damage_units"))
+        .agg(
+            F.count(F.lit(1)).alias("damage_rows"),
+            F.sum("tran_qty").alias("damage_units"),
+            F.max("_event").alias("_newest"),
+        )
     )
+    lateness = dt.timedelta(hours=lateness_hours)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The batch folder appears only when its write commits, so a replayed
-        # batch that already committed is skipped and a failed one is rewritten.
-        if not fs.exists(spark, f"{out_dir}/windows/batch_id={batch_id}"):
-            batch.select(
-                "wh_id",
-                F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-                F.col("damage_rows").cast(LongType()),
-                F.col("damage_units").cast(LongType()),
-                F.lit(batch_id).cast(LongType()).alias("batch_id"),
-            ).write.mode("append").partitionBy("batch_id").parquet(f"{out_dir}/windows")
+        # Each folder appears only when its write commits, so a replayed batch
+        # that already committed is skipped and a failed one is written again.
+        batch = batch.persist()
+        try:
+            if not fs.exists(spark, f"{out_dir}/windows/batch_id={batch_id}"):
+                batch.select(
+                    "wh_id",
+                    F.col("window.start").cast("timestamp_ntz").alias("window_start"),
+                    F.col("damage_rows").cast(LongType()),
+                    F.col("damage_units").cast(LongType()),
+                    F.lit(batch_id).cast(LongType()).alias("batch_id"),
+                ).write.mode("append").partitionBy("batch_id").parquet(f"{out_dir}/windows")
+            marks = read_or_empty(spark, f"{out_dir}/watermarks", WATERMARKS).where(F.col("batch_id") < batch_id)
+            before = marks.agg(F.max("newest_event")).first()[0]
+            here = batch.agg(F.max("_newest").cast("timestamp_ntz")).first()[0]
+            newest = max(v for v in (before, here) if v is not None) if (before or here) else None
+            if newest is not None and not fs.exists(spark, f"{out_dir}/watermarks/batch_id={batch_id}"):
+                spark.createDataFrame([(newest, batch_id)], WATERMARKS).write.mode("append").partitionBy(
+                    "batch_id"
+                ).parquet(f"{out_dir}/watermarks")
+            if newest is None or fs.exists(spark, f"{out_dir}/closed/batch_id={batch_id}"):
+                return
+            end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+            closing = end <= F.lit(newest - lateness).cast("timestamp_ntz")
+            if before is not None:
+                closing = closing & (end > F.lit(before - lateness).cast("timestamp_ntz"))
+            hourly_windows(spark, out_dir).where(closing).withColumn(
+                "batch_id", F.lit(batch_id).cast(LongType())
+            ).write.mode("append").partitionBy("batch_id").parquet(f"{out_dir}/closed")
+        finally:
+            batch.unpersist()
 
     query = (
         windows.writeStream.outputMode("update")
@@ -281,6 +317,11 @@ def hourly_damage_stream(spark: SparkSession, landing_dir: str, out_dir: str, ch
     return query, side
 
 
+def closed_hourly_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Windows appended as closed, with the batch that closed them."""
+    return read_or_empty(spark, f"{out_dir}/closed", HOURLY_UPDATES)
+
+
 def hourly_windows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Latest value of every (site, hour) window over all appended batches."""
     updates = read_or_empty(spark, f"{out_dir}/windows", HOURLY_UPDATES)
