@@ -8,6 +8,8 @@ from pyspark.sql.types import DoubleType, LongType
 
 from dockwatch.config import DEDUP, DetectionConfig
 from dockwatch.operators.damage import (
+    _FAITHFUL_LINES_SQL,
+    _LOOKUP_CTES_SQL,
     damaged_receipts,
     header_match_counts,
     highest_latest_cost,
@@ -134,6 +136,31 @@ def damage_reason_mix(t: Tables, cfg: DetectionConfig = DetectionConfig()) -> Da
     )
 
 
+def vendor_daily_incidents(t: Tables, cfg: DetectionConfig = DetectionConfig()) -> DataFrame:
+    """Per vendor and event day over the whole history: incidents above the threshold and their cost.
+
+    Incidents are those of the detection rule without the look-back; an
+    order's vendors are the distinct vendor keys of its headers, so an order
+    with two vendors counts for both.
+    """
+    candidates = incident_candidates(t, cfg)
+    over = candidates.where(F.col("total_damage_cost") > F.lit(cfg.threshold).cast(EXACT_MONEY))
+    vendors = t.po_headers.select(F.col("document_number").alias("po_number"), "vendor_key").distinct()
+    return (
+        over.join(vendors, "po_number")
+        .groupBy("vendor_key", F.to_date("start_tran_date_time").alias("day"))
+        .agg(
+            F.count(F.lit(1)).cast(LongType()).alias("incidents"),
+            F.sum("total_damage_cost").cast(DoubleType()).alias("incident_cost"),
+            F.sum("total_units").cast(LongType()).alias("units"),
+        )
+    )
+
+
+def vendor_daily_incidents_job(spark, base_dir: str) -> DataFrame:
+    return vendor_daily_incidents(Tables(spark, base_dir))
+
+
 def site_damage_rate_job(spark, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return site_damage_rate(t.tran_log, t.fiscal_calendar)
@@ -232,3 +259,23 @@ SELECT wh_id, routing_code, description, units,
     CASE WHEN sum(units) OVER (PARTITION BY wh_id) <> 0 THEN units / sum(units) OVER (PARTITION BY wh_id) END AS share
 FROM u
 """
+
+VENDOR_DAILY_INCIDENTS_SQL = (
+    "WITH "
+    + _LOOKUP_CTES_SQL
+    + ","
+    + _FAITHFUL_LINES_SQL
+    + """,
+inc AS (
+    SELECT wh_id, po_number, item_number, start_tran_date, start_tran_date_time,
+        sum(total_units) AS total_units, sum(damage_cost) AS total_damage_cost
+    FROM lines GROUP BY wh_id, po_number, item_number, start_tran_date, start_tran_date_time
+    HAVING sum(damage_cost) > 1000
+),
+v AS (SELECT DISTINCT document_number, vendor_key FROM po_headers)
+SELECT v.vendor_key, CAST(i.start_tran_date_time AS DATE) AS day, CAST(count(*) AS BIGINT) AS incidents,
+    CAST(sum(i.total_damage_cost) AS DOUBLE) AS incident_cost, CAST(sum(i.total_units) AS BIGINT) AS units
+FROM inc i JOIN v ON v.document_number = i.po_number
+GROUP BY ALL
+"""
+)
