@@ -25,7 +25,7 @@ execution), so nothing that grows with the data is broadcast unchecked.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -220,11 +220,9 @@ def profile_row_counts(t: Tables, cfg: DetectionConfig, wanted: DataFrame | None
     if wanted is not None:
         uom = uom.join(wanted, ["wh_id", "item_number"], "left_semi")
         snapshot = snapshot.join(wanted.select(F.col("item_number").alias("item")).distinct(), "item", "left_semi")
-    known = t.products.select(F.col("product_part_number").alias("item_number"))
-    dims = _distinct_count(uom, ["wh_id", "item_number"], ["length", "width", "height", "uom_weight"], "n_dims").join(
-        known, "item_number", "left_semi"
+    return _combine_profile_counts(
+        _dims_counts(t, uom), _packaging_counts(t.product_attributes), _pack_counts(t, cfg, snapshot)
     )
-    return _combine_profile_counts(dims, _packaging_counts(t.product_attributes), _pack_counts(t, cfg, snapshot))
 
 
 def profile_for(t: Tables, cfg: DetectionConfig, wanted: DataFrame | None = None) -> DataFrame:
@@ -266,20 +264,20 @@ class FanOutLookups:
 
     def staged(self) -> "FanOutLookups":
         """The same lookups materialised once in the checkpoint folder."""
-        return FanOutLookups(*(df.checkpoint(eager=True) for df in astuple_frames(self)))
-
+        return FanOutLookups(**{f.name: getattr(self, f.name).checkpoint(eager=True) for f in fields(self)})
 
-def astuple_frames(lookups: FanOutLookups) -> list[DataFrame]:
-    return [lookups.sites, lookups.reasons, lookups.headers, lookups.costs, lookups.dims, lookups.packaging]
 
-
-def fan_out_lookups(t: Tables, cfg: DetectionConfig) -> FanOutLookups:
-    fc = sites_of_type(t.warehouses, cfg.site_type)
-    uom = t.item_uom.join(fc, "wh_id", "left_semi")
+def _dims_counts(t: Tables, uom: DataFrame) -> DataFrame:
+    """Per site and item with a product row, the number of distinct dimension sets."""
     known = t.products.select(F.col("product_part_number").alias("item_number"))
-    dims = _distinct_count(uom, ["wh_id", "item_number"], ["length", "width", "height", "uom_weight"], "n_dims").join(
+    return _distinct_count(uom, ["wh_id", "item_number"], ["length", "width", "height", "uom_weight"], "n_dims").join(
         known, "item_number", "left_semi"
     )
+
+
+def fan_out_lookups(t: Tables, cfg: DetectionConfig) -> FanOutLookups:
+    """The date-independent match counts of the faithful rule, over all items."""
+    dims = _dims_counts(t, t.item_uom.join(sites_of_type(t.warehouses, cfg.site_type), "wh_id", "left_semi"))
     return FanOutLookups(
         sites=site_match_counts(t.warehouses, cfg.site_type),
         reasons=reason_match_counts(t.reasons, cfg.reason_type),
