@@ -184,3 +184,14 @@ def test_outbox_message_carries_the_digest(spark, sf0001):
         digest[0].html,
     )
     assert message[0].recipients and message[0].sender and message[0].subject
+
+
+def test_spread_splits_only_large_partitions(spark):
+    # Made-up rows: one busy day and one quiet day.
+    rows = [("2025-06-01", i) for i in range(300)] + [("2025-06-02", i) for i in range(5)]
+    df = spark.createDataFrame(rows, "day string, n long")
+    salted = files.with_write_salt(df, ["day"], rows_per_file=100)
+    salts = {r.day: r.s for r in salted.groupBy("day").agg(F.countDistinct("_salt").alias("s")).collect()}
+    assert salts["2025-06-02"] == 1
+    assert salts["2025-06-01"] == 3
+    assert files.spread(df, ["day"], rows_per_file=100).count() == len(rows)
