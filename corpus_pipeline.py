@@ -39,7 +39,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """Documents without the passages that occur earlier; those of which nothing is left go."""
     cut = repeats.without_repeats(docs).where("n_bytes = 0 or n_removed < n_bytes")
     # a passage may begin or end inside a character, whose other bytes then go too
-    text = F.when(F.col("n_removed") > 0, F.decode(F.col("kept"), F.lit("utf-8"))).otherwise(F.col("record.text"))
+    kept = F.col("kept").cast("string")
+    whole = F.when(F.is_valid_utf8(kept), kept).otherwise(F.translate(F.make_valid_utf8(kept), "\ufffd", ""))
+    text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("record.text"))
     return cut.select(*(text.alias(c) if c == "text" else F.col(f"record.`{c}`").alias(c) for c in docs.columns))
 
 
