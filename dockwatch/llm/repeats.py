@@ -29,6 +29,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -207,7 +208,8 @@ def in_order(documents: pa.Table) -> tuple[list[bytes], np.ndarray, np.ndarray]:
 
     Rows arrive in any order, so that only their place and text can tell them apart.
     """
-    texts = [t or b"" for t in documents.column("bytes").to_pylist()]
+    text = pc.struct_field(documents.column("record"), "text")
+    texts = [t or b"" for t in text.cast(pa.binary()).to_pylist()]
     places = documents.column("place").to_pylist()
     rows = sorted(range(len(texts)), key=lambda i: (places[i], texts[i]))
     return [texts[i] for i in rows], np.array([places[i] for i in rows], np.int64), np.array(rows, np.int64)
@@ -256,7 +258,7 @@ def without_repeats(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFr
     ranges = 2 * buckets
     text_hash = F.xxhash64("text")
     place = F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(text_hash, 2) + (1 << 62))
-    rows = docs.select(place.alias("place"), F.col("text").cast("binary").alias("bytes"), F.struct("*").alias("record"))
+    rows = docs.select(place.alias("place"), F.struct("*").alias("record"))
     rows = rows.withColumn("bucket", F.pmod(F.xxhash64("place"), F.lit(buckets)))
     by_bucket = rows.groupBy("bucket")
 
@@ -277,23 +279,21 @@ def without_repeats(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFr
         _, number, count = np.unique(hashes, return_inverse=True, return_counts=True)
         elsewhere = np.concatenate([np.zeros(0, np.uint64), *numbers(shared.column("hashes"), np.uint64)])
         candidates = np.flatnonzero((count[number] > 1) | np.isin(hashes, elsewhere))
-        suffixes, lefts = {}, {}
-        for i, t, a, lo, hi in zip(*(x.tolist() for x in (candidates, text[candidates], anchor[candidates], first[candidates], last[candidates]))):
-            suffixes[i], lefts[i] = texts[t][a : hi + LENGTH], texts[t][lo:a][::-1]
-        order = sorted(suffixes, key=lambda i: (suffixes[i], lefts[i], i))
-        send, settled, before = [], [], None
-        for i in order:
-            whole = suffixes[i], lefts[i]
-            (settled if whole == before else send).append(i)
-            before = whole
-        out = []
-        send = np.array(send, np.int64)
-        for r, at in split_by(range_of(hashes[send], ranges)):
-            own = send[at]
+        out, settled = [], []
+        # one range at a time, so that few suffixes are held as strings
+        for r, at in split_by(range_of(hashes[candidates], ranges)):
+            found = []
+            for i in candidates[at].tolist():
+                whole, a = texts[text[i]], anchor[i]
+                found.append((whole[a : last[i] + LENGTH], whole[first[i] : a][::-1], i))
+            found.sort()
+            again = [k > 0 and found[k - 1][:2] == f[:2] for k, f in enumerate(found)]
+            settled += [f[2] for f, copy in zip(found, again) if copy]
+            found = [f for f, copy in zip(found, again) if not copy]
+            own = np.array([f[2] for f in found], np.int64)
             out.append((
-                r, key[0].as_py(), *front_coded([suffixes[i] for i in own.tolist()]),
-                np.array([lefts[i] for i in own.tolist()], f"S{REACH}").tobytes(),
-                (anchor - last)[own].astype(np.uint8).tobytes(), (anchor - first)[own].astype(np.uint8).tobytes(),
+                r, key[0].as_py(), *front_coded([f[0] for f in found]), np.array([f[1] for f in found], f"S{REACH}").tobytes(),
+                (anchor[own] - last[own]).astype(np.uint8).tobytes(), (anchor[own] - first[own]).astype(np.uint8).tobytes(),
                 places[text[own]].tobytes(), anchor[own].tobytes(), text[own].tobytes(),
             ))
         # what the bucket settled itself goes to no range in particular: range -1 - bucket only passes it on
@@ -308,7 +308,8 @@ def without_repeats(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFr
         if key[0].as_py() < 0:
             return as_table([(b, r, s) for b, r, s in zip(buckets, sent.column("texts").to_pylist(), sent.column("places").to_pylist())], SPANS)
         runs = [read_run(*run) for run in zip(*(sent.column(c).to_pylist() for c in ("shared", "sizes", "rests")))]
-        run, shared = np.array(list(merged(runs)), np.int64).reshape(-1, 2).T
+        order = np.fromiter(merged(runs), [("run", np.int64), ("shared", np.int64)])
+        run, shared = order["run"], order["shared"]
         at = np.argsort(np.argsort(run, kind="stable"), kind="stable")  # each output's place in the runs put end to end
         take = lambda name, kind: np.concatenate(numbers(sent.column(name), kind))[at]
         near, far = take("near", np.uint8).astype(np.int64), take("far", np.uint8).astype(np.int64)
