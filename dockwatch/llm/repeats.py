@@ -38,7 +38,7 @@ from dockwatch.llm.common import table
 LENGTH = 100
 GRAM = 24
 REACH = LENGTH - GRAM  # furthest that an anchor can lie from the start of its window
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
 BLOCK_BYTES = 1 << 20  # texts whose hashes are computed at a time
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -239,6 +239,7 @@ def as_table(rows: list[tuple], schema: str) -> pa.Table:
     fields = [field.split() for field in schema.split(",")]
     kinds = {"long": pa.int64(), "binary": pa.binary()}
     columns = zip(*rows) if rows else [[] for _ in fields]
+    pa.default_memory_pool().release_unused()  # of the groups before this one
     return pa.table({name: pa.array(c, kinds[kind]) for (name, kind), c in zip(fields, columns)})
 
 
@@ -255,7 +256,7 @@ def without_repeats(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFr
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // bucket_bytes + 1
-    ranges = 2 * buckets
+    ranges = buckets
     text_hash = F.xxhash64("text")
     place = F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(text_hash, 2) + (1 << 62))
     rows = docs.select(place.alias("place"), F.struct("*").alias("record"))
