@@ -24,6 +24,7 @@ from dockwatch.llm.common import table
 SPACE = "▁"
 NONE = np.iinfo(np.int32).max
 CACHED_WORDS = 200_000  # words whose ids a task keeps; it starts anew when there are more
+WORDS_AT_A_TIME = 1 << 12  # so that their symbols fit the processor's cache
 WORD = re.compile(" *[^ ]+| +")
 
 
@@ -49,6 +50,7 @@ class PieceModel:
             self.content[ids_of_bytes + b] = bytes([b])
         # characters outside the vocabulary are numbered from ``size`` on by their code point
         self.characters = np.arange(0x110000, dtype=np.int32) + self.size
+        self.characters[:128] = ids_of_bytes + np.arange(128)
         for piece, i in ids.items():
             if len(piece) == 1:
                 self.characters[ord(piece)] = i
@@ -75,9 +77,9 @@ class PieceModel:
         known = self.keys[at] == keys
         return np.where(known, self.ranks[at], NONE), self.merged[at]
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word; a word may start with spaces and has none elsewhere."""
-        out: list[np.ndarray] = [np.zeros(0, np.int32)] * len(words)
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word as 32-bit numbers; a word may start with spaces and has none elsewhere."""
+        finished = []
         symbols = self.characters[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
         word = np.repeat(np.arange(len(words), dtype=np.int32), list(map(len, words)))
 
@@ -96,9 +98,8 @@ class PieceModel:
             lowest = np.minimum.reduceat(rank, starts)
             done = lowest == NONE
             if done.any():
-                for w, a, n in zip(word[starts[done]].tolist(), starts[done].tolist(), sizes[done].tolist()):
-                    out[w] = symbols[a : a + n].copy()
                 stay = np.repeat(~done, sizes)
+                finished.append((word[~stay], symbols[~stay]))
                 symbols, word, rank, merged = symbols[stay], word[stay], rank[stay], merged[stay]
                 sizes, lowest = sizes[~done], lowest[~done]
                 if not len(symbols):
@@ -114,8 +115,16 @@ class PieceModel:
             stay[at + 1] = False
             moved = at - np.arange(len(at))
             symbols, word, rank, merged = symbols[stay], word[stay], rank[stay], merged[stay]
-            ranked(np.unique(np.concatenate((moved, moved[moved > 0] - 1))))
-        return [self.with_bytes(ids) if (ids >= self.size).any() else ids for ids in out]
+            ranked(np.concatenate((moved, moved[moved > 0] - 1)))
+        word, symbols = map(np.concatenate, zip(*finished))
+        order = np.argsort(word, kind="stable")
+        word, symbols = word[order], symbols[order]
+        ends = np.searchsorted(word, np.arange(len(words) + 1)).tolist()
+        ids = symbols.tobytes()
+        out = [ids[4 * a : 4 * b] for a, b in zip(ends, ends[1:])]
+        for w in set(word[symbols >= self.size].tolist()):
+            out[w] = self.with_bytes(np.frombuffer(out[w], np.int32)).tobytes()
+        return out
 
     def with_bytes(self, ids: np.ndarray) -> np.ndarray:
         """Ids in which characters outside the vocabulary are replaced by their UTF-8 bytes."""
@@ -135,9 +144,9 @@ class PieceModel:
         if len(cache) > CACHED_WORDS:
             cache.clear()
         new = list({word for words in split for word in words if word not in cache})
-        for at in range(0, len(new), 1 << 16):
-            part = new[at : at + (1 << 16)]
-            cache.update(zip(part, (ids.tobytes() for ids in self.encode_words(part))))
+        for at in range(0, len(new), WORDS_AT_A_TIME):
+            part = new[at : at + WORDS_AT_A_TIME]
+            cache.update(zip(part, self.encode_words(part)))
         end = np.array([self.end_id], np.int32).tobytes()
         return [np.frombuffer(b"".join([*map(cache.__getitem__, words), end]), np.int32) for words in split]
 
