@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType
 
 from dockwatch.config import DetectionConfig
-from dockwatch.operators.damage import DAMAGE_INCIDENTS_SQL as _INCIDENTS_SQL
 from dockwatch.functions.scalars import ts_literal
 from dockwatch.schemas import INCIDENT_COLUMNS, LEDGER_COLUMNS, LEDGER_KEY, PENDING_COLUMNS
 
@@ -293,44 +292,3 @@ FROM damage_ledger
 GROUP BY wh_id, po_number, item_number, start_tran_date_time
 HAVING count(*) > 1
 """
-
-
-LEDGER_RECONCILE_SQL = f"""
-WITH incidents AS ({_INCIDENTS_SQL}),
-d AS (
-    SELECT wh_id, po_number, item_number, start_tran_date_time, sum(total_damage_cost) AS detected_cost
-    FROM incidents GROUP BY ALL
-),
-r AS (
-    SELECT wh_id, po_number, item_number, start_tran_date_time,
-        sum(total_damage_cost) AS ledger_cost, count(*) AS ledger_rows
-    FROM damage_ledger WHERE start_tran_date_time >= TIMESTAMP '2025-06-30 00:00:00' GROUP BY ALL
-)
-SELECT coalesce(d.wh_id, r.wh_id) AS wh_id, coalesce(d.po_number, r.po_number) AS po_number,
-    coalesce(d.item_number, r.item_number) AS item_number,
-    coalesce(d.start_tran_date_time, r.start_tran_date_time) AS start_tran_date_time,
-    CAST(d.detected_cost AS DOUBLE) AS detected_cost, CAST(r.ledger_cost AS DOUBLE) AS ledger_cost,
-    CAST(coalesce(r.ledger_rows, 0) AS BIGINT) AS ledger_rows,
-    CASE WHEN d.wh_id IS NOT NULL AND r.wh_id IS NOT NULL THEN 'both'
-         WHEN d.wh_id IS NOT NULL THEN 'detected_only' ELSE 'ledger_only' END AS status
-FROM d FULL OUTER JOIN r
-  ON d.wh_id = r.wh_id AND d.po_number = r.po_number AND d.item_number = r.item_number
- AND d.start_tran_date_time = r.start_tran_date_time
-"""
-
-ALL_INCIDENT_KEYS_SQL = f"""
-WITH incidents AS ({_INCIDENTS_SQL})
-SELECT wh_id, po_number, item_number, start_tran_date_time FROM damage_ledger
-UNION
-SELECT wh_id, po_number, item_number, start_tran_date_time FROM incidents
-"""
-
-CONCAT_LEDGER_DETECTIONS_SQL = f"""
-WITH incidents AS ({_INCIDENTS_SQL})
-SELECT 'ledger' AS source, * FROM damage_ledger
-UNION ALL
-SELECT 'detected', wh_id, po_number, item_number, financial_calendar_reporting_year,
-    financial_calendar_reporting_period, start_tran_date, start_tran_date_time, total_units,
-    total_damage_cost, CAST(NULL AS BOOLEAN), CAST(NULL AS TIMESTAMP)
-FROM incidents
-"""

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from dockwatch.operators.temporal import fiscal_periods
-from dockwatch.operators.damage import _FAITHFUL_LINES_SQL, _LOOKUP_CTES_SQL
 from dockwatch.operators.windows import day_bucket, positions
 
 
@@ -289,21 +288,3 @@ UNION ALL SELECT tran_id, load_ts, 'LA', CAST(n_la AS BIGINT) FROM e WHERE n_la
 UNION ALL SELECT tran_id, load_ts, 'CS', CAST(n_cs AS BIGINT) FROM e WHERE n_cs > 0
 UNION ALL SELECT tran_id, load_ts, 'EA', CAST(n_ea AS BIGINT) FROM e WHERE n_ea > 0
 """
-
-FISCAL_PERIOD_RANGE_JOIN_SQL = (
-    "WITH "
-    + _LOOKUP_CTES_SQL
-    + ","
-    + _FAITHFUL_LINES_SQL
-    + """,
-periods AS (
-    SELECT financial_calendar_reporting_year AS fiscal_year, financial_calendar_reporting_period AS fiscal_period,
-        min(common_date_dttm) AS period_start, max(common_date_dttm) AS period_end
-    FROM fiscal_calendar GROUP BY ALL
-)
-SELECT l.wh_id, l.po_number, l.start_tran_date, l.start_tran_date_time, l.routing_code, l.item_number,
-    CAST(l.damage_cost AS DOUBLE) AS damage_cost, p.fiscal_year, p.fiscal_period, p.period_start, p.period_end
-FROM lines l LEFT JOIN periods p
-  ON CAST(l.start_tran_date_time AS DATE) BETWEEN p.period_start AND p.period_end
-"""
-)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from dockwatch.functions.scalars import seconds_between
-from dockwatch.operators.damage import _LOOKUP_CTES_SQL
 from dockwatch.schemas import TRAN_LOG_COLUMNS
 
 KNOWN_ORDER_PREFIXES = ["RS", "TR", "CR"]
@@ -284,16 +283,3 @@ INTERSECT
 SELECT DISTINCT t.item_number FROM tran_log t JOIN warehouses w ON w.wh_id = t.wh_id AND w.type = 'DC'
 WHERE t.tran_type = '183'
 """
-
-
-PROFILE_FANOUT_REPORT_SQL = (
-    "WITH "
-    + _LOOKUP_CTES_SQL
-    + """,
-m AS (SELECT wh_id, item_number, count(*) AS profile_rows FROM profile GROUP BY ALL HAVING count(*) > 1),
-d AS (SELECT wh_id, item_number, count(*) AS damage_rows FROM tran_log WHERE tran_type = '183' GROUP BY ALL)
-SELECT m.wh_id, m.item_number, CAST(m.profile_rows AS BIGINT) AS profile_rows,
-    CAST(coalesce(d.damage_rows, 0) AS BIGINT) AS damage_rows
-FROM m LEFT JOIN d ON d.wh_id = m.wh_id AND d.item_number = m.item_number
-"""
-)

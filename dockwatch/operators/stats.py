@@ -7,7 +7,7 @@ rows, and the approximate quantiles use Spark's mergeable sketch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType
 
@@ -110,11 +110,28 @@ def damage_cost_bands(ledger: DataFrame, edges: list[float] = COST_BAND_EDGES) -
     )
 
 
+COPIES = 4  # repeated rows that are drawn separately; the fifth copy shares the draw of the first
+
+
+def drawn(tran_log: DataFrame, fraction: Column, seed: int) -> DataFrame:
+    """Rows drawn with probability ``fraction`` by a hash of seed, transaction, landing time and copy.
+
+    The draw depends on the rows alone, not on files or partitions. Copies are
+    numbered only among the rows of which some copy is drawn, so that a small
+    sample moves a small part of the table.
+    """
+    draw = lambda copy: F.pmod(F.xxhash64(F.lit(seed), "tran_id", "load_ts", copy), F.lit(1 << 40)) / F.lit(1 << 40)
+    some = F.least(*(draw(F.lit(i)) for i in range(COPIES))) < fraction
+    same = Window.partitionBy("tran_id", "load_ts").orderBy(F.xxhash64(*tran_log.columns))
+    numbered = tran_log.where(some).withColumn("_copy", (F.row_number().over(same) - 1) % COPIES)
+    return numbered.where(draw(F.col("_copy").cast("int")) < fraction).drop("_copy")
+
+
 def sample_tran_log(tran_log: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability ``fraction`` (Bernoulli sampling per partition)."""
+    """Each row kept independently with probability ``fraction``; the same rows for the same seed."""
     if fraction >= 1.0:
         return tran_log
-    return tran_log.sample(withReplacement=False, fraction=fraction, seed=seed)
+    return drawn(tran_log, F.lit(fraction), seed)
 
 
 DEFAULT_SITE_FRACTIONS = {"FC01": 0.1, "FC02": 0.5, "DC01": 1.0}
@@ -124,7 +141,10 @@ def stratified_sample_by_site(
     tran_log: DataFrame, fractions: dict[str, float] = DEFAULT_SITE_FRACTIONS, seed: int = 42
 ) -> DataFrame:
     """A separate sampling fraction per listed site; rows of unlisted sites never appear."""
-    return tran_log.sampleBy("wh_id", fractions, seed)
+    fraction = F.lit(None).cast("double")
+    for site, share in fractions.items():
+        fraction = F.when(F.col("wh_id") == site, F.lit(float(share))).otherwise(fraction)
+    return drawn(tran_log.where(F.col("wh_id").isin(list(fractions))), fraction, seed)
 
 
 def reconcile_lag_stats(po_headers: DataFrame) -> DataFrame:

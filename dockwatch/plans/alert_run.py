@@ -9,6 +9,7 @@ same rows even though the ledger they were computed from changes in between.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -18,14 +19,15 @@ from pyspark.sql import functions as F
 
 from dockwatch.config import DEDUP, DetectionConfig
 from dockwatch.operators.alerts import alert_digest_html, alert_outbox, run_audit_row, undelivered_report
-from dockwatch.operators.damage import DAMAGE_INCIDENTS_SQL as _INCIDENTS_SQL
 from dockwatch.operators.damage import damage_incidents, fan_out_lookups
 from dockwatch.operators.ledger import ledger_append_new, mark_notified, pending_alerts, recent_alerts
 from dockwatch.session import new_run_dir
 from dockwatch.sources.ledger_store import LedgerStore
 from dockwatch.sources.tables import Tables
 
-DEFAULT_SUBJECT = "Inbound Damages Over $1K - New Instances Detected"
+logger = logging.getLogger(__name__)
+
+DEFAULT_SUBJECT = "Damaged receipts to review"
 
 
 @dataclass(frozen=True)
@@ -84,15 +86,26 @@ def notify_pending(
     routing: Routing,
     deliver: Callable[[DataFrame], bool] | None,
 ) -> tuple[int, float, bool, DataFrame]:
-    """Send the pending rows as one message and acknowledge exactly the rows sent."""
-    pending = _stage(pending_alerts(store.current(), cfg.notify_threshold))
+    """Send the pending rows as one message and acknowledge exactly the rows sent.
+
+    The rows are stored before the message, so that a resumed run sends and
+    acknowledges the same ones. A relay that raises counts as not delivered.
+    """
+    pending = store.notices(run_id)
+    if pending is None:
+        pending = _stage(pending_alerts(store.current(), cfg.notify_threshold))
     count, total = _pending_totals(pending)
     delivered = True
     if count:
+        store.append_notices(pending, run_id)
         message = alert_outbox(alert_digest_html(pending), run_id, routing.subject, routing.sender, list(routing.recipients))
         store.append_message(message, run_id)
         sent = store.outbox().where(F.col("run_id") == run_id)
-        delivered = bool(deliver(sent)) if deliver is not None else True
+        try:
+            delivered = bool(deliver(sent)) if deliver is not None else True
+        except Exception:
+            logger.exception("the relay failed for run %s; its rows stay pending", run_id)
+            delivered = False
         if delivered:
             store.append_acknowledgements(mark_notified(pending, cfg.as_of), run_id)
     return count, total, delivered, pending
@@ -113,10 +126,15 @@ def damage_alert_run(
     batches (rows, message, acknowledgements, audit row) are not written twice.
     """
     run_id = run_id or new_run_id(cfg.as_of)
-    _, inserted = record_new_incidents(store, t, cfg, run_id)
-    count, total, delivered, pending = notify_pending(store, cfg, run_id, routing, deliver)
-    status = "SUCCESS" if delivered else "FAILED"
-    store.append_audit(run_audit_row(spark, cfg.as_of, inserted, count, total, status), run_id)
+    count, total, status = 0, 0.0, "FAILED"
+    try:
+        record_new_incidents(store, t, cfg, run_id)
+        count, total, delivered, pending = notify_pending(store, cfg, run_id, routing, deliver)
+        status = "SUCCESS" if delivered else "FAILED"
+    finally:
+        # also when a step raised: the audit then has the counts reached
+        inserted = store.appended(run_id).count()
+        store.append_audit(run_audit_row(spark, cfg.as_of, inserted, count, total, status), run_id)
     return RunResult(run_id, inserted, count, total, status, None if delivered else undelivered_report(pending))
 
 
@@ -250,61 +268,3 @@ def ledger_backfill_daily_job(spark: SparkSession, base_dir: str, cfg: Detection
     return ledger_backfill_daily(
         spark, t, store, dt.datetime(2025, 6, 2), dt.datetime(2025, 7, 1), cfg
     )
-
-
-# --------------------------------------------------------------------------- DuckDB statements of the same rules (test oracles)
-
-
-_APPENDED_SQL = f"""
-incidents AS ({_INCIDENTS_SQL}),
-appended AS (
-    SELECT i.wh_id, i.po_number, i.item_number, i.financial_calendar_reporting_year,
-        i.financial_calendar_reporting_period, i.start_tran_date, i.start_tran_date_time,
-        i.total_units, i.total_damage_cost, false AS email_notified,
-        TIMESTAMP '2025-07-01 00:00:00' AS inserted_ts
-    FROM incidents i
-    WHERE NOT EXISTS (
-        SELECT 1 FROM damage_ledger l
-        WHERE l.wh_id = i.wh_id AND l.po_number = i.po_number AND l.item_number = i.item_number
-          AND l.start_tran_date_time = i.start_tran_date_time
-    )
-)
-"""
-
-LEDGER_APPEND_NEW_SQL = "WITH " + _APPENDED_SQL + "SELECT * FROM appended"
-
-DAMAGE_ALERT_RUN_SQL = (
-    "WITH "
-    + _APPENDED_SQL
-    + """,
-after_append AS (SELECT * FROM damage_ledger UNION ALL SELECT * FROM appended)
-SELECT wh_id, po_number, item_number, financial_calendar_reporting_year, financial_calendar_reporting_period,
-    start_tran_date, start_tran_date_time, total_units, total_damage_cost,
-    CASE WHEN email_notified = false AND total_damage_cost >= 1000 THEN true ELSE email_notified END AS email_notified,
-    inserted_ts
-FROM after_append
-"""
-)
-
-RUN_AUDIT_SQL = (
-    "WITH "
-    + _APPENDED_SQL
-    + """,
-after_append AS (SELECT * FROM damage_ledger UNION ALL SELECT * FROM appended)
-SELECT TIMESTAMP '2025-07-01 00:00:00' AS run_as_of,
-    CAST((SELECT count(*) FROM appended) AS BIGINT) AS inserted,
-    CAST(count(*) AS BIGINT) AS pending,
-    CAST(coalesce(sum(total_damage_cost), 0.0) AS DOUBLE) AS pending_total,
-    'SUCCESS' AS status
-FROM after_append WHERE email_notified = false AND total_damage_cost >= 1000
-"""
-)
-
-RECENT_ALERT_RUN_SQL = (
-    "WITH "
-    + _APPENDED_SQL
-    + """,
-after_append AS (SELECT * FROM damage_ledger UNION ALL SELECT * FROM appended)
-SELECT * FROM after_append WHERE start_tran_date_time >= TIMESTAMP '2025-06-30 23:55:00'
-"""
-)

@@ -7,17 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from dockwatch.config import DEDUP, DetectionConfig
-from dockwatch.operators.damage import (
-    _FAITHFUL_LINES_SQL,
-    _LOOKUP_CTES_SQL,
-    damaged_receipts,
-    header_match_counts,
-    highest_latest_cost,
-    incident_candidates,
-    reason_match_counts,
-    sites_of_type,
-    with_fiscal_period,
-)
+from dockwatch.operators.damage import damaged_receipts, header_match_counts, highest_latest_cost, incident_candidates, reason_match_counts, sites_of_type, with_fiscal_period
 from dockwatch.functions.scalars import EXACT_MONEY
 from dockwatch.sources.tables import Tables
 
@@ -259,23 +249,3 @@ SELECT wh_id, routing_code, description, units,
     CASE WHEN sum(units) OVER (PARTITION BY wh_id) <> 0 THEN units / sum(units) OVER (PARTITION BY wh_id) END AS share
 FROM u
 """
-
-VENDOR_DAILY_INCIDENTS_SQL = (
-    "WITH "
-    + _LOOKUP_CTES_SQL
-    + ","
-    + _FAITHFUL_LINES_SQL
-    + """,
-inc AS (
-    SELECT wh_id, po_number, item_number, start_tran_date, start_tran_date_time,
-        sum(total_units) AS total_units, sum(damage_cost) AS total_damage_cost
-    FROM lines GROUP BY wh_id, po_number, item_number, start_tran_date, start_tran_date_time
-    HAVING sum(damage_cost) > 1000
-),
-v AS (SELECT DISTINCT document_number, vendor_key FROM po_headers)
-SELECT v.vendor_key, CAST(i.start_tran_date_time AS DATE) AS day, CAST(count(*) AS BIGINT) AS incidents,
-    CAST(sum(i.total_damage_cost) AS DOUBLE) AS incident_cost, CAST(sum(i.total_units) AS BIGINT) AS units
-FROM inc i JOIN v ON v.document_number = i.po_number
-GROUP BY ALL
-"""
-)

@@ -5,7 +5,8 @@ Layout under one root folder on shared storage::
     ledger/batch=<id>/            recorded incident rows, one batch per run (``seed`` for the start)
     acknowledgements/batch=<id>/  keys that were sent, per run
     outbox/batch=<id>/            the message of a run
-    run_audit/batch=<id>/         the audit row of a run
+    notices/batch=<id>/           the ledger rows that the message is about
+    run_audit/batch=<id>~<n>/     the audit row of each attempt of a run
 
 Each write is one Spark job whose files only become visible when the job
 commits, so a run that dies midway leaves nothing half-written for readers.
@@ -22,10 +23,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from dockwatch.operators.ledger import apply_acknowledgements
-from dockwatch.schemas import ACKNOWLEDGEMENTS, DAMAGE_LEDGER, LEDGER_COLUMNS, OUTBOX, RUN_AUDIT
+from dockwatch.schemas import ACKNOWLEDGEMENTS, DAMAGE_LEDGER, LEDGER_COLUMNS, OUTBOX, PENDING_COLUMNS, RUN_AUDIT
 from dockwatch.sources import fs
 
 SEED_BATCH = "seed"
+ATTEMPT = "~"  # between a run's id and the number of its attempt
+NOTICES = StructType([DAMAGE_LEDGER[c] for c in PENDING_COLUMNS])
 
 
 def _with_batch(schema: StructType) -> StructType:
@@ -112,12 +115,27 @@ class LedgerStore:
         if not self._has_batch("outbox", OUTBOX, run_id):
             self._append("outbox", message.select(*OUTBOX.fieldNames()), run_id)
 
+    def notices(self, run_id: str) -> DataFrame | None:
+        """The ledger rows that a run's message is about, or None before it has stored any."""
+        if not self._has_batch("notices", NOTICES, run_id):
+            return None
+        return self._read("notices", NOTICES).where(F.col("batch") == run_id).select(*PENDING_COLUMNS)
+
+    def append_notices(self, rows: DataFrame, run_id: str) -> None:
+        """Store the rows that a run's message will be about, once."""
+        if not self._has_batch("notices", NOTICES, run_id):
+            self._append("notices", rows.select(*PENDING_COLUMNS), run_id)
+
     def run_audit(self) -> DataFrame:
-        return self._read("run_audit", RUN_AUDIT).select(*RUN_AUDIT.fieldNames())
+        """One row for each run, from its latest attempt."""
+        attempts = self._read("run_audit", RUN_AUDIT).withColumn("run_id", F.substring_index("batch", ATTEMPT, 1))
+        latest = attempts.groupBy("run_id").agg(F.max_by(F.struct(*RUN_AUDIT.fieldNames()), "batch").alias("latest"))
+        return latest.select("latest.*")
 
     def append_audit(self, row: DataFrame, run_id: str) -> None:
-        if not self._has_batch("run_audit", RUN_AUDIT, run_id):
-            self._append("run_audit", row.select(*RUN_AUDIT.fieldNames()), run_id)
+        """Record one attempt of a run."""
+        attempt = len(fs.glob(self.spark, f"{self._path('run_audit')}/batch={run_id}{ATTEMPT}*"))
+        self._append("run_audit", row.select(*RUN_AUDIT.fieldNames()), f"{run_id}{ATTEMPT}{attempt:06d}")
 
 
 def write_version(df: DataFrame, path: str, schema: StructType) -> DataFrame:

@@ -393,7 +393,6 @@ DAILY = StructType(
     ]
 )
 VERSIONED_DAILY = StructType(DAILY.fields + [StructField("v", LongType())])
-REFRESH_STATE = StructType([StructField("version", LongType()), StructField("high_water", TimestampNTZType())])
 
 
 class DailyDamageTable:
@@ -402,8 +401,8 @@ class DailyDamageTable:
     A refresh at time ``T`` takes the rows landed after the previous high-water
     mark and at or before ``T - lag``, aggregates them per site and day, adds
     them to the current version (late rows update old days) and writes the
-    sum as the next version.  The versions and the high-water marks are
-    tables, so a restart continues where the last committed refresh ended.
+    sum as the next version.  A version is named after its high-water mark, so
+    that both commit together and a restart continues after the last one.
     """
 
     def __init__(self, spark: SparkSession, source_path: str, root: str, lag: dt.timedelta = dt.timedelta(hours=1)):
@@ -412,22 +411,21 @@ class DailyDamageTable:
         self.root = root.rstrip("/")
         self.lag = lag
 
-    def _state(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.root}/state", REFRESH_STATE)
-
-    def latest(self) -> tuple[int, dt.datetime | None]:
-        row = self._state().agg(F.max_by(F.struct("version", "high_water"), "version").alias("s")).first()["s"]
-        return (0, None) if row is None else (int(row["version"]), row["high_water"])
+    def high_water(self) -> dt.datetime | None:
+        """The landing time up to which the newest version counts rows."""
+        newest = self._versions().agg(F.max("v")).first()[0]
+        return None if newest is None else dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=newest)
 
     def _versions(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.root}/versions", VERSIONED_DAILY)
 
     def current(self) -> DataFrame:
-        version, _ = self.latest()
-        return self._versions().where(F.col("v") == version).select(*DAILY.fieldNames())
+        versions = self._versions()
+        newest = versions.agg(F.max("v")).first()[0]
+        return versions.where(F.col("v") == F.lit(newest)).select(*DAILY.fieldNames())
 
     def refresh(self, at: dt.datetime) -> DataFrame:
-        version, high_water = self.latest()
+        high_water = self.high_water()
         upto = at - self.lag
         if high_water is not None and upto <= high_water:
             return self.current()
@@ -451,14 +449,10 @@ class DailyDamageTable:
                 LongType()
             ).alias("damage_units"),
         )
-        nxt = version + 1
-        # A version folder appears only when its write commits; a refresh that
-        # stopped after writing it but before recording it reuses it.
-        if not fs.exists(self.spark, f"{self.root}/versions/v={nxt}"):
-            merged.withColumn("v", F.lit(nxt).cast(LongType())).write.mode("append").partitionBy("v").parquet(
-                f"{self.root}/versions"
-            )
-        self.spark.createDataFrame([(nxt, upto)], REFRESH_STATE).write.mode("append").parquet(f"{self.root}/state")
+        version = (upto - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+        merged.withColumn("v", F.lit(version).cast(LongType())).write.mode("append").partitionBy("v").parquet(
+            f"{self.root}/versions"
+        )
         return self.current()
 
 
