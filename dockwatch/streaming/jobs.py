@@ -4,12 +4,12 @@
   streaming state (``applyInPandasWithState``) with an event-time timeout:
   once the watermark on landing time passes event time plus the allowed
   lateness, no further row can count for the key and its state is dropped.
-  A key is emitted once, in the batch where its total first exceeds the
-  threshold, and appended to the ledger as that batch's ledger batch.
+  A key is emitted once, with its totals at the landing time where the cost
+  first exceeds the threshold, and appended to the ledger as that batch's ledger batch.
 * ``hourly_damage_stream``: built-in windowed aggregation with a watermark on
   event time; future-dated rows go to a side table.
-* ``tran_log_stream_dedupe``: first landing per transaction id, with state
-  bounded by a four-day timeout on landing time.
+* ``tran_log_stream_dedupe``: first landing per transaction id, compared with
+  the clean table's rows of the four days before.
 * ``refresh_site_daily_damage``: an incremental table refreshed from rows
   landed since the previous refresh; its high-water mark is a table.
 """
@@ -82,39 +82,41 @@ RECORDED = StructType(
 INCIDENT_STATE = StructType(
     [
         StructField("units", LongType()),
-        StructField("has_units", BooleanType()),
-        StructField("cost", DoubleType()),
-        StructField("has_cost", BooleanType()),
+        StructField("counted", LongType()),
+        StructField("cost", LongType()),
+        StructField("priced", LongType()),
         StructField("recorded", BooleanType()),
         StructField("start_tran_date", DateType()),
     ]
 )
+#: Costs add up as whole hundred-thousandths, so that a total is exact in whatever order its rows come.
+COST_PARTS = 100_000
 
 
 def _incident_state_fn(threshold: float, lateness_ms: int):
+    """Adds a key's rows in landing order and yields its totals at the first landing time that exceeds the threshold."""
+    limit = round(threshold * COST_PARTS)
+    added = ["units", "counted", "cost", "priced"]
+
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        units, has_units, cost, has_cost, recorded, start_date = (
-            state.get if state.exists else (0, False, 0.0, False, False, None)
-        )
+        units, counted, cost, priced, recorded, start_date = state.get if state.exists else (0, 0, 0, 0, False, None)
+        landed: dict[pd.Timestamp, list[int]] = {}
         for pdf in batches:
-            qty = pdf["tran_qty"].dropna()
-            if len(qty):
-                units += int(qty.sum())
-                has_units = True
-            priced = pdf["cost"].dropna()
-            if len(priced):
-                cost += float(priced.sum())
-                has_cost = True
+            for at, *sums in pdf.groupby("load_time")[added].sum().itertuples():
+                landed[at] = [a + int(b) for a, b in zip(landed.get(at, [0] * len(added)), sums)]
             if start_date is None:
                 dates = pdf["start_tran_date"].dropna()
-                if len(dates):
-                    start_date = dates.iloc[0]
-        emit = has_cost and not recorded and cost > threshold
-        recorded = recorded or emit
-        state.update((units, has_units, cost, has_cost, recorded, start_date))
+                start_date = dates.min() if len(dates) else None
+        emit = False
+        for at in () if recorded else sorted(landed):
+            units, counted, cost, priced = (a + b for a, b in zip((units, counted, cost, priced), landed[at]))
+            if priced and cost > limit:
+                emit = recorded = True
+                break
+        state.update((units, counted, cost, priced, recorded, start_date))
         event_ms = int(pd.Timestamp(key[3]).value // 1_000_000)
         deadline = event_ms + lateness_ms
         if deadline > state.getCurrentWatermarkMs():
@@ -122,19 +124,8 @@ def _incident_state_fn(threshold: float, lateness_ms: int):
         else:
             state.remove()
         if emit:
-            yield pd.DataFrame(
-                [
-                    {
-                        "wh_id": key[0],
-                        "po_number": key[1],
-                        "item_number": key[2],
-                        "start_tran_date_time": key[3],
-                        "start_tran_date": start_date,
-                        "total_units": units if has_units else None,
-                        "total_damage_cost": cost,
-                    }
-                ]
-            )
+            totals = {"total_units": units if counted else None, "total_damage_cost": cost / COST_PARTS}
+            yield pd.DataFrame([dict(zip(LEDGER_KEY, key)) | {"start_tran_date": start_date} | totals])[RECORDED.names]
 
     return update
 
@@ -144,6 +135,8 @@ def priced_damage_stream(stream: DataFrame, t: Tables, cfg: DetectionConfig) ->
 
     The lookups are static tables reduced to one row per key and checkpointed
     once, so each micro-batch joins to stored rows instead of recomputing them.
+    ``cost`` counts hundred-thousandths; ``counted`` and ``priced`` are 1 for rows
+    with a quantity and with a cost.
     """
     cfg = cfg.with_(mode=DEDUP)
     rows = damaged_receipts(stream, cfg).where(
@@ -156,14 +149,17 @@ def priced_damage_stream(stream: DataFrame, t: Tables, cfg: DetectionConfig) ->
     if stream.isStreaming:
         sites, reasons, orders, cost = (df.checkpoint(eager=True) for df in (sites, reasons, orders, cost))
     kept = rows.join(sites, "wh_id").join(reasons, "routing_code").join(orders, "control_number")
+    cost_parts = F.col("tran_qty") * F.round(F.col("unit_cost") * COST_PARTS).cast(LongType())
     return kept.join(cost, "item_number", "left").select(
         "wh_id",
         F.col("control_number").alias("po_number"),
         "item_number",
         "start_tran_date_time",
         "start_tran_date",
-        "tran_qty",
-        (F.col("tran_qty") * F.col("unit_cost")).cast(DoubleType()).alias("cost"),
+        F.coalesce("tran_qty", F.lit(0)).cast(LongType()).alias("units"),
+        F.col("tran_qty").isNotNull().cast(LongType()).alias("counted"),
+        F.coalesce(cost_parts, F.lit(0)).cast(LongType()).alias("cost"),
+        cost_parts.isNotNull().cast(LongType()).alias("priced"),
         _event_time("load_ts").alias("load_time"),
     )
 
@@ -177,13 +173,17 @@ def incremental_incidents(
     cfg: DetectionConfig = DetectionConfig(),
     lateness: dt.timedelta = dt.timedelta(hours=24),
     arrival_slack: str = "1 hour",
+    files_per_batch: int = 1,
 ):
     """Start the streaming detection; returns the running query (``availableNow`` trigger).
 
+    How many files a micro-batch takes changes no result, as long as rows with
+    one landing time arrive together.
+
     ``arrival_slack`` is how far out of landing order files may arrive; rows
     older than the newest landing time minus the slack are treated as late.
     """
-    priced = priced_damage_stream(read_tran_log_stream(spark, landing_dir), t, cfg)
+    priced = priced_damage_stream(read_tran_log_stream(spark, landing_dir, files_per_batch), t, cfg)
     fn = _incident_state_fn(float(cfg.threshold), int(lateness.total_seconds() * 1000))
     emitted = (
         priced.withWatermark("load_time", arrival_slack)
@@ -237,7 +237,7 @@ HOURLY_UPDATES = StructType(
 WATERMARKS = StructType([StructField("newest_event", TimestampNTZType()), StructField("batch_id", LongType())])
 
 
-def hourly_damage_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, lateness_hours: int = 24):
+def hourly_damage_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, lateness_hours: int = 24, files_per_batch: int = 1):
     """Start the hourly count stream.
 
     Each micro-batch appends its updated windows (``windows/``), the newest
@@ -246,7 +246,7 @@ def hourly_damage_stream(spark: SparkSession, landing_dir: str, out_dir: str, ch
     event minus the lateness, which is when the watermark evicts it from the
     streaming state.  Future-dated rows go to ``future_dated/``.
     """
-    stream = read_tran_log_stream(spark, landing_dir).where(F.col("tran_type") == "183")
+    stream = read_tran_log_stream(spark, landing_dir, files_per_batch).where(F.col("tran_type") == "183")
     event = _event_time("start_tran_date_time")
     landed = _event_time("load_ts")
     tagged = stream.withColumn("_event", event).withColumn("_landed", landed)
@@ -333,24 +333,7 @@ def hourly_windows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- de-duplication
 
-SEEN = StructType([StructField("seen", BooleanType())])
-
-
-def _first_landing_fn(retention_ms: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        first = rows.sort_values("load_ts", kind="stable").head(1)
-        landed_ms = int(pd.Timestamp(first["load_ts"].iloc[0]).value // 1_000_000)
-        state.update((True,))
-        state.setTimeoutTimestamp(max(landed_ms + retention_ms, state.getCurrentWatermarkMs() + 1))
-        yield first[TRAN_LOG_COLUMNS]
-
-    return update
+FIRST_LANDINGS = StructType(TRAN_LOG.fields + [StructField("batch_id", LongType()), StructField("landed_on", DateType())])
 
 
 def tran_log_stream_dedupe(
@@ -359,29 +342,46 @@ def tran_log_stream_dedupe(
     out_path: str,
     checkpoint_dir: str,
     retention: dt.timedelta = dt.timedelta(days=4),
-    arrival_slack: str = "1 hour",
+    files_per_batch: int = 1,
 ):
-    """Start the de-duplicating stream into a clean Parquet table (file sink, exactly once).
+    """Start the de-duplicating stream into a clean table, read with ``first_landings``.
 
-    A transaction id is remembered for ``retention`` after its first landing
-    (re-sends arrive within that time), then its state is dropped.
+    A micro-batch keeps the earliest row of each transaction id, unless the clean
+    table has the id from the ``retention`` before (re-sends arrive within that
+    time). The table is divided by landing date, so only those days are read.
     """
-    stream = read_tran_log_stream(spark, landing_dir).withColumn("_landed", _event_time("load_ts"))
-    fn = _first_landing_fn(int(retention.total_seconds() * 1000))
-    first = (
-        stream.withWatermark("_landed", arrival_slack)
-        .groupBy("tran_id")
-        .applyInPandasWithState(fn, TRAN_LOG, SEEN, "append", GroupStateTimeout.EventTimeTimeout)
-    )
+    last = F.lit(dt.datetime(9999, 12, 31)).cast("timestamp_ntz")
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        # the folder appears when its write commits, so a repeated batch is written once
+        if fs.exists(spark, f"{out_path}/batch_id={batch_id}"):
+            return
+        earliest = batch.agg(F.min("load_ts")).first()[0]
+        known = read_or_empty(spark, out_path, FIRST_LANDINGS).select(F.col("tran_id").alias("known_id"), "landed_on")
+        if earliest is not None:
+            known = known.where(F.col("landed_on").isNull() | (F.col("landed_on") >= F.lit((earliest - retention).date())))
+        first = batch.groupBy("tran_id").agg(
+            F.min_by(F.struct(*TRAN_LOG_COLUMNS), F.coalesce("load_ts", last)).alias("row")
+        )
+        fresh = first.join(known, F.col("tran_id").eqNullSafe(F.col("known_id")), "left_anti").select("row.*")
+        fresh.withColumns({"batch_id": F.lit(batch_id).cast(LongType()), "landed_on": F.to_date("load_ts")}).write.mode(
+            "append"
+        ).partitionBy("batch_id", "landed_on").parquet(out_path)
+
     return (
-        first.writeStream.format("parquet")
-        .option("path", out_path)
+        read_tran_log_stream(spark, landing_dir, files_per_batch)
+        .writeStream.foreachBatch(keep)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def first_landings(spark: SparkSession, out_path: str) -> DataFrame:
+    """The clean table: one row for each transaction id."""
+    return read_or_empty(spark, out_path, FIRST_LANDINGS).select(*TRAN_LOG_COLUMNS)
+
+
 # --------------------------------------------------------------------------- incremental daily table
 
 DAILY = StructType(
