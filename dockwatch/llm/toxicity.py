@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -46,27 +47,32 @@ class ToxicityModel:
     """Log-odds that words add to a sentence, learned from (text, toxic) documents."""
 
     def __init__(self, labelled: list[tuple[str, int]]):
-        worded = [[{f for w in WORD.findall(s) for f in features(w)} for s in sentences(text.lower())] for text, _ in labelled]
         label = np.array([toxic for _, toxic in labelled], bool)
         self.weights: dict[str, float] = {}
         self.known: dict[str, list[str]] = {}
         if not label.any():
             return
         seen = [Counter(), Counter()]
-        for doc, toxic in zip(worded, label.tolist()):
-            seen[toxic].update({w for s in doc for w in s})
+        for text, toxic in labelled:
+            seen[toxic].update({f for w in set(WORD.findall(text.lower())) for f in features(w)})
         totals = max((~label).sum(), 1), label.sum()
         # words that are clearly more common among toxic documents, by the likelihood ratio of the two counts
         shares = totals[1] / sum(totals), totals[0] / sum(totals)
         lift = {w: n * np.log(n / (n + seen[0][w]) / shares[0]) + seen[0][w] * np.log(max(seen[0][w], 1) / (n + seen[0][w]) / shares[1]) for w, n in seen[1].items() if n * totals[0] > 2 * seen[0][w] * totals[1]}
         words = sorted((w for w in lift if lift[w] > CLEAR), key=lambda w: (-lift[w], w))[:VOCABULARY]
         number = {w: i for i, w in enumerate(words)}
-        rows = sorted({(d, s, number[w]) for d, doc in enumerate(worded) for s, ws in enumerate(doc) for w in ws if w in number})
-        if not rows:
+        # one entry for each telling word of a sentence; the other words are never kept
+        sentence, word, doc = array("i"), array("i"), array("i")
+        for nth, (text, _) in enumerate(labelled):
+            for worded in sentences(text.lower()):
+                telling = sorted({number[f] for w in set(WORD.findall(worded)) for f in features(w) if f in number})
+                if telling:
+                    sentence.extend([len(doc)] * len(telling))
+                    word.extend(telling)
+                    doc.append(nth)
+        if not doc:
             return
-        doc, nth, word = np.array(rows, np.int64).T
-        _, first, sentence = np.unique(doc * (nth.max() + 1) + nth, return_index=True, return_inverse=True)
-        weights = self._fit(sentence, word, doc[first], label, len(words))
+        weights = self._fit(*(np.array(x) for x in (sentence, word, doc)), label, len(words))
         self.weights = {w: float(x) for w, x in zip(words, weights) if x > 0.05}
 
     @staticmethod
