@@ -62,3 +62,17 @@ def epoch_micros(col: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Whole seconds from ``earlier`` to ``later``."""
     return epoch_seconds(later) - epoch_seconds(earlier)
+
+
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
+
+def is_one_json_value(text: F.Column) -> F.Column:
+    """Whether a text is a JSON value with nothing after it.
+
+    The parser stops at the end of the first value. Set into a list and into an
+    object, the text has to fit both, which no text with a tail does.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    named = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", STRICT_JSON)["v"]
+    return F.coalesce((F.size(listed) == 1) & named.isNotNull(), F.lit(False))

@@ -62,13 +62,12 @@ def utc_to_local(ts_utc: Column, zone: Column) -> Column:
     return F.from_utc_timestamp(ts_utc.cast("timestamp"), zone).cast("timestamp_ntz")
 
 
-ISO_OFFSET_FORMATS = ["yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "yyyy-MM-dd'T'HH:mm:ssXXX"]
+ISO_OFFSET_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]XXX"
 
 
 def parse_offset_time_to_utc(text: Column) -> Column:
     """ISO-8601 local time with a UTC offset, as UTC; null when absent or unparsable, never an error."""
-    parsed = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in ISO_OFFSET_FORMATS]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    return F.try_to_timestamp(text, F.lit(ISO_OFFSET_FORMAT)).cast("timestamp_ntz")
 
 
 def floor_div(a: Column, b: int) -> Column:

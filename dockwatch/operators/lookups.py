@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from dockwatch.functions.scalars import STRICT_JSON, is_one_json_value
 from dockwatch.operators.temporal import fiscal_periods
 from dockwatch.operators.windows import day_bucket, positions
 
@@ -115,9 +116,9 @@ SCANNER_PROPS = StructType(
 
 def tran_props_normalize(tran_log: DataFrame) -> DataFrame:
     """One row per photo of the scanner JSON, with the device, scan time and note."""
-    parsed = tran_log.select(
-        "tran_id", "load_ts", F.from_json("tran_props", SCANNER_PROPS, {"mode": "PERMISSIVE"}).alias("p")
-    ).where(F.col("p").isNotNull())
+    parsed = tran_log.where(is_one_json_value(F.col("tran_props"))).select(
+        "tran_id", "load_ts", F.from_json("tran_props", SCANNER_PROPS, STRICT_JSON).alias("p")
+    )
     return parsed.select(
         "tran_id",
         "load_ts",

@@ -15,6 +15,7 @@ from pyspark.sql.types import IntegerType, LongType
 from dockwatch.functions.scalars import seconds_between
 from dockwatch.schemas import TRAN_LOG_COLUMNS
 
+WHITE_SPACE = " \t\n\x0b\f\r"
 KNOWN_ORDER_PREFIXES = ["RS", "TR", "CR"]
 
 
@@ -26,7 +27,7 @@ def tran_row_checks(tran_log: DataFrame) -> DataFrame:
     """Per-transaction quality flags and a bit mask combining them."""
     qty_missing = F.col("tran_qty").isNull()
     qty_nonpositive = F.coalesce(F.col("tran_qty") <= 0, F.lit(False))
-    site_unclean = F.col("wh_id") != F.upper(F.btrim(F.col("wh_id")))
+    site_unclean = F.col("wh_id") != F.upper(F.btrim("wh_id", F.lit(WHITE_SPACE)))
     prefix = F.substring(F.col("control_number"), 1, 2)
     order_prefix_known = F.when(F.col("control_number").isNotNull(), prefix.isin(KNOWN_ORDER_PREFIXES))
     date_mismatch = F.col("start_tran_date").isNull() | (
@@ -52,7 +53,7 @@ def tran_row_checks(tran_log: DataFrame) -> DataFrame:
 
 def parse_long_strict(text: F.Column) -> F.Column:
     """Text as a 64-bit integer: an optional sign and ASCII digits only, null otherwise or on overflow."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(LongType()))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast(LongType()))
 
 
 def attribute_key_cast_check(products: DataFrame, product_attributes: DataFrame) -> DataFrame:
@@ -156,13 +157,10 @@ def damaged_items_without_cost(tran_log: DataFrame, po_lines: DataFrame) -> Data
 
 def items_damaged_fc_and_dc(tran_log: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Items damaged on receipt at some fulfilment centre and at some distribution centre (a set intersection)."""
-    damaged = _damage_rows(tran_log).select("wh_id", "item_number")
-
-    def items_at(site_type: str) -> DataFrame:
-        sites = warehouses.where(F.col("type") == site_type).select("wh_id").distinct()
-        return damaged.join(sites, "wh_id", "left_semi").select("item_number")
-
-    return items_at("FC").intersect(items_at("DC"))
+    sites = warehouses.groupBy("wh_id").agg(*(F.bool_or(F.col("type") == kind).alias(kind) for kind in ("FC", "DC")))
+    damaged = _damage_rows(tran_log).select("wh_id", "item_number").join(sites, "wh_id")
+    at = damaged.groupBy("item_number").agg(F.bool_or("FC").alias("FC"), F.bool_or("DC").alias("DC"))
+    return at.where("FC and DC").select("item_number")
 
 
 # --------------------------------------------------------------------------- jobs
@@ -220,7 +218,7 @@ WITH f AS (
     SELECT tran_id, load_ts,
         tran_qty IS NULL AS qty_missing,
         coalesce(tran_qty <= 0, false) AS qty_nonpositive,
-        wh_id <> upper(trim(wh_id)) AS site_unclean,
+        wh_id <> upper(trim(wh_id, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS site_unclean,
         CASE WHEN control_number IS NOT NULL THEN substr(control_number, 1, 2) IN ('RS', 'TR', 'CR') END AS order_prefix_known,
         start_tran_date IS NULL OR start_tran_date <> CAST(start_tran_date_time AS DATE) AS date_mismatch
     FROM tran_log

@@ -69,13 +69,9 @@ def pack_unpivot(item_location_snapshot: DataFrame) -> DataFrame:
 
 def site_tran_type_crosstab(tran_log: DataFrame, types: list[str] = TRAN_TYPES) -> DataFrame:
     """Transaction counts per site and type, zeros where a pair is absent; ``other`` takes the rest."""
-    pivoted = tran_log.groupBy("wh_id").pivot("tran_type", types).agg(F.count(F.lit(1)))
-    totals = tran_log.groupBy("wh_id").agg(F.count(F.lit(1)).alias("_all"))
-    counts = [F.coalesce(F.col(t), F.lit(0)).cast(LongType()) for t in types]
-    joined = pivoted.join(totals, "wh_id")
-    other = F.col("_all") - sum(counts[1:], counts[0])
-    return joined.select(
-        "wh_id", *[c.alias(f"t{t}") for c, t in zip(counts, types)], other.cast(LongType()).alias("other")
+    listed = F.coalesce(F.col("tran_type").isin(types), F.lit(False))
+    return tran_log.where("wh_id is not null").groupBy("wh_id").agg(
+        *(F.count_if(F.col("tran_type") == t).alias(f"t{t}") for t in types), F.count_if(~listed).alias("other")
     )
 
 
