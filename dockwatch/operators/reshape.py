@@ -70,7 +70,7 @@ def pack_unpivot(item_location_snapshot: DataFrame) -> DataFrame:
 def site_tran_type_crosstab(tran_log: DataFrame, types: list[str] = TRAN_TYPES) -> DataFrame:
     """Transaction counts per site and type, zeros where a pair is absent; ``other`` takes the rest."""
     listed = F.coalesce(F.col("tran_type").isin(types), F.lit(False))
-    return tran_log.where("wh_id is not null").groupBy("wh_id").agg(
+    return tran_log.groupBy("wh_id").agg(
         *(F.count_if(F.col("tran_type") == t).alias(f"t{t}") for t in types), F.count_if(~listed).alias("other")
     )
 
