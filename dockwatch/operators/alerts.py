@@ -96,10 +96,10 @@ def undelivered_report(pending: DataFrame) -> DataFrame:
     )
 
 
-def run_audit_row(spark, as_of: dt.datetime, inserted: int, pending: int, pending_total: float, status: str) -> DataFrame:
-    """One audit row from the run's counts (scalars already aggregated on the cluster)."""
+def run_audit_row(spark, as_of: dt.datetime, inserted: int, pending: int, pending_total: float, error: str | None = None) -> DataFrame:
+    """One audit row from the run's counts (scalars already aggregated on the cluster); a run with an error failed."""
     return spark.createDataFrame(
-        [(as_of, int(inserted), int(pending), float(pending_total), status)], RUN_AUDIT
+        [(as_of, int(inserted), int(pending), float(pending_total), "FAILED" if error else "SUCCESS", error)], RUN_AUDIT
     )
 
 
@@ -122,7 +122,7 @@ def undelivered_report_job(spark, base_dir: str) -> DataFrame:
     cfg = DetectionConfig()
     t = Tables(spark, base_dir)
     store = fresh_store(spark, t, "undelivered", cfg)
-    _, _, delivered, pending = notify_pending(store, cfg, run_id_for(cfg.as_of), Routing(), deliver=lambda message: False)
+    _, _, _, pending = notify_pending(store, cfg, run_id_for(cfg.as_of), Routing(), deliver=lambda message: False)
     return undelivered_report(pending)
 
 

@@ -333,6 +333,17 @@ def damaged_receipts(tran_log: DataFrame, cfg: DetectionConfig, since=None) -> D
     return rows
 
 
+def of_counted_orders(rows: DataFrame, t: Tables, cfg: DetectionConfig) -> DataFrame:
+    """Transactions at sites, with reasons and on orders that count for damage, each once."""
+    reasons = reason_match_counts(t.reasons, cfg.reason_type).select("routing_code")
+    orders = header_match_counts(t.po_headers, cfg.reconcile_floor).select(F.col("po_number").alias("control_number"))
+    return (
+        rows.join(sites_of_type(t.warehouses, cfg.site_type), "wh_id", "left_semi")
+        .join(reasons, "routing_code", "left_semi")
+        .join(orders, "control_number", "left_semi")
+    )
+
+
 def _fact_groups(tran_log: DataFrame, cfg: DetectionConfig, since) -> DataFrame:
     """The filtered fact summed to line granularity, before any join."""
     return (
@@ -466,20 +477,19 @@ def damage_incidents_dedup(t: Tables, cfg: DetectionConfig) -> DataFrame:
     return damage_incidents(t, cfg.with_(mode=DEDUP))
 
 
-def active_rebate_vendors(deals: DataFrame, as_of) -> DataFrame:
-    """Supplier sites with an accepted rebate deal in force on ``as_of``'s date (start <= day < end)."""
+def active_deals(deals: DataFrame, as_of) -> DataFrame:
+    """Accepted rebate deals in force on ``as_of``'s date (start <= day < end)."""
     day = date_literal(as_of.date() if hasattr(as_of, "date") else as_of)
-    return (
-        deals.where(
-            (F.col("dh_deal_start_date") <= day)
-            & (F.col("dh_deal_end_date") > day)
-            & (F.col("dh_deal_status") == "ACCEPTED")
-        )
-        .select("supplier_site_number")
-        .distinct()
+    return deals.where(
+        (F.col("dh_deal_start_date") <= day) & (F.col("dh_deal_end_date") > day) & (F.col("dh_deal_status") == "ACCEPTED")
     )
 
 
+def active_rebate_vendors(deals: DataFrame, as_of) -> DataFrame:
+    """Supplier sites with an accepted rebate deal in force on ``as_of``'s date."""
+    return active_deals(deals, as_of).select("supplier_site_number").distinct()
+
+
 # --------------------------------------------------------------------------- labels
 
 # Labels of the legacy damage codes 11 to 17, used for transactions dated
@@ -552,6 +562,10 @@ def damage_incidents_dedup_job(spark, base_dir: str, cfg: DetectionConfig = Dete
     return damage_incidents_dedup(Tables(spark, base_dir), cfg)
 
 
+def active_rebate_vendors_job(spark, base_dir: str, cfg: DetectionConfig = DetectionConfig()) -> DataFrame:
+    return active_rebate_vendors(Tables(spark, base_dir).deals, cfg.as_of)
+
+
 def damage_type_recode_job(spark, base_dir: str, cfg: DetectionConfig = DetectionConfig()) -> DataFrame:
     t = Tables(spark, base_dir)
     return damage_type_recode(t.tran_log, t.reasons, cfg)

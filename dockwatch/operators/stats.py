@@ -1,8 +1,8 @@
 """Statistics, binning, resampling and sampling over transactions, orders and the ledger.
 
 All aggregates here are built-in and partially aggregated on the map side;
-the exact median keeps a value-to-count map per group rather than a list of
-rows, and the approximate quantiles use Spark's mergeable sketch.
+the exact median ranks only the values near the middle of a group, and the
+approximate quantiles use Spark's mergeable sketch.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType
 
 from dockwatch.functions.scalars import epoch_micros, epoch_seconds, seconds_between
+from dockwatch.schemas import LEDGER_KEY
 
 COST_BAND_EDGES = [0.0, 1000.0, 2500.0, 5000.0, 10000.0, 100000.0]
 
@@ -20,16 +21,39 @@ def _damage_rows(tran_log: DataFrame) -> DataFrame:
     return tran_log.where(F.col("tran_type") == "183")
 
 
+def exact_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Exact median of the non-null values of each group, as ``median``.
+
+    A mergeable sketch first gives two values that enclose the median (its rank
+    error is fifty times smaller than their distance from the middle). Everything
+    below them is only counted, so one task ranks about a hundredth of a group.
+    """
+    rows = rows.where(F.col(value).isNotNull())
+    around = rows.groupBy(F.col(group).alias("_group")).agg(
+        F.count(F.lit(1)).alias("_total"), F.percentile_approx(value, [0.495, 0.505], 10_000).alias("_around")
+    )
+    counts = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    near = (
+        counts.join(around, F.col(group).eqNullSafe(F.col("_group")))
+        .where(F.col(value) <= F.col("_around")[1])
+        .groupBy(group, "_total", F.when(F.col(value) >= F.col("_around")[0], F.col(value)).alias("_value"))
+        .agg(F.sum("_n").alias("_n"))
+    )
+    last = F.sum("_n").over(Window.partitionBy(group).orderBy(F.col("_value").asc_nulls_first()))
+    ranked = near.withColumn("_last", last)
+
+    def at(rank: F.Column) -> F.Column:
+        return F.max(F.when((F.col("_last") >= rank) & (F.col("_last") - F.col("_n") < rank), F.col("_value").cast(DoubleType())))
+
+    half = F.floor(F.col("_total") / 2)
+    return ranked.groupBy(group).agg(((at(F.ceil(F.col("_total") / 2)) + at(half + 1)) / 2).alias("median"))
+
+
 def site_median_damage_cost(ledger: DataFrame) -> DataFrame:
     """Median recorded incident cost per site and the number of costs it rests on."""
-    return (
-        ledger.where(F.col("total_damage_cost").isNotNull())
-        .groupBy("wh_id")
-        .agg(
-            F.count(F.lit(1)).cast(LongType()).alias("n"),
-            F.median("total_damage_cost").cast(DoubleType()).alias("median_cost"),
-        )
-    )
+    counts = ledger.where(F.col("total_damage_cost").isNotNull()).groupBy("wh_id").agg(F.count(F.lit(1)).alias("n"))
+    medians = exact_medians(ledger, "wh_id", "total_damage_cost").withColumnRenamed("wh_id", "_site")
+    return counts.join(medians, F.col("wh_id").eqNullSafe(F.col("_site"))).select("wh_id", "n", F.col("median").alias("median_cost"))
 
 
 def damage_qty_quantiles(tran_log: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -147,6 +171,27 @@ def stratified_sample_by_site(
     return drawn(tran_log.where(F.col("wh_id").isin(list(fractions))), fraction, seed)
 
 
+def ledger_notification_latency(ledger: DataFrame, acks: DataFrame) -> DataFrame:
+    """Per site: incidents, how many were acknowledged as sent, and the seconds from event to first acknowledgement."""
+    first = acks.groupBy(*LEDGER_KEY).agg(F.min("notified_ts").alias("notified_ts"))
+    waits = (
+        ledger.select(*LEDGER_KEY)
+        .distinct()
+        .join(first, LEDGER_KEY, "left")
+        .select("wh_id", seconds_between(F.col("notified_ts"), F.col("start_tran_date_time")).alias("seconds"))
+    )
+    sites = waits.groupBy("wh_id").agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.count("seconds").alias("acknowledged"),
+        F.avg("seconds").alias("mean_seconds"),
+        F.max("seconds").alias("max_seconds"),
+    )
+    medians = exact_medians(waits, "wh_id", "seconds").withColumnRenamed("median", "median_seconds")
+    return sites.join(medians, "wh_id", "left").select(
+        "wh_id", "incidents", "acknowledged", "mean_seconds", "median_seconds", "max_seconds"
+    )
+
+
 def reconcile_lag_stats(po_headers: DataFrame) -> DataFrame:
     """Per vendor: order count, mean creation time, mean time to reconcile, spread of creation times.
 
@@ -208,6 +253,12 @@ def stratified_sample_by_site_job(spark, base_dir: str) -> DataFrame:
     return stratified_sample_by_site(_tables(spark, base_dir).tran_log)
 
 
+def ledger_notification_latency_job(spark, base_dir: str) -> DataFrame:
+    from dockwatch.sources.tables import read_table
+
+    return ledger_notification_latency(read_table(spark, base_dir, "damage_ledger"), read_table(spark, base_dir, "alert_acks"))
+
+
 def reconcile_lag_stats_job(spark, base_dir: str) -> DataFrame:
     return reconcile_lag_stats(_tables(spark, base_dir).po_headers)
 
@@ -263,3 +314,15 @@ SELECT vendor_key, CAST(count(*) AS BIGINT) AS orders,
     stddev_samp(CAST(epoch(document_created_dttm) AS DOUBLE)) AS std_created_seconds
 FROM po_headers GROUP BY vendor_key
 """
+
+LEDGER_NOTIFICATION_LATENCY_SQL = """
+WITH i AS (SELECT DISTINCT wh_id, po_number, item_number, start_tran_date_time FROM damage_ledger),
+a AS (SELECT wh_id, po_number, item_number, start_tran_date_time, min(notified_ts) AS sent FROM alert_acks GROUP BY ALL),
+w AS (
+    SELECT wh_id, date_diff('second', start_tran_date_time, sent) AS s
+    FROM i LEFT JOIN a USING (wh_id, po_number, item_number, start_tran_date_time)
+)
+SELECT wh_id, count(*) AS incidents, count(s) AS acknowledged, avg(s) AS mean_seconds, median(s)::DOUBLE AS median_seconds,
+    max(s) AS max_seconds
+FROM w GROUP BY wh_id
+"""

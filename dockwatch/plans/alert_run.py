@@ -13,14 +13,25 @@ import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.config import DEDUP, DetectionConfig
 from dockwatch.operators.alerts import alert_digest_html, alert_outbox, run_audit_row, undelivered_report
-from dockwatch.operators.damage import damage_incidents, fan_out_lookups
+from dockwatch.functions.scalars import EXACT_MONEY, ts_literal
+from dockwatch.operators.damage import (
+    damage_incidents,
+    damaged_receipts,
+    fan_out_lookups,
+    highest_latest_cost,
+    lines_for_items,
+    of_counted_orders,
+    with_fiscal_period,
+)
 from dockwatch.operators.ledger import ledger_append_new, mark_notified, pending_alerts, recent_alerts
+from dockwatch.schemas import LEDGER_KEY
 from dockwatch.session import new_run_dir
 from dockwatch.sources.ledger_store import LedgerStore
 from dockwatch.sources.tables import Tables
@@ -85,30 +96,32 @@ def notify_pending(
     run_id: str,
     routing: Routing,
     deliver: Callable[[DataFrame], bool] | None,
-) -> tuple[int, float, bool, DataFrame]:
+) -> tuple[int, float, str | None, DataFrame]:
     """Send the pending rows as one message and acknowledge exactly the rows sent.
 
-    The rows are stored before the message, so that a resumed run sends and
+    Returns their number and total cost, the error if they were not delivered, and the rows.
+    They are stored before the message, so that a resumed run sends and
     acknowledges the same ones. A relay that raises counts as not delivered.
     """
     pending = store.notices(run_id)
     if pending is None:
         pending = _stage(pending_alerts(store.current(), cfg.notify_threshold))
     count, total = _pending_totals(pending)
-    delivered = True
+    error = None
     if count:
         store.append_notices(pending, run_id)
         message = alert_outbox(alert_digest_html(pending), run_id, routing.subject, routing.sender, list(routing.recipients))
         store.append_message(message, run_id)
         sent = store.outbox().where(F.col("run_id") == run_id)
         try:
-            delivered = bool(deliver(sent)) if deliver is not None else True
-        except Exception:
+            if deliver is not None and not deliver(sent):
+                error = "the relay refused the message"
+        except Exception as failure:
             logger.exception("the relay failed for run %s; its rows stay pending", run_id)
-            delivered = False
-        if delivered:
+            error = repr(failure)
+        if error is None:
             store.append_acknowledgements(mark_notified(pending, cfg.as_of), run_id)
-    return count, total, delivered, pending
+    return count, total, error, pending
 
 
 def damage_alert_run(
@@ -126,16 +139,20 @@ def damage_alert_run(
     batches (rows, message, acknowledgements, audit row) are not written twice.
     """
     run_id = run_id or new_run_id(cfg.as_of)
-    count, total, status = 0, 0.0, "FAILED"
+    count, total, error = 0, 0.0, None
     try:
         record_new_incidents(store, t, cfg, run_id)
-        count, total, delivered, pending = notify_pending(store, cfg, run_id, routing, deliver)
-        status = "SUCCESS" if delivered else "FAILED"
+        count, total, error, pending = notify_pending(store, cfg, run_id, routing, deliver)
+    except Exception as failure:
+        error = repr(failure)
+        raise
     finally:
         # also when a step raised: the audit then has the counts reached
         inserted = store.appended(run_id).count()
-        store.append_audit(run_audit_row(spark, cfg.as_of, inserted, count, total, status), run_id)
-    return RunResult(run_id, inserted, count, total, status, None if delivered else undelivered_report(pending))
+        store.append_audit(run_audit_row(spark, cfg.as_of, inserted, count, total, error), run_id)
+    if error is None:
+        return RunResult(run_id, inserted, count, total, "SUCCESS")
+    return RunResult(run_id, inserted, count, total, "FAILED", undelivered_report(pending))
 
 
 def recent_alert_run(
@@ -200,6 +217,55 @@ def ledger_backfill_daily(
     return store.appended_batches(batches)
 
 
+def late_incidents(t: Tables, ledger: DataFrame, cfg: DetectionConfig) -> DataFrame:
+    """Unrecorded incidents over the threshold that a transaction landing in the look-back window belongs to.
+
+    The window filters on landing time in the scan. The older transactions of
+    the same incidents are then found by a semi-join to those few keys.
+    """
+    key = ["wh_id", "control_number", "item_number", "start_tran_date_time"]
+    landed = damaged_receipts(t.tran_log, cfg).where(F.col("load_ts") <= ts_literal(cfg.as_of))
+    touched = landed.where(F.col("load_ts") > ts_literal(cfg.since)).select(*key).distinct()
+    counted = of_counted_orders(landed.join(touched, key, "left_semi"), t, cfg)
+    totals = counted.groupBy(*key).agg(F.sum("tran_qty").alias("total_units"), F.max("load_ts").alias("last_load_ts"))
+    costs = highest_latest_cost(lines_for_items(t.po_lines, touched)).select(
+        F.col("product_part_number").alias("item_number"), "unit_cost"
+    )
+    return (
+        totals.where(F.col("last_load_ts") > ts_literal(cfg.since))
+        .join(costs, "item_number")
+        .withColumn("cost", (F.col("total_units") * F.col("unit_cost")).cast(EXACT_MONEY))
+        .where(F.col("cost") > F.lit(cfg.threshold).cast(EXACT_MONEY))
+        .withColumnRenamed("control_number", "po_number")
+        .join(ledger.select(*LEDGER_KEY), LEDGER_KEY, "left_anti")
+        .select(*LEDGER_KEY, "total_units", F.col("cost").cast("double").alias("total_damage_cost"), "last_load_ts")
+    )
+
+
+def late_incident_catchup(t: Tables, store: LedgerStore, cfg: DetectionConfig, run_id: str) -> DataFrame:
+    """Append the late incidents to the ledger as unsent, and return them; a rerun finds none."""
+    found = _stage(late_incidents(t, store.recorded(), cfg))
+    dated = with_fiscal_period(found, t.fiscal_calendar).withColumn("start_tran_date", F.to_date("start_tran_date_time"))
+    store.append_rows(ledger_append_new(dated, store.recorded(), cfg.as_of), run_id)
+    return found
+
+
+def attempted_alerts(store: LedgerStore, runs: list[tuple[RunResult, dt.datetime]]) -> DataFrame:
+    """The ledger rows that each run tried to send, and whether they were delivered."""
+    tried = [
+        store.notices(run.run_id).select(
+            ts_literal(as_of).alias("run_as_of"),
+            *LEDGER_KEY,
+            "total_units",
+            "total_damage_cost",
+            F.lit(run.status == "SUCCESS").alias("delivered"),
+        )
+        for run, as_of in runs
+        if run.pending
+    ]
+    return reduce(DataFrame.unionByName, tried)
+
+
 def fresh_store(spark: SparkSession, t: Tables, label: str, cfg: DetectionConfig = DetectionConfig()) -> LedgerStore:
     """A new store in a never-used folder, seeded with the recorded ledger of ``t``."""
     store = LedgerStore(spark, new_run_dir(spark, label), cfg.notify_threshold)
@@ -222,7 +288,7 @@ def run_audit_job(spark: SparkSession, base_dir: str, cfg: DetectionConfig = Det
     t = Tables(spark, base_dir)
     store = fresh_store(spark, t, "audited-run", cfg)
     damage_alert_run(spark, t, store, cfg)
-    return store.run_audit()
+    return store.run_audit().drop("error")
 
 
 def alert_outbox_job(spark: SparkSession, base_dir: str, cfg: DetectionConfig = DetectionConfig()) -> DataFrame:
@@ -268,3 +334,26 @@ def ledger_backfill_daily_job(spark: SparkSession, base_dir: str, cfg: Detection
     return ledger_backfill_daily(
         spark, t, store, dt.datetime(2025, 6, 2), dt.datetime(2025, 7, 1), cfg
     )
+
+
+def late_incident_catchup_job(spark: SparkSession, base_dir: str, cfg: DetectionConfig = DetectionConfig()) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return late_incident_catchup(t, fresh_store(spark, t, "catch-up", cfg), cfg, run_id_for(cfg.as_of, "catch-up"))
+
+
+def alert_delivery_retry_job(
+    spark: SparkSession,
+    base_dir: str,
+    first: dt.datetime = dt.datetime(2025, 6, 30),
+    second: dt.datetime = dt.datetime(2025, 7, 1),
+) -> DataFrame:
+    """A run whose relay is down, and the next one, which sends what stayed pending."""
+
+    def relay_down(message: DataFrame) -> bool:
+        raise ConnectionError("the mail relay is down")
+
+    t = Tables(spark, base_dir)
+    store = fresh_store(spark, t, "retry")
+    failed = damage_alert_run(spark, t, store, DetectionConfig(as_of=first), deliver=relay_down)
+    sent = damage_alert_run(spark, t, store, DetectionConfig(as_of=second))
+    return attempted_alerts(store, [(failed, first), (sent, second)])

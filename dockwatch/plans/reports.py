@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from dockwatch.config import DEDUP, DetectionConfig
-from dockwatch.operators.damage import damaged_receipts, header_match_counts, highest_latest_cost, incident_candidates, reason_match_counts, sites_of_type, with_fiscal_period
-from dockwatch.functions.scalars import EXACT_MONEY
+from dockwatch.operators.damage import damaged_receipts, header_match_counts, highest_latest_cost, incident_candidates, of_counted_orders, reason_match_counts, sites_of_type, with_fiscal_period
+from dockwatch.functions.scalars import EXACT_MONEY, seconds_between
 from dockwatch.sources.tables import Tables
 
 
@@ -18,16 +18,7 @@ def vendor_damage_scorecard(t: Tables, cfg: DetectionConfig = DetectionConfig())
     Rows are summed per order, item and day before the vendor join, so the
     join carries one row per group rather than one per transaction.
     """
-    rows = (
-        damaged_receipts(t.tran_log, cfg)
-        .join(sites_of_type(t.warehouses, cfg.site_type), "wh_id", "left_semi")
-        .join(reason_match_counts(t.reasons, cfg.reason_type).select("routing_code"), "routing_code", "left_semi")
-        .join(
-            header_match_counts(t.po_headers, cfg.reconcile_floor).select(F.col("po_number").alias("control_number")),
-            "control_number",
-            "left_semi",
-        )
-    )
+    rows = of_counted_orders(damaged_receipts(t.tran_log, cfg), t, cfg)
     cost = highest_latest_cost(t.po_lines).select(F.col("product_part_number").alias("item_number"), "unit_cost")
     per_group = (
         rows.groupBy("control_number", "item_number", F.to_date("start_tran_date_time").alias("_day"))
@@ -54,6 +45,51 @@ def vendor_damage_scorecard(t: Tables, cfg: DetectionConfig = DetectionConfig())
     )
 
 
+def alert_exclusions(t: Tables, cfg: DetectionConfig = DetectionConfig()) -> DataFrame:
+    """Per site, what became of its damage transactions: the first test that each one failed, or ``alert``.
+
+    Transactions with the same outcome up to the size test are summed before
+    the lookups join, and again per incident for the size test itself.
+    """
+
+    def known(keys: DataFrame, name: str) -> DataFrame:
+        return keys.distinct().withColumn(name, F.lit(True))
+
+    late = seconds_between(F.col("load_ts"), F.col("start_tran_date_time")) > int(cfg.lookback.total_seconds())
+    incident = ["wh_id", "control_number", "item_number", "start_tran_date_time"]
+    orders = header_match_counts(t.po_headers, cfg.reconcile_floor).select(F.col("po_number").alias("control_number"))
+    costs = highest_latest_cost(t.po_lines).select(F.col("product_part_number").alias("item_number"), "unit_cost")
+    tested = (
+        t.tran_log.where(F.col("tran_type") == cfg.tran_type)
+        .groupBy(*incident, "routing_code", late.alias("late"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("tran_qty").alias("qty"))
+        .join(known(sites_of_type(t.warehouses, cfg.site_type), "site"), "wh_id", "left")
+        .join(known(reason_match_counts(t.reasons, cfg.reason_type).select("routing_code"), "reason"), "routing_code", "left")
+        .join(known(orders, "order"), "control_number", "left")
+        .join(costs, "item_number", "left")
+    )
+    failed = (
+        F.when(~F.coalesce(F.col("control_number").contains(cfg.order_marker), F.lit(False)), "order_type")
+        .when(F.col("site").isNull(), "site")
+        .when(F.col("reason").isNull(), "reason")
+        .when(F.col("order").isNull(), "order")
+        .when(F.col("unit_cost").isNull(), "no_cost")
+        .when(F.col("late"), "late")
+    )
+    incidents = tested.groupBy(*incident, failed.alias("failed")).agg(
+        F.sum("n").alias("n"), F.sum("qty").alias("qty"), F.sum((F.col("qty") * F.col("unit_cost")).cast(EXACT_MONEY)).alias("cost")
+    )
+    large = F.col("cost") > F.lit(cfg.threshold).cast(EXACT_MONEY)
+    outcome = F.coalesce("failed", F.when(large, "alert").otherwise("small"))
+    return incidents.groupBy("wh_id", outcome.alias("outcome")).agg(
+        F.sum("n").alias("damage_rows"), F.sum("qty").alias("units"), F.sum("cost").cast(DoubleType()).alias("damage_cost")
+    )
+
+
+def alert_exclusions_job(spark, base_dir: str, cfg: DetectionConfig = DetectionConfig()) -> DataFrame:
+    return alert_exclusions(Tables(spark, base_dir), cfg)
+
+
 def fiscal_period_site_report(t: Tables, cfg: DetectionConfig = DetectionConfig()) -> DataFrame:
     """Per site and fiscal period over the whole history: candidates, incidents, their cost, units."""
     candidates = with_fiscal_period(incident_candidates(t, cfg.with_(mode=DEDUP)), t.fiscal_calendar)
@@ -249,3 +285,26 @@ SELECT wh_id, routing_code, description, units,
     CASE WHEN sum(units) OVER (PARTITION BY wh_id) <> 0 THEN units / sum(units) OVER (PARTITION BY wh_id) END AS share
 FROM u
 """
+
+ALERT_EXCLUSIONS_SQL = """
+WITH cost AS (
+    SELECT product_part_number, max(unit_cost) AS unit_cost
+    FROM (SELECT * FROM po_lines QUALIFY rank() OVER (PARTITION BY product_part_number ORDER BY document_order_dttm DESC) = 1)
+    GROUP BY ALL
+), d AS (
+    SELECT t.*, tran_qty * unit_cost AS amount, CASE
+        WHEN control_number IS NULL OR control_number NOT LIKE '%RS%' THEN 'order_type'
+        WHEN NOT EXISTS (FROM warehouses w WHERE w.wh_id = t.wh_id AND type = 'FC') THEN 'site'
+        WHEN NOT EXISTS (FROM reasons WHERE reason_id = routing_code AND type = 'RECEIPT DAMAGED') THEN 'reason'
+        WHEN NOT EXISTS (FROM po_headers WHERE document_number = control_number
+            AND document_ready_to_reconcile_dttm >= TIMESTAMP '2024-01-01') THEN 'order'
+        WHEN unit_cost IS NULL THEN 'no_cost'
+        WHEN load_ts > start_tran_date_time + INTERVAL 24 HOUR THEN 'late' END AS failed
+    FROM tran_log t LEFT JOIN cost ON product_part_number = item_number WHERE tran_type = '183'
+), s AS (
+    SELECT *, sum(amount) OVER (PARTITION BY failed, wh_id, control_number, item_number, start_tran_date_time) AS total FROM d
+)
+SELECT wh_id, coalesce(failed, CASE WHEN total > 1000 THEN 'alert' ELSE 'small' END) AS outcome, count(*) AS damage_rows,
+    sum(tran_qty)::BIGINT AS units, sum(amount)::DOUBLE AS damage_cost
+FROM s GROUP BY ALL
+"""

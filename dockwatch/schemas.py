@@ -148,10 +148,19 @@ DAMAGE_LEDGER = _schema(
 )
 
 DEALS = _schema(
+    ("deal_id", LongType()),
     ("supplier_site_number", StringType()),
     ("dh_deal_start_date", DateType()),
     ("dh_deal_end_date", DateType()),
     ("dh_deal_status", StringType()),
+    ("rebate_rate", COST),
+)
+
+VENDOR_MASTER = _schema(
+    ("vendor_key", LongType()),
+    ("vendor_number", StringType()),
+    ("vendor_name", StringType()),
+    ("supplier_site_number", StringType()),
 )
 
 ACKNOWLEDGEMENTS = _schema(
@@ -178,6 +187,7 @@ RUN_AUDIT = _schema(
     ("pending", LongType()),
     ("pending_total", DoubleType()),
     ("status", StringType()),
+    ("error", StringType()),
 )
 
 SOURCES: dict[str, StructType] = {
@@ -193,6 +203,9 @@ SOURCES: dict[str, StructType] = {
     "item_location_snapshot": ITEM_LOCATION_SNAPSHOT,
     "item_location_vendor": ITEM_LOCATION_VENDOR,
     "damage_ledger": DAMAGE_LEDGER,
+    "alert_acks": ACKNOWLEDGEMENTS,
+    "vendor_master": VENDOR_MASTER,
+    "deals": DEALS,
 }
 
 LEDGER_KEY = ["wh_id", "po_number", "item_number", "start_tran_date_time"]
