@@ -1,4 +1,4 @@
-"""Exact medians, late incidents, failed deliveries and stored bad records."""
+"""Partitioned unloads, exact medians, late incidents, failed deliveries and stored bad records."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from dockwatch.config import DetectionConfig
 from dockwatch.operators.stats import exact_medians
 from dockwatch.plans.alert_run import alert_delivery_retry_job, fresh_store, late_incident_catchup
 from dockwatch.schemas import LEDGER_KEY
-from dockwatch.sources.files import read_scan_records, store_scan_records
+from dockwatch.sources.files import read_scan_records, store_scan_records, unload_partitioned
 from dockwatch.sources.tables import Tables
 
 def test_medians_are_exact(spark):
@@ -60,3 +60,10 @@ def test_unreadable_records_are_stored(spark, scratch_dir):
     assert read_scan_records(spark, exports["xml"], "xml", "DROPMALFORMED").count() == 2
     with pytest.raises(Exception, match="malformed record"):
         read_scan_records(spark, exports["json"], "json", "FAILFAST").collect()
+
+
+def test_empty_text_survives_a_partitioned_unload(spark, scratch_dir):
+    values = [("", dt.date(2025, 1, 2), 1), (None, None, 2), (" a", dt.date(2025, 1, 2), 3), ("007", None, 4)]
+    rows = spark.createDataFrame(values, "wh_id string, day date, n long")
+    back = unload_partitioned(rows, os.path.join(scratch_dir, "out"), ["wh_id", "day"], rows.schema)
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[2]) == values
