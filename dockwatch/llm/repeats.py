@@ -20,12 +20,17 @@ earlier place. Repeated strings are found in a sparse suffix array:
   exactly when both their halves are in the same class, and all but the first
   of each class are removed.
 
-A passage that a third of the corpus repeats reaches its range once per bucket.
+Anchors in a common phrase or at the edge of a common passage share their hash,
+but have other surroundings in every document, so that none settles another. Of
+hashes with more than ``COMMON`` anchors, the windows are compared instead of the
+suffixes: by a cryptographic digest of their bytes, which also deals them out. Each
+bucket sends a digest once, so no range gets more of one phrase than of the rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +44,7 @@ LENGTH = 100
 GRAM = 24
 REACH = LENGTH - GRAM  # furthest that an anchor can lie from the start of its window
 BUCKET_BYTES = 4 << 20
+COMMON = 4096  # anchors with the same hash that are sorted in one range
 BLOCK_BYTES = 1 << 20  # texts whose hashes are computed at a time
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -216,6 +222,8 @@ def in_order(documents: pa.Table) -> tuple[list[bytes], np.ndarray, np.ndarray]:
 
 
 def range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """The range of each hash. Anchors have the smallest hashes around, so their upper bits alone would fill the first ranges."""
+    hashes = hashes * MULTIPLIER
     return ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
 
@@ -227,7 +235,25 @@ def split_by(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(keys[order[at]]), order[at:end]
 
 
-HASHES = "range long, bucket long, hashes binary"
+def window_digests(texts: list[bytes], text: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Arrays (digest as two numbers, text, start) of the windows from ``first`` to ``last`` of each given anchor."""
+    digests = bytearray()
+    for nth, a, b in zip(text.tolist(), first.tolist(), last.tolist()):
+        whole = texts[nth]
+        for start in range(a, b + 1):
+            digests += blake2b(whole[start : start + LENGTH], digest_size=16).digest()
+    sizes = last - first + 1
+    starts = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - first, sizes)
+    return np.frombuffer(bytes(digests), np.uint64).reshape(-1, 2), np.repeat(text, sizes), starts
+
+
+def later_copies(digests: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Positions of all digests but the first of each value in the given order."""
+    ranked = np.lexsort((order, digests[:, 1], digests[:, 0]))
+    return ranked[1:][(digests[ranked[1:]] == digests[ranked[:-1]]).all(axis=1)]
+
+
+HASHES = "range long, bucket long, hashes binary, counts binary"
 RUNS = (
     "range long, bucket long, shared binary, sizes binary, rests binary, lefts binary,"
     " near binary, far binary, places binary, anchors binary, texts binary"
@@ -247,39 +273,51 @@ def numbers(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(x, kind) for x in column.to_pylist()]
 
 
-def without_repeats(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """``docs`` without repeated passages: (record, kept, n_bytes, n_removed, n_spans) for every row.
-
-    ``record`` holds the row as it was, ``kept`` the bytes that remain; a null
-    text counts as empty. Documents come earlier in the order of doc_id, then of
-    their text; those without an id come last, by a hash of their text.
-    """
+def in_buckets(docs: DataFrame, bucket_bytes: int) -> tuple[DataFrame, int]:
+    """The rows (place, record, bucket) of ``docs``, and the number of buckets."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = size // bucket_bytes + 1
-    ranges = buckets
     text_hash = F.xxhash64("text")
     place = F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(text_hash, 2) + (1 << 62))
     rows = docs.select(place.alias("place"), F.struct("*").alias("record"))
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("place"), F.lit(buckets)))
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("place"), F.lit(buckets))), buckets
+
+
+def sent_runs(rows: DataFrame, ranges: int, common: int = COMMON) -> DataFrame:
+    """What the buckets send to each range.
+
+    Ranges from 0 on get suffixes, those from ``ranges`` on digests of windows (in
+    ``rests``), and negative ones what a bucket settled itself.
+    """
     by_bucket = rows.groupBy("bucket")
 
     def send_hashes(key: tuple, documents: pa.Table) -> pa.Table:
-        hashes = np.unique(anchors(in_order(documents)[0])[4])
-        return as_table([(r, key[0].as_py(), hashes[at].tobytes()) for r, at in split_by(range_of(hashes, ranges))], HASHES)
+        hashes, counts = np.unique(anchors(in_order(documents)[0])[4], return_counts=True)
+        counts = counts.astype(np.uint32)
+        return as_table([(r, key[0].as_py(), hashes[at].tobytes(), counts[at].tobytes()) for r, at in split_by(range_of(hashes, ranges))], HASHES)
 
     def find_shared(key: tuple, sent: pa.Table) -> pa.Table:
         parts = numbers(sent.column("hashes"), np.uint64)
-        together = np.sort(np.concatenate(parts))
-        twice = np.unique(together[1:][together[1:] == together[:-1]])
-        answers = [(b, part[np.isin(part, twice, assume_unique=True)]) for b, part in zip(sent.column("bucket").to_pylist(), parts)]
-        return as_table([(key[0].as_py(), b, found.tobytes()) for b, found in answers if len(found)], HASHES)
+        _, number = np.unique(np.concatenate(parts), return_inverse=True)
+        twice = np.bincount(number) > 1
+        total = np.bincount(number, np.concatenate(numbers(sent.column("counts"), np.uint32)))
+        total = np.minimum(total, common + 1).astype(np.uint32)
+        out, at = [], 0
+        for b, part in zip(sent.column("bucket").to_pylist(), parts):
+            own = number[at : at + len(part)]
+            at += len(part)
+            if twice[own].any():
+                out.append((key[0].as_py(), b, part[twice[own]].tobytes(), total[own[twice[own]]].tobytes()))
+        return as_table(out, HASHES)
 
     def send_runs(key: tuple, documents: pa.Table, shared: pa.Table) -> pa.Table:
         texts, places, _ = in_order(documents)
         text, anchor, first, last, hashes = anchors(texts)
         _, number, count = np.unique(hashes, return_inverse=True, return_counts=True)
         elsewhere = np.concatenate([np.zeros(0, np.uint64), *numbers(shared.column("hashes"), np.uint64)])
-        candidates = np.flatnonzero((count[number] > 1) | np.isin(hashes, elsewhere))
+        total = np.concatenate([np.zeros(0, np.uint32), *numbers(shared.column("counts"), np.uint32)])
+        frequent = np.isin(hashes, elsewhere[total > common])
+        candidates = np.flatnonzero(((count[number] > 1) | np.isin(hashes, elsewhere)) & ~frequent)
         out, settled = [], []
         # one range at a time, so that few suffixes are held as strings
         for r, at in split_by(range_of(hashes[candidates], ranges)):
@@ -297,17 +335,54 @@ def without_repeats(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFr
                 (anchor[own] - last[own]).astype(np.uint8).tobytes(), (anchor[own] - first[own]).astype(np.uint8).tobytes(),
                 places[text[own]].tobytes(), anchor[own].tobytes(), text[own].tobytes(),
             ))
+        seen, distinct = set(), []
+        for i in np.flatnonzero(frequent).tolist():
+            around = texts[text[i]][first[i] : last[i] + LENGTH]
+            (settled if around in seen else distinct).append(i)
+            seen.add(around)
+        del seen
+        own = np.array(distinct, np.int64)
+        digests, owner, start = window_digests(texts, text[own], first[own], last[own])
+        again = later_copies(digests, np.arange(len(digests)))
+        sent = np.setdiff1d(np.arange(len(digests)), again, assume_unique=True)
+        for r, at in split_by(range_of(digests[sent, 0], ranges)):
+            at = sent[at]
+            out.append((
+                ranges + r, key[0].as_py(), b"", b"", digests[at].tobytes(), b"", b"", b"",
+                places[owner[at]].tobytes(), start[at].tobytes(), owner[at].tobytes(),
+            ))
         # what the bucket settled itself goes to no range in particular: range -1 - bucket only passes it on
-        if settled:
+        if settled or len(again):
             own = np.array(settled, np.int64)
-            spans = np.stack((first[own], last[own] + LENGTH), axis=1)
-            out.append((-1 - key[0].as_py(), key[0].as_py(), *[b""] * 6, spans.tobytes(), b"", text[own].tobytes()))
+            begin, end = np.concatenate((first[own], start[again])), np.concatenate((last[own], start[again])) + LENGTH
+            spans = np.stack((begin, end), axis=1)
+            out.append((-1 - key[0].as_py(), key[0].as_py(), *[b""] * 6, spans.tobytes(), b"", np.concatenate((text[own], owner[again])).tobytes()))
         return as_table(out, RUNS)
 
+    shared = by_bucket.applyInArrow(send_hashes, HASHES).groupBy("range").applyInArrow(find_shared, HASHES)
+    return by_bucket.cogroup(shared.groupBy("bucket")).applyInArrow(send_runs, RUNS)
+
+
+def without_repeats(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, common: int = COMMON) -> DataFrame:
+    """``docs`` without repeated passages: (record, kept, n_bytes, n_removed, n_spans) for every row.
+
+    ``record`` holds the row as it was, ``kept`` the bytes that remain; a null
+    text counts as empty. Documents come earlier in the order of doc_id, then of
+    their text; those without an id come last, by a hash of their text.
+    """
+    rows, ranges = in_buckets(docs, bucket_bytes)
+
     def merge_runs(key: tuple, sent: pa.Table) -> pa.Table:
         buckets = sent.column("bucket").to_pylist()
         if key[0].as_py() < 0:
             return as_table([(b, r, s) for b, r, s in zip(buckets, sent.column("texts").to_pylist(), sent.column("places").to_pylist())], SPANS)
+        if key[0].as_py() >= ranges:
+            take = lambda name, kind: np.concatenate(numbers(sent.column(name), kind))
+            start, texts = take("anchors", np.int64), take("texts", np.int64)
+            sender = np.repeat(np.arange(len(buckets)), [len(p) for p in numbers(sent.column("places"), np.int64)])
+            again = later_copies(take("rests", np.uint64).reshape(-1, 2), take("places", np.int64))
+            spans = np.stack((start, start + LENGTH), axis=1)
+            return as_table([(buckets[b], texts[again[own]].tobytes(), spans[again[own]].tobytes()) for b, own in split_by(sender[again])], SPANS)
         runs = [read_run(*run) for run in zip(*(sent.column(c).to_pylist() for c in ("shared", "sizes", "rests")))]
         order = np.fromiter(merged(runs), [("run", np.int64), ("shared", np.int64)])
         run, shared = order["run"], order["shared"]
@@ -337,11 +412,9 @@ def without_repeats(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFr
         numbers_ = as_table(out, "kept binary, n_bytes long, n_removed long, n_spans long")
         return numbers_.add_column(0, "record", documents.column("record").take(pa.array(rows)))
 
-    shared = by_bucket.applyInArrow(send_hashes, HASHES).groupBy("range").applyInArrow(find_shared, HASHES)
-    runs = by_bucket.cogroup(shared.groupBy("bucket")).applyInArrow(send_runs, RUNS)
-    spans = runs.groupBy("range").applyInArrow(merge_runs, SPANS)
+    spans = sent_runs(rows, ranges, common).groupBy("range").applyInArrow(merge_runs, SPANS)
     record = rows.schema["record"].dataType.simpleString()
-    return by_bucket.cogroup(spans.groupBy("bucket")).applyInArrow(
+    return rows.groupBy("bucket").cogroup(spans.groupBy("bucket")).applyInArrow(
         cut, f"record {record}, kept binary, n_bytes long, n_removed long, n_spans long"
     )
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
-from dockwatch.llm.repeats import LENGTH, front_coded, merged, read_run, without_repeats
+from dockwatch.llm.repeats import COMMON, LENGTH, front_coded, in_buckets, merged, read_run, sent_runs, without_repeats
+from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, kept string, bucket string"
 
@@ -37,14 +38,25 @@ def made_up_texts() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize("bucket_bytes", [3_000, 1 << 20])
-def test_matches_a_direct_search(spark, bucket_bytes):
+@pytest.mark.parametrize("bucket_bytes, common", [(3_000, COMMON), (1 << 20, COMMON), (3_000, 3), (3_000, 12)])
+def test_matches_a_direct_search(spark, bucket_bytes, common):
     texts = made_up_texts()
     rows = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], SCHEMA).repartition(5)
-    found = {r.record.doc_id: (bytes(r.kept), r.n_spans) for r in without_repeats(rows, bucket_bytes).collect()}
+    found = {r.record.doc_id: (bytes(r.kept), r.n_spans) for r in without_repeats(rows, bucket_bytes, common).collect()}
     assert found == dict(enumerate(kept_bytes([(t or "").encode() for t in texts])))
 
 
+def test_a_common_phrase_is_dealt_out(spark):
+    draw = random.Random(5)
+    prose = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    phrase = prose(60)
+    docs = spark.createDataFrame([(i, prose(90) + phrase + prose(90), "", "") for i in range(3000)], SCHEMA)
+    rows, ranges = in_buckets(docs, 100_000)
+    loads = sent_runs(rows, ranges, common=500).where("range >= 0").groupBy("range").agg(F.sum(F.length("places") / 8).alias("n")).collect()
+    sizes = [r.n for r in loads]
+    assert max(sizes) < 2 * sum(sizes) / ranges
+
+
 def test_rows_without_or_with_one_id(spark):
     text = "".join(random.Random(1).choices("abcdef", k=300))
     rows = spark.createDataFrame([(None, text, "", ""), (7, text, "", ""), (7, text, "", ""), (None, None, "", "")], SCHEMA)
