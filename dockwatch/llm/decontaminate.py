@@ -2,7 +2,10 @@
 
 Texts become templates: numbers, units and names are replaced by typed
 placeholders, all other words are lower-cased without punctuation. Windows of
-eight template words are hashed and looked up among those of the benchmark.
+eight template words, or of all words of a shorter question, are hashed and looked
+up among those of the benchmark. A capitalised word at the start of a sentence may
+be a name or not, and a sentence may start without a mark before it. So each text
+has two templates, one with all capitalised words as names, and either may match.
 Where they match, the words behind the placeholders must correspond one to one,
 so that a changed question is found, and a chance run of placeholders is not.
 """
@@ -22,7 +25,7 @@ from dockwatch.llm.common import table
 
 WINDOW = 8  # words
 MIN_WORDS = 13  # matching words that make a leak, or all words of a shorter question
-MIN_LITERAL = 0.5  # share of matching words that are no placeholders
+MIN_LITERAL = 0.5  # share of matching words that are the same in both texts
 BLOCK_BYTES = 4 << 20  # benchmark text looked up at a time
 CACHED_WORDS = 500_000  # words a task remembers; it starts anew when there are more
 UNITS = frozenset((
@@ -71,80 +74,99 @@ class Words(dict):
         return value
 
 
-def template(text: str, words: Words) -> tuple[list[str], np.ndarray]:
-    """(words, template codes) of a text. Capitalised words are names unless they start a sentence."""
+def templates(text: str, words: Words) -> tuple[list[str], tuple[np.ndarray, np.ndarray]]:
+    """(words, two templates) of a text: capitalised words are names unless they start a sentence, or always."""
     split = text.split()
     coded = np.array(list(map(words.__getitem__, split)), np.int64)
     code = coded >> 2
-    name = (coded & 2 > 0) & (code > NAME)
+    capital = (coded & 2 > 0) & (code > NAME)
+    name = capital.copy()
     name[1:] &= coded[:-1] & 1 == 0
     name[:1] = False
-    return split, np.where(name, NAME, code)
+    return split, (np.where(name, NAME, code), np.where(capital, NAME, code))
 
 
-def window_hashes(codes: np.ndarray) -> np.ndarray:
-    """A hash of each window of ``WINDOW`` codes."""
-    count = len(codes) - WINDOW + 1
+def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each window of ``width`` codes."""
+    count = len(codes) - width + 1
     if count <= 0:
         return np.zeros(0, np.uint64)
     out = np.zeros(count, np.uint64)
-    for i in range(WINDOW):
+    for i in range(width):
         out = (out ^ codes[i : i + count].view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(32)
     return out
 
 
-class Questions:
-    """Benchmark questions as templates, with an index of their windows."""
+class Windows:
+    """An index of the windows of one width in templates, given as (item, codes)."""
 
-    def __init__(self, items: list[tuple[int, str]]):
-        self.vocabulary: dict[str, int] = {}
-        known = Words(self.vocabulary, open=True)
-        self.ids = [item for item, _ in items]
-        self.templates = [template(text or "", known) for _, text in items]
-        hashes = [window_hashes(codes) for _, codes in self.templates]
-        every = np.concatenate([np.zeros(0, np.uint64), *hashes])
+    def __init__(self, width: int, coded: list[tuple[int, np.ndarray]]):
+        self.width = width
+        hashes = [window_hashes(codes, width) for _, codes in coded]
+        every = np.concatenate(hashes)
         order = np.argsort(every, kind="stable")
         self.hashes = every[order]
-        self.item = np.repeat(np.arange(len(items)), [len(h) for h in hashes])[order]
-        self.at = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(h)) for h in hashes)])[order]
+        self.item = np.repeat([item for item, _ in coded], [len(h) for h in hashes])[order]
+        self.at = np.concatenate([np.arange(len(h)) for h in hashes])[order]
         self.present = np.zeros(1 << 20, bool)
         self.present[(self.hashes & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
 
-    def leaks(self, text: str, words: Words) -> list[tuple[int, int, int, int, bool]]:
-        """(item id, matching words, first word, last word + 1, changed) of every question found in a text."""
-        split, codes = template(text, words)
-        hashes = window_hashes(codes)
+    def aligned(self, codes: np.ndarray) -> dict[tuple[int, int], set[int]]:
+        """(item, shift) -> places in the item whose windows match the given codes, ``shift`` words further on."""
+        hashes = window_hashes(codes, self.width)
         maybe = np.flatnonzero(self.present[(hashes & np.uint64((1 << 20) - 1)).astype(np.int64)])
         low = np.searchsorted(self.hashes, hashes[maybe], side="left")
         high = np.searchsorted(self.hashes, hashes[maybe], side="right")
-        aligned = defaultdict(set)
+        found = defaultdict(set)
         for at, a, b in zip(maybe.tolist(), low.tolist(), high.tolist()):
             for k in range(a, b):
                 start = int(self.at[k])
-                aligned[int(self.item[k]), at - start].update(range(start, start + WINDOW))
+                found[int(self.item[k]), at - start].update(range(start, start + self.width))
+        return found
+
+
+class Questions:
+    """Benchmark questions as templates, with indexes of their windows."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        self.vocabulary: dict[str, int] = {}
+        known = Words(self.vocabulary, open=True)
+        self.ids = [item for item, _ in items]
+        self.templates = [templates(text or "", known) for _, text in items]
+        by_width = defaultdict(list)
+        for item, (split, _) in enumerate(self.templates):
+            by_width[min(WINDOW, len(split))].append(item)
+        self.windows = [
+            (kind, Windows(width, [(item, self.templates[item][1][kind]) for item in own]))
+            for width, own in by_width.items() if width for kind in (0, 1)
+        ]
+
+    def leaks(self, text: str, words: Words) -> list[tuple[int, int, int, int, bool]]:
+        """(item id, matching words, first word, last word + 1, changed) of every question found in a text."""
+        split, coded = templates(text, words)
         best: dict[int, tuple] = {}
-        for (item, shift), places in aligned.items():
-            question, question_codes = self.templates[item]
-            kept, changed = self.consistent(question, question_codes, split, shift, sorted(places))
-            literal = sum(int(question_codes[i]) > NAME for i in kept)
-            if len(kept) >= min(MIN_WORDS, len(question)) and literal >= MIN_LITERAL * len(kept):
-                found = (self.ids[item], len(kept), kept[0] + shift, kept[-1] + shift + 1, changed)
-                best[item] = max(best.get(item, found), found, key=lambda f: (f[1], -f[2]))
+        for kind, windows in self.windows:
+            for (item, shift), places in windows.aligned(coded[kind]).items():
+                question, question_codes = self.templates[item]
+                kept, changed = self.consistent(question, question_codes[kind], split, shift, sorted(places))
+                if len(kept) >= min(MIN_WORDS, len(question)) and len(kept) - changed >= MIN_LITERAL * len(kept):
+                    found = (self.ids[item], len(kept), kept[0] + shift, kept[-1] + shift + 1, changed > 0)
+                    best[item] = max(best.get(item, found), found, key=lambda f: (f[1], -f[2]))
         return [best[item] for item in sorted(best)]
 
     @staticmethod
-    def consistent(question: list[str], codes: np.ndarray, text: list[str], shift: int, places: list[int]) -> tuple[list[int], bool]:
-        """Places whose slots correspond one to one, and whether any slot's value was changed."""
+    def consistent(question: list[str], codes: np.ndarray, text: list[str], shift: int, places: list[int]) -> tuple[list[int], int]:
+        """Places whose slots correspond one to one, and how many of them have another value."""
         there: dict[str, str] = {}
         back: dict[str, str] = {}
-        kept, changed = [], False
+        kept, changed = [], 0
         for i in places:
             if codes[i] <= NAME:
                 own, other = question[i].strip(PUNCTUATION), text[i + shift].strip(PUNCTUATION)
                 if there.setdefault(own, other) != other or back.setdefault(other, own) != own:
                     continue
-                changed |= own != other
+                changed += own != other
             kept.append(i)
         return kept, changed
 
@@ -155,8 +177,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     The benchmark is a given set of questions; it is looked up in blocks of
     bounded size against all documents. ``n_words`` of its words match from
     ``first_word`` on; ``changed`` tells that numbers, names or units differ.
-    Null and empty texts have no leaks, questions under eight words are never
-    found, and repeated rows give repeated leaks.
+    Null and empty texts have no leaks, and repeated rows give repeated leaks.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1

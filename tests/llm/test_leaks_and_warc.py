@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
-from dockwatch.llm.decontaminate import leaks
+import pytest
+from dockwatch.llm.decontaminate import Questions, Words, leaks
 from dockwatch.llm.warc import derived_records, format_record, parse_record
 
 QUESTION = "A farmer named Anna has 12 apples and gives 5 apples to Bert before noon, so how many apples does Anna keep?"
@@ -25,6 +26,25 @@ def test_leaks(spark):
     assert leaks(docs, benchmark.limit(0)).count() == 0
 
 
+TOM = "Tom has 5 apples. Tom buys 3 more. Tom eats 2 apples. How many apples does Tom have?"
+
+
+@pytest.mark.parametrize(
+    "question, text, changed",
+    [
+        (TOM, TOM.replace("Tom", "Ann").replace("5", "8"), True),
+        ("What do bees make?", "He asked: What do bees make? Honey.", False),
+        ("How many legs does a common spider have?", "Question 5 How many legs does a common spider have?", False),
+        ("Add 5 kg, 7 kg, 9 kg, 12 kg and 15 kg.", "Now: Add 5 kg, 7 kg, 9 kg, 12 kg and 15 kg.", False),
+    ],
+)
+def test_names_at_sentence_starts_and_short_questions(question, text, changed):
+    questions = Questions([(1, question)])
+    found = questions.leaks(text, Words(questions.vocabulary))
+    assert [(f[0], f[1], f[4]) for f in found] == [(1, len(question.split()), changed)]
+    assert not questions.leaks("Nothing of it is here, and Tom has none.", Words(questions.vocabulary))
+
+
 def test_derived_records(spark):
     page = "<html><head><title>A &amp; B</title></head><body><script>x()</script><p>One<p>Two&nbsp;é</body></html>".encode()
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nX-Own: 1\r\n\r\n" + page
