@@ -2,7 +2,9 @@
 
 Each response record gives a metadata record (status and headers of the source,
 its digests and whether they still hold, title and text length) and, where the
-payload is HTML or plain text, a conversion record with the readable text. Both
+payload is HTML or plain text, a conversion record with the readable text. Chunked
+and compressed payloads are decoded first; those in codings other than gzip and
+deflate give no text. Both records
 refer to the response by its id and keep its target and date. New ids follow
 from the source's id, so that a repeated run makes the same records.
 """
@@ -14,6 +16,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,6 +29,8 @@ BREAKS = re.compile(r"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt
 TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
 TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title\s*>")
 BLANKS = re.compile(r"[^\S\n]+")
+CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+PIECE = 1 << 16  # compressed bytes read at a time, so that those before a fault are kept
 LINES = re.compile(r" ?\n[ \n]*")
 SCHEMA = (
     "page_id long, record_type string, record_id string, refers_to string, target_uri string, date string,"
@@ -70,6 +75,54 @@ def digest_holds(stated: str | None, data: bytes) -> bool | None:
     return value.upper() in (base64.b32encode(own).decode(), own.hex().upper())
 
 
+def without_chunks(payload: bytes) -> bytes:
+    """The payload of a chunked message. What is not chunked, as some crawlers store it, stays as it is."""
+    parts, at = [], 0
+    while size := CHUNK.match(payload, at):
+        start, end = size.end(), size.end() + int(size[1], 16)
+        if start == end:
+            return b"".join(parts)
+        if payload[end : end + 2] not in (b"\r\n", b"\r", b""):
+            break
+        parts.append(payload[start:end])
+        at = end + 2
+    return b"".join(parts) + payload[at:]
+
+
+def inflated(data: bytes) -> bytes:
+    """Data compressed by gzip or deflate, as far as it is readable; other data as it is."""
+    for bits in (47, -15):  # with a gzip or zlib header, and without any
+        out, rest, whole = [], data, False
+        try:
+            while rest:
+                stream, at = zlib.decompressobj(bits), 0
+                while at < len(rest) and not stream.eof:
+                    out.append(stream.decompress(rest[at : at + PIECE]))
+                    at += PIECE
+                whole = stream.eof
+                rest = stream.unused_data + rest[at:]
+        except zlib.error:
+            pass
+        if any(out) and (bits > 0 or whole) or whole:
+            return b"".join(out)
+    return data
+
+
+def decoded(payload: bytes, codings: str) -> bytes | None:
+    """The payload without the listed codings, the last one undone first; None where one of them cannot be read."""
+    for coding in reversed([c.strip().lower() for c in codings.split(",")]):
+        if coding in ("gzip", "x-gzip", "deflate"):
+            payload = inflated(payload)
+        elif coding == "chunked":
+            payload = without_chunks(payload)
+        elif coding not in ("", "identity"):
+            try:
+                payload.decode()  # stored without the coding that the header still names
+            except UnicodeDecodeError:
+                return None
+    return payload
+
+
 def readable_text(page: str) -> str:
     """The text of an HTML page, one line per block, without scripts, styles and comments."""
     text = TAG.sub("", BREAKS.sub("\n", SKIPPED.sub(" ", page).replace("\r", "\n").replace("\n", " ")))
@@ -100,16 +153,22 @@ def derive(page_id: int | None, record: bytes | None) -> list[tuple]:
     status, http, payload = parse_record(block) or (b"", {}, block)
     source, stated = headers["warc-record-id"], headers.get("warc-payload-digest")
     holds = digest_holds(stated, payload)
+    body = decoded(payload, http.get("transfer-encoding", ""))
+    if holds is False and body is not None:
+        holds = digest_holds(stated, body)  # some crawlers take it before the message is chunked
+    body = None if body is None else decoded(body, http.get("content-encoding", ""))
     kind = http.get("content-type", headers.get("content-type", ""))
     media = kind.partition(";")[0].strip().lower()
     title, text = "", None
-    if media in ("text/html", "application/xhtml+xml"):
-        page = charset_text(payload, kind)
+    if body is None:
+        pass
+    elif media in ("text/html", "application/xhtml+xml"):
+        page = charset_text(body, kind)
         found = TITLE.search(page)
         title = " ".join(html.unescape(found[1]).split()) if found else ""
         text = readable_text(page)
     elif media == "text/plain":
-        text = charset_text(payload, kind)
+        text = charset_text(body, kind)
     kept = [("WARC-Refers-To", source)]
     kept += [(name, headers[name.lower()]) for name in ("WARC-Target-URI", "WARC-Date", "WARC-Warcinfo-ID") if name.lower() in headers]
     fields = [("http-status", status.decode("utf-8", "replace")), *((f"http-{name}", value) for name, value in http.items())]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import zlib
 
 import pytest
 from dockwatch.llm.decontaminate import Questions, Words, leaks
-from dockwatch.llm.warc import derived_records, format_record, parse_record
+from dockwatch.llm.warc import derive, derived_records, format_record, parse_record
 
 QUESTION = "A farmer named Anna has 12 apples and gives 5 apples to Bert before noon, so how many apples does Anna keep?"
 
@@ -45,6 +47,38 @@ def test_names_at_sentence_starts_and_short_questions(question, text, changed):
     assert not questions.leaks("Nothing of it is here, and Tom has none.", Words(questions.vocabulary))
 
 
+def chunked(data: bytes) -> bytes:
+    return b"".join(b"%x;a=b\r\n%s\r\n" % (len(data[i : i + 30]), data[i : i + 30]) for i in range(0, len(data), 30)) + b"0\r\n\r\n"
+
+
+PAGE = b"<title>Bees</title><body><p>Bees make honey.<p>" + b"They fly. " * 20 + b"</body>"
+BARE = zlib.compress(PAGE)[2:-4]
+
+
+@pytest.mark.parametrize(
+    "coding, payload",
+    [
+        (b"Transfer-Encoding: chunked", chunked(PAGE)),
+        (b"Transfer-Encoding: chunked", PAGE),
+        (b"Content-Encoding: gzip", gzip.compress(PAGE[:50]) + gzip.compress(PAGE[50:])),
+        (b"Content-Encoding: gzip", PAGE),
+        (b"Content-Encoding: deflate", zlib.compress(PAGE)),
+        (b"Content-Encoding: deflate", BARE),
+        (b"Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunked(gzip.compress(PAGE))),
+        (b"Content-Encoding: br", b"\x8b\xff\x00"),
+    ],
+)
+def test_payloads_as_the_server_sent_them(coding, payload):
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n" + coding + b"\r\n\r\n" + payload
+    headers = [("WARC-Type", "response"), ("WARC-Record-ID", "<urn:uuid:1>"), ("WARC-Payload-Digest", "sha1:" + hashlib.sha1(payload).hexdigest())]
+    rows = {row[1]: row for row in derive(1, format_record(headers, http))}
+    assert rows["metadata"][7] is True
+    if coding.endswith(b"br"):
+        assert set(rows) == {"metadata"}
+    else:
+        assert rows["conversion"][8].startswith("Bees\nBees make honey.\nThey fly.") and b"title: Bees" in rows["metadata"][9]
+
+
 def test_derived_records(spark):
     page = "<html><head><title>A &amp; B</title></head><body><script>x()</script><p>One<p>Two&nbsp;é</body></html>".encode()
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nX-Own: 1\r\n\r\n" + page
