@@ -27,12 +27,13 @@ one passage than there are buckets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from dockwatch.llm.common import table
 from dockwatch.llm.repeats import as_table, in_buckets, in_order, numbers, range_of, split_by
@@ -45,80 +46,117 @@ FACTORS = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64)  # o
 
 def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Names of what two symbols make up together; the arrays have a row for each half of a name."""
-    name = left * FACTORS ^ right
+    name = left * FACTORS
+    name ^= right
     name ^= name >> np.uint64(32)
     name *= FACTORS
-    return name ^ (name >> np.uint64(29))
-
-
-def window_names(names: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, core, name) of every window that lies in one text.
-
-    ``names`` has the names of the words in two rows, ``text`` the number of each word's text.
-    """
-    count = len(text)
-    start = np.flatnonzero(text[: max(count - WINDOW + 1, 0)] == text[WINDOW - 1 :])
-    if not len(start):
-        return start, np.zeros(0, np.uint64), np.zeros((2, 0), np.uint64)
-    new = np.ones(count, bool)
-    new[1:] = (names[:, 1:] != names[:, :-1]).any(axis=0) | (text[1:] != text[:-1])
-    run, begin = np.cumsum(new) - 1, np.flatnonzero(new)
-    length = np.diff(np.append(begin, count))
-    # the runs at both edges may go on outside: they count as far as the window has them
-    last = start + WINDOW - 1
-    left, right = run[start], run[last]
-    leading = np.minimum(begin[left] + length[left] - start, WINDOW).astype(np.uint64)
-    trailing = np.where(left < right, last + 1 - begin[right], 0).astype(np.uint64)
-    taken = joined(joined(names[:, start], leading), joined(names[:, last], trailing))
-    symbols = np.where(length > 1, joined(names[:, begin], length.astype(np.uint64)), names[:, begin])
-    text, left, right = text[begin], left + 1, right - 1
-    whole, core, going = taken.copy(), taken[0].copy(), np.arange(len(start))
-    level = 0
-    while True:
-        inside = left <= right
-        whole[:, going[~inside]] = taken[:, ~inside]
-        going, left, right, taken = going[inside], left[inside], right[inside], taken[:, inside]
-        if not len(going):
-            return start, core, whole
-        core[going] = symbols[0, left]
-        second_half = (symbols[0] >> np.uint64(level % 64)) & np.uint64(1) == 1
-        off = second_half[left]
-        taken = joined(taken, np.where(off, symbols[:, left], np.uint64(0)))
-        left = left + off
-        off = (left <= right) & ~second_half[right]
-        taken = joined(taken, np.where(off, symbols[:, right], np.uint64(0)))
-        right = right - off
-        joins = np.zeros(len(text), bool)  # the symbol before
-        joins[1:] = ~second_half[:-1] & second_half[1:] & (text[1:] == text[:-1])
-        place, stay = np.cumsum(~joins) - 1, np.flatnonzero(~joins)
-        empty = left > right
-        left, right = place[np.minimum(left, len(place) - 1)], place[right]
-        right[empty] = left[empty] - 1
-        grown = np.flatnonzero(np.append(joins[1:], False))
-        symbols[:, grown] = joined(symbols[:, grown], symbols[:, grown + 1])
-        symbols, text = symbols[:, stay], text[stay]
-        level += 1
-
-
-def named_windows(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(window, core, name) of all windows, a block at a time. A window is its text's number in the upper half and its first word."""
+    name ^= name >> np.uint64(29)
+    return name
+
+
+class Symbols:
+    """The symbols of some texts, round by round."""
+
+    def __init__(self, names: np.ndarray, text: np.ndarray):
+        """``names`` has the names of the words in two rows, ``text`` the number of each word's text."""
+        self.words, self.text = names, text
+        new = np.ones(len(text), bool)
+        new[1:] = (names[0, 1:] != names[0, :-1]) | (names[1, 1:] != names[1, :-1]) | (text[1:] != text[:-1])
+        self.run, self.begin = np.cumsum(new, dtype=np.int32) - np.int32(1), np.flatnonzero(new)
+        self.length = np.diff(np.append(self.begin, len(text)))
+        symbols, long = names[:, self.begin], np.flatnonzero(self.length > 1)
+        symbols[:, long] = joined(symbols[:, long], self.length[long].astype(np.uint64))
+        self.rounds = [self.halved(symbols, text[self.begin], 0)]
+
+    def halved(self, symbols: np.ndarray, text: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
+        """Symbols with what the next round needs: their texts, their half, which ones join the one before, and where they go."""
+        second = (symbols[0] >> np.uint64(level % 64)) & np.uint64(1) == 1
+        joins = np.zeros(len(second), bool)
+        joins[1:] = ~second[:-1] & second[1:] & (text[1:] == text[:-1])
+        return symbols, text, second, joins, np.cumsum(~joins, dtype=np.int32) - np.int32(1)
+
+    def at(self, level: int) -> tuple[np.ndarray, ...]:
+        while level >= len(self.rounds):
+            symbols, text, _, joins, _ = self.rounds[-1]
+            stay, second = np.flatnonzero(~joins), np.flatnonzero(joins)
+            grown = symbols[:, stay]
+            grown[:, second - np.arange(1, len(second) + 1)] = joined(symbols[:, second - 1], symbols[:, second])
+            self.rounds.append(self.halved(grown, text[stay], len(self.rounds)))
+        return self.rounds[level]
+
+    def windows(self) -> np.ndarray:
+        """First words of all windows that lie in one text."""
+        return np.flatnonzero(self.text[: max(len(self.text) - WINDOW + 1, 0)] == self.text[WINDOW - 1 :]).astype(np.int32)
+
+    def inner(self, start: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """What is left of windows in each round: (symbols, window, first, last, is the first taken off, is the last).
+
+        Windows of which nothing is left don't come again.
+        """
+        going, left, right = np.arange(len(start), dtype=np.int32), self.run[start] + np.int32(1), self.run[start + (WINDOW - 1)] - np.int32(1)
+        level = 0
+        while True:
+            inside = left <= right
+            if not inside.all():
+                going, left, right = going[inside], left[inside], right[inside]
+            if not len(going):
+                return
+            symbols, _, second, _, place = self.at(level)
+            off_left = second[left]
+            off_right = ~second[right] & (left + off_left <= right)
+            yield symbols, going, left, right, off_left, off_right
+            left, right = left + off_left, right - off_right
+            # a window with nothing left keeps its first place behind its last
+            left, right = place[np.minimum(left, len(place) - 1)] + np.int32(2) * (left > right), place[right]
+            level += 1
+
+    def cores(self, start: np.ndarray) -> np.ndarray:
+        """Half a name of the last symbol left of each window; of a window with less than three runs, its first word's."""
+        core = self.words[0, start]
+        for symbols, going, left, *_ in self.inner(start):
+            core[going] = symbols[0, left]
+        return core
+
+    def names(self, start: np.ndarray) -> np.ndarray:
+        """The names of windows, in two rows."""
+        # the runs at both edges may go on outside: they count as far as the window has them
+        last = start + (WINDOW - 1)
+        left, right = self.run[start], self.run[last]
+        leading = np.minimum(self.begin[left] + self.length[left] - start, WINDOW).astype(np.uint64)
+        trailing = np.where(left < right, last + 1 - self.begin[right], 0).astype(np.uint64)
+        name = joined(joined(self.words[:, start], leading), joined(self.words[:, last], trailing))
+        for symbols, going, left, right, off_left, off_right in self.inner(start):
+            taken = joined(name[:, going], symbols[:, left] * off_left)
+            name[:, going] = joined(taken, symbols[:, right] * off_right)
+        return name
+
+
+def symbols_of(texts: list[bytes]) -> Iterator[tuple[Symbols, np.ndarray, np.ndarray]]:
+    """(symbols, windows, where they are) of a block at a time: a window's text is in the upper half of a number, its first word in the lower."""
     split = [text.split() for text in texts]
-    digests = {word: blake2b(word, digest_size=16).digest() for word in {word for words in split for word in words}}
-    names = np.frombuffer(b"".join([digests[word] for words in split for word in words]), np.uint64).reshape(-1, 2)
+    names = np.frombuffer(b"".join(map(xxh3_128_digest, chain.from_iterable(split))), np.uint64).reshape(-1, 2)
     sizes = np.array([len(words) for words in split], np.int64)
-    del split, digests
+    del split
     text = np.repeat(np.arange(len(sizes)), sizes)
     first = np.cumsum(sizes) - sizes
     for at in range(0, len(text), BLOCK):
         # names don't depend on what surrounds a window, so a text may be cut anywhere
         part = slice(at, at + BLOCK + WINDOW - 1)
-        start, core, name = window_names(np.ascontiguousarray(names[part].T), text[part])
-        start += at
-        yield text[start] << 32 | start - first[text[start]], core, name.T
+        symbols = Symbols(np.ascontiguousarray(names[part].T), text[part])
+        start = symbols.windows()
+        own = text[part][start]
+        yield symbols, start, own << 32 | start + at - first[own]
+
+
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are among sorted known ones."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-CORES = "range long, bucket long, cores binary"
-NAMES = "range long, bucket long, names binary, places binary, windows binary"
+CORES = "range long, bucket long, cores binary, twice binary"
+NAMES = "range long, bucket long, names binary, places binary, sizes binary, windows binary"
 REPEATED = "bucket long, windows binary, same_as binary"
 
 
@@ -126,6 +164,28 @@ def packed(parts: list[np.ndarray], kind: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *parts])
 
 
+def by_name(names: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each name the first position with the smallest place, and whether its own place is larger.
+
+    ``names`` has three 32-bit parts in each row: enough to tell all windows of a corpus apart.
+    """
+    if not len(names):
+        return np.zeros(0, np.int64), np.zeros(0, bool)
+    half, rest = names[:, 0].astype(np.uint64) << np.uint64(32) | names[:, 1], names[:, 2]
+    order = np.argsort(half)
+    same = half[order[1:]] == half[order[:-1]]
+    if (rest[order[1:]] != rest[order[:-1]])[same].any():
+        order = np.lexsort((rest, half))
+        same = (half[order[1:]] == half[order[:-1]]) & (rest[order[1:]] == rest[order[:-1]])
+    starts = np.flatnonzero(np.append(True, ~same))
+    sizes = np.diff(np.append(starts, len(order)))
+    later = place[order] > np.repeat(np.minimum.reduceat(place[order], starts), sizes)
+    first = np.minimum.reduceat(np.where(later, len(order), order), starts)
+    out = np.empty(len(order), np.int64), np.empty(len(order), bool)
+    out[0][order], out[1][order] = np.repeat(first, sizes), later
+    return out
+
+
 def without_repeated_windows(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """``docs`` without words of repeated windows: (record, kept, n_words, n_removed) for every row.
 
@@ -138,59 +198,59 @@ def without_repeated_windows(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES)
     by_bucket = rows.groupBy("bucket")
 
     def send_cores(key: tuple, documents: pa.Table) -> pa.Table:
-        found = np.unique(packed([np.unique(core) for _, core, _ in named_windows(in_order(documents)[0])], np.uint64))
-        return as_table([(r, key[0].as_py(), found[at].tobytes()) for r, at in split_by(range_of(found, ranges))], CORES)
+        found = np.sort(packed([symbols.cores(start) for symbols, start, _ in symbols_of(in_order(documents)[0])], np.uint64))
+        first = np.flatnonzero(np.diff(found, prepend=~found[:1]) != 0)
+        found, twice = found[first], np.diff(np.append(first, len(found))) > 1
+        return as_table([(r, key[0].as_py(), found[at].tobytes(), twice[at].tobytes()) for r, at in split_by(range_of(found, ranges))], CORES)
 
     def find_shared(key: tuple, sent: pa.Table) -> pa.Table:
+        """Cores that other buckets have too, and those that only their bucket has, but twice."""
         parts = numbers(sent.column("cores"), np.uint64)
-        found, count = np.unique(np.concatenate(parts), return_counts=True)
-        shared = found[count > 1]
-        kept = [part[np.isin(part, shared)] for part in parts]
-        return as_table([(key[0].as_py(), b, part.tobytes()) for b, part in zip(sent.column("bucket").to_pylist(), kept) if len(part)], CORES)
+        found = np.sort(np.concatenate(parts))
+        shared = found[1:][found[1:] == found[:-1]]
+        out = []
+        for bucket, part, twice in zip(sent.column("bucket").to_pylist(), parts, numbers(sent.column("twice"), bool)):
+            elsewhere = among(part, shared)
+            out.append((key[0].as_py(), bucket, part[elsewhere].tobytes(), part[twice & ~elsewhere].tobytes()))
+        return as_table(out, CORES)
 
     def send_names(key: tuple, documents: pa.Table, sent: pa.Table) -> pa.Table:
         """The smallest document of each name goes to a range; what the bucket knows itself goes to range -1 - bucket."""
         texts, places, _ = in_order(documents)
-        shared = packed(numbers(sent.column("cores"), np.uint64), np.uint64)
-        windows, names, elsewhere = [], [], []
-        for window, core, name in named_windows(texts):
-            windows.append(window)
-            names.append(name)
-            elsewhere.append(np.isin(core, shared))
-        if not windows:
+        shared, own = (np.sort(packed(numbers(sent.column(name), np.uint64), np.uint64)) for name in ("cores", "twice"))
+        found = []
+        for symbols, start, where in symbols_of(texts):
+            core = symbols.cores(start)
+            elsewhere = among(core, shared)
+            chosen = np.flatnonzero(elsewhere | among(core, own))
+            name = symbols.names(start[chosen]).T.copy().view(np.uint32)[:, :3]
+            found.append((where[chosen], name, elsewhere[chosen]))
+        if not found:
             return as_table([], NAMES)
-        window, name, elsewhere = np.concatenate(windows), np.concatenate(names), np.concatenate(elsewhere)
-        del texts, windows, names
-        # windows are in the order of their documents, which sorting keeps among equal names
-        order = np.lexsort((name[:, 1], name[:, 0]))
-        new = np.ones(len(order), bool)
-        new[1:] = (name[order[1:]] != name[order[:-1]]).any(axis=1)
-        first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-        place = places[window >> 32]
-        later = place[order] > place[first]
-        again = ~new & ~later & elsewhere[order]
-        out = [(
-            -1 - key[0].as_py(), key[0].as_py(), window[first[again]].tobytes(), b"",
-            np.concatenate((window[order[later]], window[order[again]])).tobytes(),
-        )]
-        chosen = np.sort(order[new & elsewhere[order]])
-        for r, at in split_by(range_of(name[chosen, 0], ranges)):
+        window, name, elsewhere = map(np.concatenate, zip(*found))
+        del texts, found
+        first, later = by_name(name, places[window >> 32])
+        again = np.flatnonzero((first != np.arange(len(first))) & ~later & elsewhere)
+        settled = np.concatenate((window[later], window[again]))
+        out = [(-1 - key[0].as_py(), key[0].as_py(), window[first[again]].tobytes(), b"", b"", settled.tobytes())]
+        chosen = np.flatnonzero((first == np.arange(len(first))) & elsewhere)
+        for r, at in split_by(range_of(name[chosen, 0].astype(np.uint64), ranges)):
             at = chosen[at]
-            out.append((r, key[0].as_py(), name[at].tobytes(), place[at].tobytes(), window[at].tobytes()))
+            # windows are in the order of their documents, so each document is named once
+            text, size = np.unique(window[at] >> 32, return_counts=True)
+            sizes = np.stack((text, size), axis=1).astype(np.uint32)
+            out.append((r, key[0].as_py(), name[at].tobytes(), places[text].tobytes(), sizes.tobytes(), window[at].astype(np.uint32).tobytes()))
         return as_table(out, NAMES)
 
     def find_repeated(key: tuple, sent: pa.Table) -> pa.Table:
-        buckets, windows = sent.column("bucket").to_pylist(), numbers(sent.column("windows"), np.int64)
+        buckets = sent.column("bucket").to_pylist()
         if key[0].as_py() < 0:
-            return as_table([(b, w.tobytes(), s) for b, w, s in zip(buckets, windows, sent.column("names").to_pylist())], REPEATED)
-        name = np.concatenate(numbers(sent.column("names"), np.uint64)).reshape(-1, 2)
-        place = np.concatenate(numbers(sent.column("places"), np.int64))
-        order = np.lexsort((place, name[:, 1], name[:, 0]))
-        new = np.ones(len(order), bool)
-        new[1:] = (name[order[1:]] != name[order[:-1]]).any(axis=1)
-        least = place[order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]]
-        repeated = np.zeros(len(order), bool)
-        repeated[order] = place[order] > least
+            return as_table(list(zip(buckets, sent.column("windows").to_pylist(), sent.column("names").to_pylist())), REPEATED)
+        name = np.concatenate(numbers(sent.column("names"), np.uint32)).reshape(-1, 3)
+        texts = [sizes.reshape(-1, 2).astype(np.int64) for sizes in numbers(sent.column("sizes"), np.uint32)]
+        place = np.concatenate([np.repeat(p, size[:, 1]) for p, size in zip(numbers(sent.column("places"), np.int64), texts)])
+        windows = [np.repeat(size[:, 0], size[:, 1]) << 32 | start for size, start in zip(texts, numbers(sent.column("windows"), np.uint32))]
+        _, repeated = by_name(name, place)
         ends = np.cumsum([len(w) for w in windows])
         found = [(b, w[r]) for b, w, r in zip(buckets, windows, np.split(repeated, ends[:-1]))]
         return as_table([(b, w.tobytes(), b"") for b, w in found if len(w)], REPEATED)
@@ -199,11 +259,12 @@ def without_repeated_windows(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES)
         texts, _, order = in_order(documents)
         repeated, same_as = [], []
         for windows, first in zip(numbers(found.column("windows"), np.int64), numbers(found.column("same_as"), np.int64)):
-            known = len(windows) - len(first)
-            repeated.append(windows[:known])
-            same_as.append((windows[known:], first))
+            alone = len(windows) - len(first)
+            repeated.append(windows[:alone])
+            same_as.append((windows[alone:], first))
         gone = packed(repeated, np.int64)
-        gone = np.concatenate([gone, *(windows[np.isin(first, gone)] for windows, first in same_as)])
+        known = np.sort(gone)
+        gone = np.concatenate([gone, *(windows[among(first, known)] for windows, first in same_as)])
         starts = dict(split_by(gone >> 32))
         out = []
         for nth, text in enumerate(texts):

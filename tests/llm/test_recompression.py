@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 from dockwatch.llm import recompression
-from dockwatch.llm.recompression import WINDOW, named_windows, without_repeated_windows
+from dockwatch.llm.recompression import WINDOW, by_name, symbols_of, without_repeated_windows
 
 SCHEMA = "doc_id long, text string, kept string, bucket string"
 
@@ -48,8 +48,8 @@ def test_names_tell_windows_apart_wherever_texts_are_cut(monkeypatch):
     for block in (1 << 16, 50, 1):
         monkeypatch.setattr(recompression, "BLOCK", block)
         contents, windows = {}, []
-        for window, _, name in named_windows(texts):
-            for at, half in zip(window.tolist(), map(bytes, np.ascontiguousarray(name))):
+        for symbols, start, where in symbols_of(texts):
+            for at, half in zip(where.tolist(), map(bytes, np.ascontiguousarray(symbols.names(start).T))):
                 words = tuple(texts[at >> 32].split()[at & 0xFFFFFFFF :][:WINDOW])
                 assert contents.setdefault(half, words) == words
                 windows.append(at)
@@ -57,6 +57,12 @@ def test_names_tell_windows_apart_wherever_texts_are_cut(monkeypatch):
         assert len(windows) == len(set(windows)) == sum(max(len(t.split()) - WINDOW + 1, 0) for t in texts)
 
 
+def test_first_place_of_each_name():
+    names = np.array([[1, 1, 1], [1, 1, 2], [1, 1, 1], [0, 1, 1], [1, 1, 2], [1, 1, 1]], np.uint32)
+    first, later = by_name(names, np.array([5, 3, 4, 9, 3, 4]))
+    assert first.tolist() == [2, 1, 2, 3, 1, 2] and later.tolist() == [True, False, False, False, False, False]
+
+
 def test_rows_without_or_with_one_id(spark):
     text = " ".join(map(str, range(30)))
     rows = spark.createDataFrame([(None, text, "", ""), (None, None, "", ""), (7, text, "", ""), (7, text, "", ""), (8, text, "", "")], SCHEMA)
