@@ -61,8 +61,8 @@ class ByteTokens:
             self.content[i] = token
         self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ids, special_tokens={})
 
-    def encode(self, text: str) -> list[int]:
-        return self.encoding.encode_ordinary(text)
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.encoding.encode_ordinary(text), np.uint32)
 
 
 class PieceTokens:
@@ -75,29 +75,32 @@ class PieceTokens:
             bytes([int(p[3:5], 16)]) if self.processor.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
 
-    def encode(self, text: str) -> list[int]:
-        return self.processor.encode(text)
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a text; none if they spell anything but a space and the text."""
+        ids = self.processor.encode(text)
+        spelled = b"".join(map(self.content.__getitem__, ids)) == b" " + text.encode()
+        return np.array(ids if spelled else [], np.uint32)
 
 
 def lockstep(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Links (a, b) and cuts (a, b) as positions of tokens, each in order, for the ends of two divisions of the same bytes."""
+    """Links (a, b) in no order, and cuts (a, b) in order, as positions of tokens, for the ends of two divisions of the same bytes."""
     first = np.arange(0, len(ends_a), LANE)
     last = np.minimum(first + LANE, len(ends_a))
     a = first
     b = np.searchsorted(ends_b, np.concatenate(([0], ends_a[first[1:] - 1])) if len(first) else first, side="right")
-    links, cuts = [(a[:0], b[:0])], [(a[:0], b[:0])]
+    links = [(a[:0], b[:0])]
+    cut_a, cut_b = np.zeros(len(ends_a), bool), np.zeros(len(ends_b), bool)
     while len(a):
         end_a, end_b = ends_a[a], ends_b[b]
         links.append((a, b))
         both = end_a == end_b
-        cuts.append((a[both], b[both]))
+        cut_a[a[both]] = cut_b[b[both]] = True
         a, b = a + (end_a <= end_b), b + (end_b <= end_a)
         going = a < last
         if not going.all():
             a, b, last = a[going], b[going], last[going]
-    (link_a, link_b), (cut_a, cut_b) = ([np.concatenate(x) for x in zip(*found)] for found in (links, cuts))
-    order, cut_order = np.argsort(link_a + link_b, kind="stable"), np.argsort(cut_a)
-    return link_a[order], link_b[order], cut_a[cut_order], cut_b[cut_order]
+    link_a, link_b = map(np.concatenate, zip(*links))
+    return link_a, link_b, np.flatnonzero(cut_a), np.flatnonzero(cut_b)
 
 
 class Block:
@@ -114,11 +117,12 @@ class Block:
 
     def document_counts(self) -> tuple[np.ndarray, np.ndarray]:
         """(pair, number of documents with it) for all distinct pairs of linked ids."""
-        order = np.lexsort((self.document, self.pairs))
-        pairs, document = self.pairs[order], self.document[order]
-        new = np.ones(len(pairs), bool)
-        new[1:] = (pairs[1:] != pairs[:-1]) | (document[1:] != document[:-1])
-        return np.unique(pairs[new], return_counts=True)
+        ids, documents = int(self.b.max(initial=0)) + 1, len(self.sizes_a)
+        found = np.sort((self.a[self.link_a] * ids + self.b[self.link_b]) * documents + self.document)
+        pairs = found[np.diff(found, prepend=-1) != 0] // documents
+        first = np.flatnonzero(np.diff(pairs, prepend=-1))
+        pairs, counts = pairs[first], np.diff(np.append(first, len(pairs)))
+        return pairs // ids << 32 | pairs % ids, counts
 
     def written(self, texts_a: np.ndarray, texts_b: np.ndarray) -> list[bytes]:
         """The groups of each document. ``texts_a`` and ``texts_b`` have each id in two rows: within a group, and at its end."""
@@ -162,12 +166,10 @@ def aligned(docs: DataFrame, byte_vocabulary: str, piece_model: bytes, bucket_by
             a, b = [], []
             for text in batch.column(2):
                 text = text.as_py() or ""
-                ids_a, ids_b = (first.encode(" " + text), second.encode(text)) if text else ([], [])
-                spelled = (" " + text).encode()
-                if b"".join(map(a_content.__getitem__, ids_a)) != spelled or b"".join(map(b_content.__getitem__, ids_b)) != spelled:
-                    ids_a, ids_b = [], []
-                a.append(np.array(ids_a, kind_a).tobytes())
-                b.append(np.array(ids_b, kind_b).tobytes())
+                ids = second.encode(text)
+                b.append(ids.astype(kind_b).tobytes())
+                # byte-level tokens spell every text
+                a.append(first.encode(" " + text).astype(kind_a).tobytes() if len(ids) else b"")
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["doc_id", "bucket", "a", "b"])
 
     def blocks(documents: pa.Table) -> Iterator[tuple[int, int, Block]]:

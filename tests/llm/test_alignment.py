@@ -80,5 +80,5 @@ def test_lanes_cover_every_link():
         a, b, cut_a, cut_b = lockstep(*ends)
         starts = [np.append(0, e[:-1]) for e in ends]
         overlap = (starts[0][:, None] < ends[1]) & (starts[1] < ends[0][:, None])
-        assert list(zip(a.tolist(), b.tolist())) == [tuple(x) for x in np.argwhere(overlap).tolist()]
+        assert sorted(zip(a.tolist(), b.tolist())) == [tuple(x) for x in np.argwhere(overlap).tolist()]
         assert ends[0][cut_a].tolist() == ends[1][cut_b].tolist() == sorted(set(ends[0].tolist()) & set(ends[1].tolist()))
