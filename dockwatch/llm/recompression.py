@@ -8,9 +8,10 @@ right one to the other half, which their names decide. A symbol's name is a dige
 what it stands for, so that all tasks give it the same name without asking each other.
 
 Equal windows get the same symbols inside, whatever surrounds them. Only symbols at the
-edges may join one outside, so they are taken off before each round. The last symbol
-left is the window's core. It stands for some four words, and neighbouring windows often
-share it. The core and all that was taken off name the window.
+edges may join one outside, so they are taken off before each round. The high-level
+symbols that are left after ``CORE_ROUNDS`` rounds are the window's core. They stand for some
+eight words, and neighbouring windows often share them. All that was taken off, and
+in the end the core too, names the window.
 
 Documents lie in buckets of bounded size, and names in ranges. Spark exchanges names
 twice:
@@ -41,15 +42,17 @@ from dockwatch.llm.repeats import as_table, in_buckets, in_order, numbers, range
 WINDOW = 13
 BUCKET_BYTES = 4 << 20
 BLOCK = 1 << 16  # words named at a time
+CORE_ROUNDS = 3
 FACTORS = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64)  # one for each half of a name
 
 
 def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Names of what two symbols make up together; the arrays have a row for each half of a name."""
-    name = left * FACTORS
+    """Names of what two symbols make up together; the arrays have a row for each half of a name, or only the first."""
+    factors = FACTORS[: len(left)]
+    name = left * factors
     name ^= right
     name ^= name >> np.uint64(32)
-    name *= FACTORS
+    name *= factors
     name ^= name >> np.uint64(29)
     return name
 
@@ -111,11 +114,15 @@ class Symbols:
             level += 1
 
     def cores(self, start: np.ndarray) -> np.ndarray:
-        """Half a name of the last symbol left of each window; of a window with less than three runs, its first word's."""
-        core = self.words[0, start]
-        for symbols, going, left, *_ in self.inner(start):
-            core[going] = symbols[0, left]
-        return core
+        """Half a name of what is left of each window after ``CORE_ROUNDS`` rounds, or else of the last symbol that was left before."""
+        core = self.words[:1, start]
+        for level, (symbols, going, left, right, off_left, off_right) in enumerate(self.inner(start)):
+            if level < CORE_ROUNDS:
+                core[0, going] = symbols[0, left]
+                continue
+            known = core[:, going] if level > CORE_ROUNDS else np.zeros((1, len(going)), np.uint64)
+            core[:, going] = joined(joined(known, symbols[:1, left] * off_left), symbols[:1, right] * off_right)
+        return core[0]
 
     def names(self, start: np.ndarray) -> np.ndarray:
         """The names of windows, in two rows."""
