@@ -204,15 +204,19 @@ def without_repeated_windows(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES)
     rows, ranges = in_buckets(docs, bucket_bytes)
     by_bucket = rows.groupBy("bucket")
 
+    def keys(core: np.ndarray) -> np.ndarray:
+        """The range of each core in the upper half, and 32 bits of its name: different cores of a range rarely share them."""
+        return range_of(core, ranges).astype(np.uint64) << np.uint64(32) | core & np.uint64(0xFFFFFFFF)
+
     def send_cores(key: tuple, documents: pa.Table) -> pa.Table:
-        found = np.sort(packed([symbols.cores(start) for symbols, start, _ in symbols_of(in_order(documents)[0])], np.uint64))
+        found = np.sort(packed([keys(symbols.cores(start)) for symbols, start, _ in symbols_of(in_order(documents)[0])], np.uint64))
         first = np.flatnonzero(np.diff(found, prepend=~found[:1]) != 0)
         found, twice = found[first], np.diff(np.append(first, len(found))) > 1
-        return as_table([(r, key[0].as_py(), found[at].tobytes(), twice[at].tobytes()) for r, at in split_by(range_of(found, ranges))], CORES)
+        return as_table([(r, key[0].as_py(), found[at].astype(np.uint32).tobytes(), twice[at].tobytes()) for r, at in split_by(found >> np.uint64(32))], CORES)
 
     def find_shared(key: tuple, sent: pa.Table) -> pa.Table:
         """Cores that other buckets have too, and those that only their bucket has, but twice."""
-        parts = numbers(sent.column("cores"), np.uint64)
+        parts = numbers(sent.column("cores"), np.uint32)
         found = np.sort(np.concatenate(parts))
         shared = found[1:][found[1:] == found[:-1]]
         out = []
@@ -224,10 +228,13 @@ def without_repeated_windows(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES)
     def send_names(key: tuple, documents: pa.Table, sent: pa.Table) -> pa.Table:
         """The smallest document of each name goes to a range; what the bucket knows itself goes to range -1 - bucket."""
         texts, places, _ = in_order(documents)
-        shared, own = (np.sort(packed(numbers(sent.column(name), np.uint64), np.uint64)) for name in ("cores", "twice"))
+        from_range = [np.uint64(r << 32) for r in sent.column("range").to_pylist()]
+        shared, own = (
+            np.sort(packed([r | part for r, part in zip(from_range, numbers(sent.column(name), np.uint32))], np.uint64)) for name in ("cores", "twice")
+        )
         found = []
         for symbols, start, where in symbols_of(texts):
-            core = symbols.cores(start)
+            core = keys(symbols.cores(start))
             elsewhere = among(core, shared)
             chosen = np.flatnonzero(elsewhere | among(core, own))
             name = symbols.names(start[chosen]).T.copy().view(np.uint32)[:, :3]
