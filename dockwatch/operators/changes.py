@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwatch.functions.scalars import date_literal, ts_literal
@@ -36,6 +38,50 @@ def snapshot_diff(item_location_snapshot: DataFrame, old_date: dt.date, new_date
     return out.select(*key, "status", *cols)
 
 
+PACK_SIZES = ["quantity_per_cs", "quantity_per_la", "quantity_per_pa"]
+
+
+def pack_size_history(item_location_snapshot: DataFrame) -> DataFrame:
+    """Periods in which the pack sizes of an item at a location stayed the same.
+
+    A missing size takes the latest earlier one. ``valid_to`` is the first day on which a period
+    no longer holds, null for the current one.
+    """
+    key = ["item", "location"]
+    in_time = Window.partitionBy(*key).orderBy("snapshot_dt")
+    filled = item_location_snapshot.select(*key, "snapshot_dt", *(F.last(c, ignorenulls=True).over(in_time).alias(c) for c in PACK_SIZES))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.lag(c).over(in_time)) for c in PACK_SIZES))
+    first = filled.withColumn("_new", (F.row_number().over(in_time) == 1) | ~same).where("_new")
+    return first.select(*key, F.col("snapshot_dt").alias("valid_from"), F.lead("snapshot_dt").over(in_time).alias("valid_to"), *PACK_SIZES)
+
+
+def align(old: DataFrame, new: DataFrame, key: list[str], order: list[Column], values: list[str]) -> DataFrame:
+    """Rows of two tables side by side where keys repeat: the k-th row of a key with the k-th one.
+
+    Rows of a key are numbered from 1 in ``order``. The result has the key, ``occurrence``,
+    ``in_old``, ``in_new``, and ``old_`` and ``new_`` columns of each value, null where a side has no such row.
+    """
+    nth = F.row_number().over(Window.partitionBy(*key).orderBy(*order)).alias("occurrence")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*key, nth, F.lit(True).alias(f"in_{name}"), *(F.col(c).alias(f"{name}_{c}") for c in values))
+
+    both = side(old, "old").join(side(new, "new"), [*key, "occurrence"], "full_outer")
+    found = [F.coalesce(F.col(c), F.lit(False)).alias(c) for c in ("in_old", "in_new")]
+    return both.select(*key, F.col("occurrence").cast("long"), *found, *(f"{name}_{c}" for c in values for name in ("old", "new")))
+
+
+def vendor_listing_alignment(
+    item_location_vendor: DataFrame, old_date: dt.date = dt.date(2025, 6, 30), new_date: dt.date = dt.date(2025, 7, 1)
+) -> DataFrame:
+    """The vendors of each item and location on two days side by side, without multiplying rows."""
+    flag = "product_vendor_location_disabled_flag"
+    rows = item_location_vendor.withColumnRenamed(flag, "disabled_flag")
+    old, new = (rows.where(F.col("snapshot_date") == date_literal(day)) for day in (old_date, new_date))
+    order = [F.col("vendor_number").asc_nulls_first(), F.col("disabled_flag").asc_nulls_first()]
+    return align(old, new, ["product_part_number", "location_code"], order, ["vendor_number", "disabled_flag"])
+
+
 def current_costs(po_lines: DataFrame) -> DataFrame:
     """One row per item: latest order time with a non-null cost, and the highest cost at that time."""
     return (
@@ -78,6 +124,18 @@ def unit_cost_merge(po_lines: DataFrame, products: DataFrame, cutoff: dt.datetim
 # --------------------------------------------------------------------------- jobs
 
 
+def pack_size_history_job(spark, base_dir: str) -> DataFrame:
+    from dockwatch.sources.tables import read_table
+
+    return pack_size_history(read_table(spark, base_dir, "item_location_snapshot"))
+
+
+def vendor_listing_alignment_job(spark, base_dir: str) -> DataFrame:
+    from dockwatch.sources.tables import read_table
+
+    return vendor_listing_alignment(read_table(spark, base_dir, "item_location_vendor"))
+
+
 def snapshot_diff_job(spark, base_dir: str) -> DataFrame:
     from dockwatch.sources.tables import read_table
 

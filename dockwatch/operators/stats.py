@@ -134,21 +134,29 @@ def damage_cost_bands(ledger: DataFrame, edges: list[float] = COST_BAND_EDGES) -
     )
 
 
-COPIES = 4  # repeated rows that are drawn separately; the fifth copy shares the draw of the first
+SKETCH_SIZE = 1000  # ranks are right within about 0.3 % then
+COPY_KEY = ["tran_id", "load_ts", "wh_id"]  # rows that agree on these are copies
 
 
 def drawn(tran_log: DataFrame, fraction: Column, seed: int) -> DataFrame:
     """Rows drawn with probability ``fraction`` by a hash of seed, transaction, landing time and copy.
 
-    The draw depends on the rows alone, not on files or partitions. Copies are
-    numbered only among the rows of which some copy is drawn, so that a small
-    sample moves a small part of the table.
+    The draw depends on the rows alone, not on files or partitions. First copies are
+    drawn where they lie. Further ones are drawn from the counts of repeated keys,
+    and only the rows of these keys are numbered.
     """
     draw = lambda copy: F.pmod(F.xxhash64(F.lit(seed), "tran_id", "load_ts", copy), F.lit(1 << 40)) / F.lit(1 << 40)
-    some = F.least(*(draw(F.lit(i)) for i in range(COPIES))) < fraction
-    same = Window.partitionBy("tran_id", "load_ts").orderBy(F.xxhash64(*tran_log.columns))
-    numbered = tran_log.where(some).withColumn("_copy", (F.row_number().over(same) - 1) % COPIES)
-    return numbered.where(draw(F.col("_copy").cast("int")) < fraction).drop("_copy")
+    number = F.row_number().over(Window.partitionBy(*COPY_KEY).orderBy(F.xxhash64(*tran_log.columns))) - 1
+    first = tran_log.where(draw(F.lit(0)) < fraction).withColumn("_copy", number).where("_copy = 0")
+    repeated = tran_log.groupBy(*COPY_KEY).agg(F.count(F.lit(1)).cast("int").alias("_n")).where("_n > 1")
+    wanted = (
+        repeated.select(*COPY_KEY, F.explode(F.sequence(F.lit(1), F.col("_n") - 1)).alias("_copy"))
+        .where(draw(F.col("_copy")) < fraction)
+        .groupBy(*COPY_KEY)
+        .agg(F.collect_set("_copy").alias("_wanted"))
+    )
+    further = tran_log.join(wanted, COPY_KEY).withColumn("_copy", number).where(F.array_contains("_wanted", F.col("_copy")))
+    return first.select(*tran_log.columns).unionByName(further.select(*tran_log.columns))
 
 
 def sample_tran_log(tran_log: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -171,6 +179,57 @@ def stratified_sample_by_site(
     return drawn(tran_log.where(F.col("wh_id").isin(list(fractions))), fraction, seed)
 
 
+def exact_sample(rows: DataFrame, key: str, n: int, seed: int) -> DataFrame:
+    """Exactly ``n`` rows, each with the same chance, or all if there are fewer; ``key`` is unique.
+
+    A hash of seed and key puts the rows in a random order. Counts of ranges of hashes tell
+    which range the n-th row is in. Smaller hashes are taken whole, and only that range is
+    sorted. The same seed gives the same rows, however they are divided.
+    """
+    drawn_at = F.xxhash64(F.lit(seed), key)
+    bucket = F.shiftrightunsigned(drawn_at, 48)
+    counts = rows.groupBy(bucket.alias("bucket")).count().orderBy("bucket").collect()  # 65,536 rows at most
+    taken = 0
+    for at, count in counts:
+        if taken + count > n:
+            rest = rows.where(bucket == at).orderBy(F.shiftrightunsigned(drawn_at, 1), key).limit(n - taken)
+            return rows.where(bucket < at).unionByName(rest)
+        taken += count
+    return rows
+
+
+def recount_sample(tran_log: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
+    """Exactly ``n`` damage transactions drawn at random, each as it landed first."""
+    kinds = tran_log.groupBy("tran_id").agg(F.min_by("tran_type", "load_ts").alias("tran_type"))
+    chosen = exact_sample(kinds.where(F.col("tran_type") == "183").select("tran_id"), "tran_id", n, seed)
+    landings = tran_log.join(chosen, "tran_id", "left_semi")
+    return landings.groupBy("tran_id").agg(F.min_by(F.struct(*tran_log.columns), "load_ts").alias("row")).select("row.*")
+
+
+def site_day_sketches(tran_log: DataFrame) -> DataFrame:
+    """(wh_id, day, n, sketch): the damaged quantities of each site and day as a mergeable KLL sketch."""
+    rows = _damage_rows(tran_log).where(F.col("tran_qty").isNotNull())
+    return rows.groupBy("wh_id", F.to_date("start_tran_date_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_bigint("tran_qty", SKETCH_SIZE).alias("sketch")
+    )
+
+
+def merged_quantiles(sketches: DataFrame, *period: str, targets: dict[str, float] = {"p50": 0.5, "p90": 0.9, "p99": 0.99}) -> DataFrame:
+    """Quantiles of any set of days per ``period``, from their sketches alone."""
+    merged = sketches.groupBy(*period).agg(F.sum("n").cast(LongType()).alias("n"), F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("_s"))
+    return merged.select(*period, "n", *(F.kll_sketch_get_quantile_bigint("_s", F.lit(q)).alias(name) for name, q in targets.items()))
+
+
+def period_damage_quantiles(sketches: DataFrame, fiscal_calendar: DataFrame) -> DataFrame:
+    """Damaged-quantity quantiles per site and fiscal period; days that the calendar lacks have no period."""
+    days = fiscal_calendar.select(
+        F.col("common_date_dttm").alias("day"),
+        F.col("financial_calendar_reporting_year").alias("fiscal_year"),
+        F.col("financial_calendar_reporting_period").alias("fiscal_period"),
+    )
+    return merged_quantiles(sketches.join(days, "day", "left"), "wh_id", "fiscal_year", "fiscal_period")
+
+
 def ledger_notification_latency(ledger: DataFrame, acks: DataFrame) -> DataFrame:
     """Per site: incidents, how many were acknowledged as sent, and the seconds from event to first acknowledgement."""
     first = acks.groupBy(*LEDGER_KEY).agg(F.min("notified_ts").alias("notified_ts"))
@@ -326,3 +385,9 @@ SELECT wh_id, count(*) AS incidents, count(s) AS acknowledged, avg(s) AS mean_se
     max(s) AS max_seconds
 FROM w GROUP BY wh_id
 """
+
+
+def recount_sample_job(spark, base_dir: str) -> DataFrame:
+    from dockwatch.sources.tables import read_table
+
+    return recount_sample(read_table(spark, base_dir, "tran_log"))

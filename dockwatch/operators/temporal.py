@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from dockwatch.functions.scalars import seconds_between
+from dockwatch.functions.scalars import STRICT_JSON, is_one_json_value, seconds_between
 from dockwatch.functions.temporal import (
     ceil_to,
     day_name,
@@ -50,7 +50,7 @@ def quarter_hour_buckets(tran_log: DataFrame) -> DataFrame:
 
 def parse_scan_timestamps(tran_log: DataFrame) -> DataFrame:
     """The scanner's local scan time, converted to UTC, and its drift from the recorded time."""
-    props = F.from_json(F.col("tran_props"), SCAN_PROPS, {"mode": "PERMISSIVE"})
+    props = F.when(is_one_json_value(F.col("tran_props")), F.from_json("tran_props", SCAN_PROPS, STRICT_JSON))
     rows = tran_log.where(F.col("tran_props").isNotNull()).select(
         "tran_id", "load_ts", "start_tran_date_time", props["scan_ts"].alias("scan_ts_text")
     )

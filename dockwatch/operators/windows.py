@@ -15,7 +15,7 @@ the parallelism of the job.  The operators here instead:
 * ``frame_rows``: row-count frames (``n`` preceding, ``m`` following) by
   sending each row to the positions it belongs to, then one grouped
   aggregation on (group, position), which is evenly spread.
-* time-range frames by day buckets with a one-day halo (``trailing_window``).
+* time-range frames as differences of running totals over time slices (``trailing_window``).
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
-from dockwatch.functions.scalars import date_literal, epoch_seconds, seconds_between
+from dockwatch.functions.scalars import date_literal, epoch_micros, epoch_seconds, seconds_between
 
 
 
@@ -201,25 +201,39 @@ def rolling_item_damage_rows(tran_log: DataFrame, rows_back: int = 4) -> DataFra
 def trailing_window(
     rows: DataFrame, group_cols: list[str], ts_col: str, seconds: int, value_col: str
 ) -> DataFrame:
-    """Per row: sum of ``value_col`` and row count over the group's rows with time in
-    [t - seconds, t] (rows at the same instant all count).
-
-    Rows are bucketed by ``seconds``-wide time slices; each row also serves
-    as context for the next slice, so every frame lies inside one
-    (group, slice) partition and no group gathers in one task.
+    """Per row: sum of a whole-number ``value_col`` and row count over the group's rows with
+    time in [t - seconds, t] (rows at the same instant all count).
+
+    The rows are first summed per instant. Time is cut into slices of ``seconds``, so that a
+    frame covers its own slice up to t and the rest of the slice before. Each
+    instant therefore enters its own slice, and leaves the next one ``seconds`` later.
+    Running totals of what entered and left give every frame in one pass,
+    and a task holds one row per instant of two slices, however busy a group is.
     """
-    secs = epoch_seconds(F.col(ts_col))
-    tagged = rows.withColumn("_t", secs).withColumn("_slice", F.floor(F.col("_t") / seconds))
-    own = tagged.withColumn("_own", F.lit(True))
-    halo = tagged.withColumn("_slice", F.col("_slice") + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(halo)
-    frame = Window.partitionBy(*group_cols, "_slice").orderBy("_t").rangeBetween(-seconds, 0)
-    return (
-        both.withColumn("_sum", F.sum(value_col).over(frame))
-        .withColumn("_rows", F.count(F.lit(1)).over(frame))
-        .where(F.col("_own"))
-        .drop("_t", "_slice", "_own")
+    span = seconds * 1_000_000
+    timed = rows.withColumn("_t", epoch_micros(F.col(ts_col)))
+    instants = timed.groupBy(*group_cols, "_t").agg(
+        F.sum(value_col).alias("_v"), F.count(value_col).alias("_n"), F.count(F.lit(1)).alias("_r")
+    )
+    slice_start = F.col("_t") - F.pmod(F.col("_t"), F.lit(span))
+    entering = instants.withColumns({"_slice": slice_start, "_leaves": F.lit(0)})
+    leaving = instants.withColumn("_t", F.col("_t") + span).withColumns({"_slice": slice_start, "_leaves": F.lit(1)})
+    part = Window.partitionBy(*group_cols, "_slice")
+    # what leaves at an instant still counts for the rows at it, so it comes after them
+    so_far = part.orderBy("_t", "_leaves").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def framed(value: str) -> Column:
+        left = F.when(F.col("_leaves") == 1, F.col(value)).otherwise(0)
+        entered = F.when(F.col("_leaves") == 0, F.col(value)).otherwise(0)
+        return F.sum(F.coalesce(entered - left, F.lit(0))).over(so_far) + F.sum(F.coalesce(left, F.lit(0))).over(part)
+
+    frames = (
+        entering.unionByName(leaving)
+        .select(*group_cols, "_t", "_leaves", framed("_v").alias("_sum"), framed("_n").alias("_n"), framed("_r").alias("_rows"))
+        .where("_leaves = 0")
+        .select(*group_cols, "_t", F.when(F.col("_n") > 0, F.col("_sum")).alias("_sum"), "_rows")
     )
+    return _null_safe_join(timed, frames, [*group_cols, "_t"]).drop("_t")
 
 
 def trailing_24h_site_damage(tran_log: DataFrame) -> DataFrame:

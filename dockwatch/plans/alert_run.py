@@ -217,8 +217,8 @@ def ledger_backfill_daily(
     return store.appended_batches(batches)
 
 
-def late_incidents(t: Tables, ledger: DataFrame, cfg: DetectionConfig) -> DataFrame:
-    """Unrecorded incidents over the threshold that a transaction landing in the look-back window belongs to.
+def late_totals(t: Tables, cfg: DetectionConfig) -> DataFrame:
+    """Units and exact cost of every incident that a counted transaction landing in the look-back window belongs to.
 
     The window filters on landing time in the scan. The older transactions of
     the same incidents are then found by a semi-join to those few keys.
@@ -233,10 +233,18 @@ def late_incidents(t: Tables, ledger: DataFrame, cfg: DetectionConfig) -> DataFr
     )
     return (
         totals.where(F.col("last_load_ts") > ts_literal(cfg.since))
-        .join(costs, "item_number")
+        .join(costs, "item_number", "left")
         .withColumn("cost", (F.col("total_units") * F.col("unit_cost")).cast(EXACT_MONEY))
-        .where(F.col("cost") > F.lit(cfg.threshold).cast(EXACT_MONEY))
         .withColumnRenamed("control_number", "po_number")
+        .select(*LEDGER_KEY, "total_units", "cost", "last_load_ts")
+    )
+
+
+def late_incidents(t: Tables, ledger: DataFrame, cfg: DetectionConfig) -> DataFrame:
+    """Unrecorded incidents over the threshold that a transaction landing in the look-back window belongs to."""
+    return (
+        late_totals(t, cfg)
+        .where(F.col("cost") > F.lit(cfg.threshold).cast(EXACT_MONEY))
         .join(ledger.select(*LEDGER_KEY), LEDGER_KEY, "left_anti")
         .select(*LEDGER_KEY, "total_units", F.col("cost").cast("double").alias("total_damage_cost"), "last_load_ts")
     )

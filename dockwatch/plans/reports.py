@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from dockwatch.config import DEDUP, DetectionConfig
 from dockwatch.operators.damage import damaged_receipts, header_match_counts, highest_latest_cost, incident_candidates, of_counted_orders, reason_match_counts, sites_of_type, with_fiscal_period
 from dockwatch.functions.scalars import EXACT_MONEY, seconds_between
+from dockwatch.operators.stats import period_damage_quantiles, site_day_sketches
+from dockwatch.session import new_run_dir
+from dockwatch.sources import fs
 from dockwatch.sources.tables import Tables
 
 
@@ -308,3 +311,14 @@ SELECT wh_id, coalesce(failed, CASE WHEN total > 1000 THEN 'alert' ELSE 'small'
     sum(tran_qty)::BIGINT AS units, sum(amount)::DOUBLE AS damage_cost
 FROM s GROUP BY ALL
 """
+
+
+def period_damage_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quantiles per site and fiscal period from stored sketches, with those of the newest day added last."""
+    t = Tables(spark, base_dir)
+    folder = new_run_dir(spark, "damage-sketches")
+    newest = t.tran_log.agg(F.date_trunc("day", F.max("load_ts"))).first()[0]
+    newest_day = F.col("load_ts") >= F.lit(newest).cast("timestamp_ntz")
+    for name, landed in (("before", ~newest_day), ("newest", newest_day)):
+        fs.write_once(site_day_sketches(t.tran_log.where(landed)), f"{folder}/landed={name}")
+    return period_damage_quantiles(spark.read.parquet(folder), t.fiscal_calendar)

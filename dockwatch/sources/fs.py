@@ -6,7 +6,9 @@ such as ``_SUCCESS`` are checked here instead.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -20,6 +22,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` ended: the marker comes last, files of a broken commit may lie there before."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def write_once(rows: DataFrame, folder: str, partition_cols: Sequence[str] = ()) -> None:
+    """Write ``rows`` to a folder of their own, unless an earlier write to it ended; what a broken one left is replaced."""
+    if not committed(rows.sparkSession, folder):
+        rows.write.mode("overwrite").partitionBy(*partition_cols).parquet(folder)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a glob pattern, sorted; empty when nothing matches."""
     fs, p = _fs_and_path(spark, pattern)

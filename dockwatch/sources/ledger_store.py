@@ -60,11 +60,11 @@ class LedgerStore:
         return read_or_empty(self.spark, self._path(name), _with_batch(schema))
 
     def _append(self, name: str, rows: DataFrame, batch: str) -> None:
-        rows.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(self._path(name))
+        fs.write_once(rows, f"{self._path(name)}/batch={batch}")
 
     def _has_batch(self, name: str, schema: StructType, batch: str) -> bool:
-        """A batch is present once its write committed: its partition folder only appears at job commit."""
-        return fs.exists(self.spark, f"{self._path(name)}/batch={batch}")
+        """A batch is present once its write ended; one that broke off is written again."""
+        return fs.committed(self.spark, f"{self._path(name)}/batch={batch}")
 
     # ledger rows -----------------------------------------------------------
     def seed(self, rows: DataFrame) -> None:

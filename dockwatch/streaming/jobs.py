@@ -266,35 +266,29 @@ def hourly_damage_stream(spark: SparkSession, landing_dir: str, out_dir: str, ch
     lateness = dt.timedelta(hours=lateness_hours)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Each folder appears only when its write commits, so a replayed batch
-        # that already committed is skipped and a failed one is written again.
+        # A replayed batch whose write ended is skipped, and a broken one is written again.
         batch = batch.persist()
         try:
-            if not fs.exists(spark, f"{out_dir}/windows/batch_id={batch_id}"):
-                batch.select(
-                    "wh_id",
-                    F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-                    F.col("damage_rows").cast(LongType()),
-                    F.col("damage_units").cast(LongType()),
-                    F.lit(batch_id).cast(LongType()).alias("batch_id"),
-                ).write.mode("append").partitionBy("batch_id").parquet(f"{out_dir}/windows")
+            updates = batch.select(
+                "wh_id",
+                F.col("window.start").cast("timestamp_ntz").alias("window_start"),
+                F.col("damage_rows").cast(LongType()),
+                F.col("damage_units").cast(LongType()),
+            )
+            fs.write_once(updates, f"{out_dir}/windows/batch_id={batch_id}")
             marks = read_or_empty(spark, f"{out_dir}/watermarks", WATERMARKS).where(F.col("batch_id") < batch_id)
             before = marks.agg(F.max("newest_event")).first()[0]
             here = batch.agg(F.max("_newest").cast("timestamp_ntz")).first()[0]
             newest = max(v for v in (before, here) if v is not None) if (before or here) else None
-            if newest is not None and not fs.exists(spark, f"{out_dir}/watermarks/batch_id={batch_id}"):
-                spark.createDataFrame([(newest, batch_id)], WATERMARKS).write.mode("append").partitionBy(
-                    "batch_id"
-                ).parquet(f"{out_dir}/watermarks")
-            if newest is None or fs.exists(spark, f"{out_dir}/closed/batch_id={batch_id}"):
+            if newest is None:
                 return
+            mark = spark.createDataFrame([(newest,)], "newest_event timestamp_ntz")
+            fs.write_once(mark, f"{out_dir}/watermarks/batch_id={batch_id}")
             end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
             closing = end <= F.lit(newest - lateness).cast("timestamp_ntz")
             if before is not None:
                 closing = closing & (end > F.lit(before - lateness).cast("timestamp_ntz"))
-            hourly_windows(spark, out_dir).where(closing).withColumn(
-                "batch_id", F.lit(batch_id).cast(LongType())
-            ).write.mode("append").partitionBy("batch_id").parquet(f"{out_dir}/closed")
+            fs.write_once(hourly_windows(spark, out_dir).where(closing), f"{out_dir}/closed/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -353,20 +347,19 @@ def tran_log_stream_dedupe(
     last = F.lit(dt.datetime(9999, 12, 31)).cast("timestamp_ntz")
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        # the folder appears when its write commits, so a repeated batch is written once
-        if fs.exists(spark, f"{out_path}/batch_id={batch_id}"):
+        if fs.committed(spark, f"{out_path}/batch_id={batch_id}"):
             return
         earliest = batch.agg(F.min("load_ts")).first()[0]
-        known = read_or_empty(spark, out_path, FIRST_LANDINGS).select(F.col("tran_id").alias("known_id"), "landed_on")
+        # what a broken write of this batch left doesn't count as known
+        earlier = read_or_empty(spark, out_path, FIRST_LANDINGS).where(F.col("batch_id") < batch_id)
+        known = earlier.select(F.col("tran_id").alias("known_id"), "landed_on")
         if earliest is not None:
             known = known.where(F.col("landed_on").isNull() | (F.col("landed_on") >= F.lit((earliest - retention).date())))
         first = batch.groupBy("tran_id").agg(
             F.min_by(F.struct(*TRAN_LOG_COLUMNS), F.coalesce("load_ts", last)).alias("row")
         )
         fresh = first.join(known, F.col("tran_id").eqNullSafe(F.col("known_id")), "left_anti").select("row.*")
-        fresh.withColumns({"batch_id": F.lit(batch_id).cast(LongType()), "landed_on": F.to_date("load_ts")}).write.mode(
-            "append"
-        ).partitionBy("batch_id", "landed_on").parquet(out_path)
+        fs.write_once(fresh.withColumn("landed_on", F.to_date("load_ts")), f"{out_path}/batch_id={batch_id}", ["landed_on"])
 
     return (
         read_tran_log_stream(spark, landing_dir, files_per_batch)
@@ -413,16 +406,19 @@ class DailyDamageTable:
 
     def high_water(self) -> dt.datetime | None:
         """The landing time up to which the newest version counts rows."""
-        newest = self._versions().agg(F.max("v")).first()[0]
+        newest = self._newest()
         return None if newest is None else dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=newest)
 
+    def _newest(self) -> int | None:
+        """The newest version whose write ended."""
+        ended = fs.glob(self.spark, f"{self.root}/versions/v=*/_SUCCESS")
+        return max((int(path.split("/v=")[-1].split("/")[0]) for path in ended), default=None)
+
     def _versions(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.root}/versions", VERSIONED_DAILY)
 
     def current(self) -> DataFrame:
-        versions = self._versions()
-        newest = versions.agg(F.max("v")).first()[0]
-        return versions.where(F.col("v") == F.lit(newest)).select(*DAILY.fieldNames())
+        return self._versions().where(F.col("v") == F.lit(self._newest()).cast(LongType())).select(*DAILY.fieldNames())
 
     def refresh(self, at: dt.datetime) -> DataFrame:
         high_water = self.high_water()
@@ -450,9 +446,7 @@ class DailyDamageTable:
             ).alias("damage_units"),
         )
         version = (upto - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
-        merged.withColumn("v", F.lit(version).cast(LongType())).write.mode("append").partitionBy("v").parquet(
-            f"{self.root}/versions"
-        )
+        fs.write_once(merged, f"{self.root}/versions/v={version}")
         return self.current()
 
 

@@ -139,11 +139,11 @@ def test_active_rebate_vendors_use_a_half_open_interval(spark):
     day = dt.date(2025, 5, 26)
     deals = spark.createDataFrame(
         [
-            ("S1", day, day + dt.timedelta(days=1), "ACCEPTED"),
-            ("S2", day - dt.timedelta(days=5), day, "ACCEPTED"),
-            ("S3", day - dt.timedelta(days=5), day + dt.timedelta(days=5), "REJECTED"),
-            ("S4", day - dt.timedelta(days=5), day + dt.timedelta(days=5), "ACCEPTED"),
-            ("S4", day - dt.timedelta(days=2), day + dt.timedelta(days=9), "ACCEPTED"),
+            (1, "S1", day, day + dt.timedelta(days=1), "ACCEPTED", None),
+            (2, "S2", day - dt.timedelta(days=5), day, "ACCEPTED", None),
+            (3, "S3", day - dt.timedelta(days=5), day + dt.timedelta(days=5), "REJECTED", None),
+            (4, "S4", day - dt.timedelta(days=5), day + dt.timedelta(days=5), "ACCEPTED", None),
+            (5, "S4", day - dt.timedelta(days=2), day + dt.timedelta(days=9), "ACCEPTED", None),
         ],
         DEALS,
     )

@@ -11,6 +11,7 @@ from dockwatch.operators.stats import sample_tran_log
 from dockwatch.plans.alert_run import damage_alert_run, fresh_store
 from dockwatch.schemas import LEDGER_KEY
 from dockwatch.sources.files import copy_into, tran_log_ingest
+from dockwatch.sources.ledger_store import LedgerStore
 from dockwatch.sources.tables import Tables
 from dockwatch.streaming.jobs import DailyDamageTable
 from pyspark.sql import functions as F
@@ -83,3 +84,15 @@ def test_sample_does_not_depend_on_partitions(spark, sf001):
     drawn = sample_tran_log(copies, 0.5).groupBy("tran_id").count()
     # of two equal rows both, one or none are drawn
     assert {r[0] for r in drawn.select("count").distinct().collect()} == {1, 2} and drawn.count() < 200
+
+
+def test_a_half_written_batch_is_written_again(spark, sf0001, scratch_dir):
+    rows = Tables(spark, sf0001).damage_ledger
+    store = LedgerStore(spark, f"{scratch_dir}/store")
+    store.append_rows(rows, "run")
+    folder = os.path.join(scratch_dir, "store", "ledger", "batch=run")
+    os.remove(os.path.join(folder, "_SUCCESS"))  # as if the writer had died between two files
+    assert not store.has_ledger_batch("run")
+    for _ in range(2):
+        store.append_rows(rows, "run")
+        assert store.recorded().count() == rows.count()
