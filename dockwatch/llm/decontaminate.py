@@ -8,6 +8,11 @@ be a name or not, and a sentence may start without a mark before it. So each tex
 has two templates, one with all capitalised words as names, and either may match.
 Where they match, the words behind the placeholders must correspond one to one,
 so that a changed question is found, and a chance run of placeholders is not.
+
+Windows made mostly of placeholders say little: in a table of numbers each would match
+every other. They are compared with the words themselves, and of equal ones in
+a text or question only the first is looked up. Questions made mostly of numbers are thus found
+by their exact text, and the others by their other windows.
 """
 
 from __future__ import annotations
@@ -35,12 +40,13 @@ UNITS = frozenset((
     "week", "weeks", "month", "months", "year", "years", "metre", "metres", "meter", "meters",
 ))
 NUMBER, UNIT, NAME, OTHER = 1, 2, 3, 4
+EXACT = 32
 DIGIT = re.compile(r"\d")
 PUNCTUATION = ".,;:!?\"'()[]{}*#&|<>`“”„«»…"
 
 
 class Words(dict):
-    """Word -> its template code. The last two bits mark capitals and sentence ends.
+    """Word -> its template code. The last two bits mark capitals and sentence ends, those from ``EXACT`` on the word itself.
 
     Codes 1 to 3 are placeholders. Words of the ``vocabulary`` have codes of their
     own, which are handed out to new words while it is ``open``; all others share one.
@@ -59,7 +65,7 @@ class Words(dict):
         if len(self) >= CACHED_WORDS:
             self.clear()
         if word.isalpha() and word.islower():
-            value = (UNIT if word in UNITS else self.code(word)) << 2
+            value = (UNIT if word in UNITS else self.code(word)) << 2 | self.code("=" + word) << EXACT
         else:
             bare = word.strip(PUNCTUATION)
             lowered = bare.lower()
@@ -70,60 +76,69 @@ class Words(dict):
             else:
                 code = self.code(lowered)
             value = code << 2 | bare[:1].isupper() << 1 | (word.rstrip("\"')”»")[-1:] in (".", "!", "?", ":"))
+            value |= self.code("=" + bare) << EXACT
         self[word] = value
         return value
 
 
-def templates(text: str, words: Words) -> tuple[list[str], tuple[np.ndarray, np.ndarray]]:
-    """(words, two templates) of a text: capitalised words are names unless they start a sentence, or always."""
+def templates(text: str, words: Words) -> tuple[list[str], tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """(words, two templates, exact words) of a text: capitalised words are names unless they start a sentence, or always."""
     split = text.split()
     coded = np.array(list(map(words.__getitem__, split)), np.int64)
-    code = coded >> 2
+    code, exact = (coded & (1 << EXACT) - 1) >> 2, coded >> EXACT
     capital = (coded & 2 > 0) & (code > NAME)
     name = capital.copy()
     name[1:] &= coded[:-1] & 1 == 0
     name[:1] = False
-    return split, (np.where(name, NAME, code), np.where(capital, NAME, code))
+    return split, (np.where(name, NAME, code), np.where(capital, NAME, code)), exact
 
 
-def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of each window of ``width`` codes."""
+def window_hashes(codes: np.ndarray, exact: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """(place, hash) of the windows of ``width`` words: of their template codes, or of the words where most are placeholders."""
     count = len(codes) - width + 1
     if count <= 0:
-        return np.zeros(0, np.uint64)
-    out = np.zeros(count, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    literal = np.cumsum(np.concatenate(([0], codes > NAME)))
+    few = 2 * (literal[width:] - literal[:-width]) < width
+    out = few.astype(np.uint64)
     for i in range(width):
-        out = (out ^ codes[i : i + count].view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        code = codes[i : i + count]
+        out = (out ^ np.where(few, exact[i : i + count], code).view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(32)
-    return out
+    _, first = np.unique(out[few], return_index=True)
+    place = np.sort(np.concatenate((np.flatnonzero(~few), np.flatnonzero(few)[first])))
+    return place, out[place]
 
 
 class Windows:
-    """An index of the windows of one width in templates, given as (item, codes)."""
+    """An index of the windows of one width in templates, given as (item, codes, exact words)."""
 
-    def __init__(self, width: int, coded: list[tuple[int, np.ndarray]]):
+    def __init__(self, width: int, coded: list[tuple[int, np.ndarray, np.ndarray]]):
         self.width = width
-        hashes = [window_hashes(codes, width) for _, codes in coded]
+        self.codes = {item: codes for item, codes, _ in coded}
+        places, hashes = zip(*(window_hashes(codes, exact, width) for _, codes, exact in coded))
         every = np.concatenate(hashes)
         order = np.argsort(every, kind="stable")
         self.hashes = every[order]
-        self.item = np.repeat([item for item, _ in coded], [len(h) for h in hashes])[order]
-        self.at = np.concatenate([np.arange(len(h)) for h in hashes])[order]
+        self.item = np.repeat([item for item, _, _ in coded], [len(h) for h in hashes])[order]
+        self.at = np.concatenate(places)[order]
         self.present = np.zeros(1 << 20, bool)
         self.present[(self.hashes & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
 
-    def aligned(self, codes: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """(item, shift) -> places in the item whose windows match the given codes, ``shift`` words further on."""
-        hashes = window_hashes(codes, self.width)
+    def aligned(self, codes: np.ndarray, exact: np.ndarray) -> Iterator[tuple[int, int, list[int]]]:
+        """(item, shift, places): places in the item whose windows match the given codes, ``shift`` words further on."""
+        place, hashes = window_hashes(codes, exact, self.width)
         maybe = np.flatnonzero(self.present[(hashes & np.uint64((1 << 20) - 1)).astype(np.int64)])
         low = np.searchsorted(self.hashes, hashes[maybe], side="left")
         high = np.searchsorted(self.hashes, hashes[maybe], side="right")
-        found = defaultdict(set)
-        for at, a, b in zip(maybe.tolist(), low.tolist(), high.tolist()):
-            for k in range(a, b):
-                start = int(self.at[k])
-                found[int(self.item[k]), at - start].update(range(start, start + self.width))
-        return found
+        size = high - low
+        own = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
+        for item, shift in set(zip(self.item[own].tolist(), (np.repeat(place[maybe], size) - self.at[own]).tolist())):
+            question = self.codes[item]
+            begin, end = max(0, -shift), min(len(question), len(codes) - shift)
+            same = question[begin:end] == codes[begin + shift : end + shift]
+            edges = np.flatnonzero(np.diff(same, prepend=False, append=False)) + begin
+            yield item, shift, [i for a, b in edges.reshape(-1, 2).tolist() if b - a >= self.width for i in range(a, b)]
 
 
 class Questions:
@@ -135,21 +150,21 @@ class Questions:
         self.ids = [item for item, _ in items]
         self.templates = [templates(text or "", known) for _, text in items]
         by_width = defaultdict(list)
-        for item, (split, _) in enumerate(self.templates):
+        for item, (split, *_) in enumerate(self.templates):
             by_width[min(WINDOW, len(split))].append(item)
         self.windows = [
-            (kind, Windows(width, [(item, self.templates[item][1][kind]) for item in own]))
+            (kind, Windows(width, [(item, self.templates[item][1][kind], self.templates[item][2]) for item in own]))
             for width, own in by_width.items() if width for kind in (0, 1)
         ]
 
     def leaks(self, text: str, words: Words) -> list[tuple[int, int, int, int, bool]]:
         """(item id, matching words, first word, last word + 1, changed) of every question found in a text."""
-        split, coded = templates(text, words)
+        split, coded, exact = templates(text, words)
         best: dict[int, tuple] = {}
         for kind, windows in self.windows:
-            for (item, shift), places in windows.aligned(coded[kind]).items():
-                question, question_codes = self.templates[item]
-                kept, changed = self.consistent(question, question_codes[kind], split, shift, sorted(places))
+            for item, shift, places in windows.aligned(coded[kind], exact):
+                question, question_codes, _ = self.templates[item]
+                kept, changed = self.consistent(question, question_codes[kind], split, shift, places)
                 if len(kept) >= min(MIN_WORDS, len(question)) and len(kept) - changed >= MIN_LITERAL * len(kept):
                     found = (self.ids[item], len(kept), kept[0] + shift, kept[-1] + shift + 1, changed > 0)
                     best[item] = max(best.get(item, found), found, key=lambda f: (f[1], -f[2]))

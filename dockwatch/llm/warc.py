@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VERSION = b"WARC/1.1"
-SKIPPED = re.compile(r"(?is)<!--.*?-->|<(script|style|template|noscript|svg)\b[^>]*>.*?</\1\s*>|<head\b[^>]*>.*?</head\s*>")
-BREAKS = re.compile(r"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>")
+HIDDEN = re.compile(r"(?i)<!--|<(script|style|template|noscript|svg|head|title)\b")  # what begins a part that isn't shown
+ENDS = {name: re.compile(rf"(?i)</{name}\s*+>") for name in ("script", "style", "template", "noscript", "svg", "head", "title")} | {"": re.compile("-->")}
+BREAKS = re.compile(r"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b")
 TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
-TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title\s*>")
 BLANKS = re.compile(r"[^\S\n]+")
 CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 PIECE = 1 << 16  # compressed bytes read at a time, so that those before a fault are kept
@@ -123,9 +123,34 @@ def decoded(payload: bytes, codings: str) -> bytes | None:
     return payload
 
 
+def hidden_parts(page: str, names: tuple[str, ...]) -> Iterator[tuple[int, int, int, int]]:
+    """(start, content start, content end, end) of comments (named "") and elements, from left to right.
+
+    An end that was looked for in vain isn't looked for again, so broken pages take no longer than others.
+    """
+    at, without_end = 0, set()
+    while begin := HIDDEN.search(page, at):
+        at, name = begin.end(), (begin[1] or "").lower()
+        if name not in names or name in without_end:
+            continue
+        inner = page.find(">", at) + 1 if name else at
+        end = ENDS[name].search(page, inner) if inner else None
+        if end:
+            yield begin.start(), inner, end.start(), end.end()
+            at = end.end()
+        else:
+            without_end.add(name)
+
+
 def readable_text(page: str) -> str:
     """The text of an HTML page, one line per block, without scripts, styles and comments."""
-    text = TAG.sub("", BREAKS.sub("\n", SKIPPED.sub(" ", page).replace("\r", "\n").replace("\n", " ")))
+    shown, at = [], 0
+    for start, _, _, end in hidden_parts(page, ("", "script", "style", "template", "noscript", "svg", "head")):
+        shown.append(page[at:start])
+        at = end
+    text = " ".join([*shown, page[at:]]).replace("\r", " ").replace("\n", " ")
+    last = text.rfind(">") + 1  # no tag ends after it
+    text = TAG.sub(lambda tag: "\n" if BREAKS.match(tag[0]) else "", text[:last]) + text[last:]
     return LINES.sub("\n", BLANKS.sub(" ", html.unescape(text))).strip()
 
 
@@ -164,8 +189,8 @@ def derive(page_id: int | None, record: bytes | None) -> list[tuple]:
         pass
     elif media in ("text/html", "application/xhtml+xml"):
         page = charset_text(body, kind)
-        found = TITLE.search(page)
-        title = " ".join(html.unescape(found[1]).split()) if found else ""
+        _, start, end, _ = next(hidden_parts(page, ("title",)), (0, 0, 0, 0))
+        title = " ".join(html.unescape(page[start:end]).split())
         text = readable_text(page)
     elif media == "text/plain":
         text = charset_text(body, kind)

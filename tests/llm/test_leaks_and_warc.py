@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
+import time
 import zlib
 
 import pytest
 from dockwatch.llm.decontaminate import Questions, Words, leaks
-from dockwatch.llm.warc import derive, derived_records, format_record, parse_record
+from dockwatch.llm.warc import derive, derived_records, format_record, parse_record, readable_text
 
 QUESTION = "A farmer named Anna has 12 apples and gives 5 apples to Bert before noon, so how many apples does Anna keep?"
 
@@ -93,3 +95,31 @@ def test_derived_records(spark):
         assert (own["warc-refers-to"], own["warc-target-uri"], row.digest_holds) == ("<urn:uuid:1>", "http://a.example/", True)
         assert len(block) == int(own["content-length"]) + 4
     assert b"http-x-own: 1" in bytes(found["metadata"].warc) and b"title: A & B" in bytes(found["metadata"].warc)
+
+
+@pytest.mark.parametrize("part", ["<a", "<a <p>", "<script", "<script>", "<!--", "<head><title>", "</script ", "<svg></sv", "&amp", "a < b > c "])
+def test_broken_pages_take_seconds(part):
+    started = time.monotonic()
+    text = "<p>Bees</p>" + part * (5_000_000 // len(part))
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + text.encode()
+    rows = derive(1, format_record([("WARC-Type", "response"), ("WARC-Record-ID", "<urn:uuid:1>")], http))
+    assert rows[1][8].startswith("Bees") and time.monotonic() - started < 20
+
+
+def test_hidden_parts_of_pages():
+    page = "<HEAD ><title>T</title>x</head>A<!-- <p> -->B<Script a='>'>c</script >D<style>e</style>F<p>G<b>H</b> < I<br/>J <!-- K"
+    assert readable_text(page) == "A B D F\nGH < I\nJ <!-- K"
+
+
+def test_tables_of_numbers_take_seconds():
+    # made-up numbers
+    draw = random.Random(1)
+    numbers = lambda n, top: " ".join(str(draw.randrange(top)) for _ in range(n))
+    tables = [numbers(40, 10**6) for _ in range(50)]
+    questions = Questions([(i, t) for i, t in enumerate(tables)] + [(99, "0 " * 40)])
+    words = Words(questions.vocabulary)
+    started = time.monotonic()
+    for text in (numbers(1_500_000, 10**6), "0 " * 2_000_000, "7 8 " * 1_000_000):
+        found = {leak[0]: leak for leak in questions.leaks(f"{text} {tables[3]} {text[:100]}", words)}
+        assert found[3][1] == 40 and not found[3][4] and set(found) <= {3, 99}
+    assert time.monotonic() - started < 60
