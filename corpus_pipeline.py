@@ -10,29 +10,41 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwatch.llm import decontaminate, pieces, repeats, simhash, toxicity
 from dockwatch.llm.common import checkpointed, table
 
 
-def _all_but(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is not in ``rejected`` (rejected_id); rows without an id stay."""
-    return docs.join(rejected, docs["doc_id"] == rejected["rejected_id"], "left_anti")
+def row_key(docs: DataFrame) -> Column:
+    """A number for each row's id and text, so that decisions hold for rows without an id, and only for one of two rows with the same."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
+def by_key(docs: DataFrame) -> DataFrame:
+    """Ids and texts as the operators read them, with ``row_key`` as the id."""
+    return docs.select(row_key(docs).alias("doc_id"), "text")
+
+
+def all_but(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose key is not in ``rejected`` (doc_id)."""
+    rejected = rejected.select(F.col("doc_id").alias("_rejected"))
+    return docs.join(rejected, row_key(docs) == rejected["_rejected"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    scored = toxicity.toxicity(docs, toxicity.learned(spark, tables_dir))
-    return _all_but(docs, scored.where(F.col("score") >= toxicity.TOXIC).select(F.col("doc_id").alias("rejected_id")))
+    scored = toxicity.toxicity(by_key(docs), toxicity.learned(spark, tables_dir))
+    return all_but(docs, scored.where(F.col("score") >= toxicity.TOXIC))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each SimHash component; of rows repeated with id and text, one stays."""
-    found = simhash.near_duplicates(docs)
-    rejected = found.where("doc_id <> component_id").select(F.col("doc_id").alias("rejected_id"))
-    return _all_but(docs, rejected).dropDuplicates(["doc_id", "text"])
+    """The document with the smallest id of each SimHash component, one without an id only where all lack one."""
+    found = simhash.near_duplicates(by_key(docs)).select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    members = docs.select(row_key(docs).alias("_key"), F.struct(docs["doc_id"].isNull(), docs["doc_id"]).alias("_id")).join(found, "_key")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("_id", "_key")).alias("first")).select(F.col("first._key").alias("_kept"))
+    return docs.join(kept, row_key(docs) == kept["_kept"], "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,8 +59,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without benchmark questions."""
-    found = decontaminate.leaks(docs, table(spark, tables_dir, "benchmark"))
-    return _all_but(docs, found.select(F.col("doc_id").alias("rejected_id")))
+    found = decontaminate.leaks(by_key(docs), table(spark, tables_dir, "benchmark"))
+    return all_but(docs, found)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
