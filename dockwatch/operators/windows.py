@@ -12,9 +12,8 @@ the parallelism of the job.  The operators here instead:
 * the same pass carries running sums and running maxima (``sum_cols``,
   ``max_cols``), which also gives an as-of lookup: the latest event before
   each row is a running maximum over a merged, time-ordered stream.
-* ``frame_rows``: row-count frames (``n`` preceding, ``m`` following) by
-  sending each row to the positions it belongs to, then one grouped
-  aggregation on (group, position), which is evenly spread.
+* ``neighbours``: the rows just before and after each one, from its own bucket
+  and from the edges of the buckets around it.
 * time-range frames as differences of running totals over time slices (``trailing_window``).
 """
 
@@ -116,31 +115,45 @@ def positions(
     return out.drop(*drop)
 
 
-def frame_rows(
-    positioned: DataFrame,
-    group_cols: list[str],
-    preceding: int,
-    following: int,
-    payload: list[str],
+def neighbours(
+    df: DataFrame, group_cols: list[str], order: list[Column], buckets: dict[str, Column], payload: list[str], before: int = 0, after: int = 0
 ) -> DataFrame:
-    """Rows of each row's frame, as (group, ``_target``, ``_offset``, payload...).
+    """Add ``_before`` and ``_after``: up to so many rows next to each row of its group, in order, as structs of ``payload``.
 
-    ``_offset`` is the frame row's place relative to the target (negative =
-    before).  Each row is copied ``preceding + following + 1`` times; the
-    copies are keyed by (group, target position), which spreads evenly.
+    ``buckets`` are those of ``positions``, in ascending order. Each row looks around in its own
+    bucket, which costs one shuffle. Only the edges of buckets, one row for each, are
+    carried over to the next and the previous ones.
     """
-    offsets = F.sequence(F.lit(-following), F.lit(preceding))
-    copies = positioned.select(
-        *group_cols,
-        "_pos",
-        "_group_rows",
-        *payload,
-        F.explode(offsets).alias("_shift"),
+    bucket = F.struct(*(F.col(c) if c in df.columns else buckets[c].alias(c) for c in [*group_cols, *buckets]))
+    row = F.struct(*payload)
+    within = Window.partitionBy("_bucket").orderBy(*order)
+    near = df.withColumn("_bucket", bucket).withColumns({
+        "_before": F.collect_list(row).over(within.rowsBetween(-before, -1)) if before else F.array().cast(f"array<struct<{_ddl(df, payload)}>>"),
+        "_after": F.collect_list(row).over(within.rowsBetween(1, after)) if after else F.array().cast(f"array<struct<{_ddl(df, payload)}>>"),
+        "_first": F.row_number().over(within) == 1,
+        "_last": F.lead(F.lit(False), 1, True).over(within),
+    })
+    last_rows = F.concat("_before", F.array(row))
+    edges = near.where("_first or _last").groupBy("_bucket").agg(
+        F.first(F.when(F.col("_first"), F.slice(F.concat(F.array(row), "_after"), 1, max(after, 1))), ignorenulls=True).alias("_head"),
+        F.first(F.when(F.col("_last"), F.slice(last_rows, F.greatest(F.size(last_rows) - before + 1, F.lit(1)), max(before, 1))), ignorenulls=True).alias("_tail"),
     )
-    copies = copies.withColumn("_target", F.col("_pos") + F.col("_shift")).where(
-        (F.col("_target") >= 0) & (F.col("_target") < F.col("_group_rows"))
+    along = Window.partitionBy(*(F.col(f"_bucket.{c}") for c in group_cols)).orderBy(*(F.col(f"_bucket.{c}").asc_nulls_first() for c in buckets))
+    carried = edges.select(
+        F.col("_bucket").alias("_edge"),
+        F.flatten(F.collect_list("_tail").over(along.rowsBetween(-max(before, 1), -1))).alias("_earlier"),
+        F.flatten(F.collect_list("_head").over(along.rowsBetween(1, max(after, 1)))).alias("_later"),
     )
-    return copies.withColumn("_offset", -F.col("_shift")).drop("_shift")
+    joined = near.join(carried, F.col("_bucket") == F.col("_edge"))
+    rows_before, rows_after = F.concat("_earlier", "_before"), F.concat("_after", "_later")
+    return joined.withColumns({
+        "_before": F.slice(rows_before, F.greatest(F.size(rows_before) - before + 1, F.lit(1)), before),
+        "_after": F.slice(rows_after, 1, after),
+    }).select(*df.columns, "_before", "_after")
+
+
+def _ddl(df: DataFrame, columns: list[str]) -> str:
+    return ",".join(f"{c}:{df.schema[c].dataType.simpleString()}" for c in columns)
 
 
 # --------------------------------------------------------------------------- damage rows
@@ -155,47 +168,29 @@ def _damage_rows(tran_log: DataFrame, tran_type: str = "183") -> DataFrame:
 def damage_gap_lag(tran_log: DataFrame) -> DataFrame:
     """Time since the previous damage of the same item at the same site (and the next one)."""
     rows = _damage_rows(tran_log).select("tran_id", "load_ts", "wh_id", "item_number", "start_tran_date_time")
-    group = ["wh_id", "item_number"]
-    placed = positions(rows, group, [F.col(c).asc_nulls_first() for c in DAMAGE_ORDER], day_bucket("start_tran_date_time"))
-    frame = frame_rows(placed, group, 1, 1, ["tran_id", "load_ts", "start_tran_date_time"])
-    own = F.struct("tran_id", "load_ts", "start_tran_date_time")
-    per_row = frame.groupBy(*group, "_target").agg(
-        F.max(F.when(F.col("_offset") == 0, own)).alias("me"),
-        F.max(F.when(F.col("_offset") == -1, F.col("start_tran_date_time"))).alias("prev_time"),
-        F.max(F.when(F.col("_offset") == 1, F.col("start_tran_date_time"))).alias("next_time"),
-    )
-    return per_row.select(
-        F.col("me.tran_id").alias("tran_id"),
-        F.col("me.load_ts").alias("load_ts"),
-        "wh_id",
-        "item_number",
-        F.col("me.start_tran_date_time").alias("start_tran_date_time"),
-        "prev_time",
-        seconds_between(F.col("me.start_tran_date_time"), F.col("prev_time")).cast(LongType()).alias("gap_seconds"),
-        "next_time",
+    order = [F.col(c).asc_nulls_first() for c in DAMAGE_ORDER]
+    near = neighbours(rows, ["wh_id", "item_number"], order, day_bucket("start_tran_date_time"), ["start_tran_date_time"], before=1, after=1)
+    at = lambda side: F.try_element_at(side, F.lit(1))["start_tran_date_time"]
+    return near.select(
+        *rows.columns,
+        at("_before").alias("prev_time"),
+        seconds_between(F.col("start_tran_date_time"), at("_before")).cast(LongType()).alias("gap_seconds"),
+        at("_after").alias("next_time"),
     )
 
 
 def rolling_item_damage_rows(tran_log: DataFrame, rows_back: int = 4) -> DataFrame:
     """Mean damaged quantity over each item's current and ``rows_back`` preceding damage rows."""
     rows = _damage_rows(tran_log).select("tran_id", "load_ts", "item_number", "start_tran_date_time", "tran_qty")
-    group = ["item_number"]
-    placed = positions(rows, group, [F.col(c).asc_nulls_first() for c in DAMAGE_ORDER], day_bucket("start_tran_date_time"))
-    frame = frame_rows(placed, group, rows_back, 0, ["tran_id", "load_ts", "start_tran_date_time", "tran_qty"])
-    own = F.struct("tran_id", "load_ts", "start_tran_date_time")
-    per_row = frame.groupBy(*group, "_target").agg(
-        F.max(F.when(F.col("_offset") == 0, own)).alias("me"),
-        F.avg("tran_qty").alias("avg_qty_5"),
-        F.count(F.lit(1)).cast(IntegerType()).alias("rows_in_frame"),
-    )
-    return per_row.select(
-        F.col("me.tran_id").alias("tran_id"),
-        F.col("me.load_ts").alias("load_ts"),
-        "item_number",
-        F.col("me.start_tran_date_time").alias("start_tran_date_time"),
-        F.col("avg_qty_5").cast(DoubleType()),
-        "rows_in_frame",
-    )
+    order = [F.col(c).asc_nulls_first() for c in DAMAGE_ORDER]
+    near = neighbours(rows, ["item_number"], order, day_bucket("start_tran_date_time"), ["tran_qty"], before=rows_back)
+    frame = F.concat(F.col("_before")["tran_qty"], F.array("tran_qty"))
+    known = F.filter(frame, lambda qty: qty.isNotNull())
+    total = F.aggregate(known, F.lit(0).cast("long"), lambda x, qty: x + qty)
+    return near.select(
+        "tran_id", "load_ts", "item_number", "start_tran_date_time",
+        F.try_divide(total.cast(DoubleType()), F.size(known)).alias("avg_qty_5"), F.size(frame).alias("rows_in_frame"),
+    )
 
 
 def trailing_window(
@@ -365,29 +360,24 @@ def rolling_qty_cost_corr(ledger: DataFrame, rows: int = 10) -> DataFrame:
     Null unless the frame is full and both columns vary in it; the ratio is
     a guarded division, so a constant frame gives null rather than an error.
     """
-    placed = positions(ledger, ["wh_id"], _ledger_order(), day_bucket("start_tran_date_time"))
-    payload = ["po_number", "item_number", "start_tran_date_time", "total_units", "total_damage_cost"]
-    frame = frame_rows(placed, ["wh_id"], rows - 1, 0, payload)
-    own = F.struct("po_number", "item_number", "start_tran_date_time")
-    x, y = F.col("total_units").cast(DoubleType()), F.col("total_damage_cost")
-    per_row = frame.groupBy("wh_id", "_target").agg(
-        F.max(F.when(F.col("_offset") == 0, own)).alias("me"),
-        F.count(F.lit(1)).alias("n"),
-        F.covar_pop(x, y).alias("cov"),
-        F.stddev_pop(x).alias("sx"),
-        F.stddev_pop(y).alias("sy"),
-    )
-    corr = F.when(
-        (F.col("n") == rows) & (F.col("sx") > 0) & (F.col("sy") > 0),
-        F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")),
-    )
-    return per_row.select(
-        "wh_id",
-        F.col("me.po_number").alias("po_number"),
-        F.col("me.item_number").alias("item_number"),
-        F.col("me.start_tran_date_time").alias("start_tran_date_time"),
-        corr.cast(DoubleType()).alias("corr_10"),
-    )
+    values = ["total_units", "total_damage_cost"]
+    near = neighbours(ledger, ["wh_id"], _ledger_order(), day_bucket("start_tran_date_time"), values, before=rows - 1)
+    add = lambda numbers: F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+    def centred(name: str) -> Column:
+        """Distances from the mean; measured from the row's own value first, so that equal values give zeros."""
+        own = F.col(name).cast(DoubleType())
+        shifted = F.transform(F.concat(F.col("_before")[name], F.array(name)), lambda v: v.cast(DoubleType()) - own)
+        return F.transform(shifted, lambda v: v - add(shifted) / rows)
+
+    x, y = (centred(name) for name in values)
+    product = lambda a, b: add(F.zip_with(a, b, lambda p, q: p * q))
+    spread = F.sqrt(product(x, x)) * F.sqrt(product(y, y))
+    full = F.size("_before") == rows - 1
+    return near.select(
+        "wh_id", "po_number", "item_number", "start_tran_date_time",
+        F.when(full & (spread > 0), F.try_divide(product(x, y), spread)).alias("corr_10"),
+    )
 
 
 def ledger_listing_ordered(ledger: DataFrame) -> DataFrame:

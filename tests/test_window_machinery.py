@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from dockwatch.operators.windows import day_bucket, frame_rows, positions, trailing_window
+from dockwatch.operators.windows import day_bucket, neighbours, positions, trailing_window
 
 SCHEMA = "g string, ts timestamp_ntz, k long, v long"
 
@@ -53,29 +53,16 @@ def test_positions_and_running_sums(spark, seed):
 def test_row_frames_match_rolling(spark, seed):
     rows = _rows(seed)
     df = spark.createDataFrame(rows, SCHEMA)
-    placed = positions(df, ["g"], [F.col("ts").asc(), F.col("k").asc()], day_bucket("ts"))
-    frame = frame_rows(placed, ["g"], 3, 1, ["k", "v"])
-    got = (
-        frame.groupBy("g", "_target")
-        .agg(
-            F.max(F.when(F.col("_offset") == 0, F.col("k"))).alias("k"),
-            F.sum("v").alias("s"),
-            F.count(F.lit(1)).alias("n"),
-        )
-        .toPandas()
-    )
+    near = neighbours(df, ["g"], [F.col("ts").asc(), F.col("k").asc()], day_bucket("ts"), ["k", "v"], before=3, after=1)
+    got = near.select("k", F.concat("_before", F.array(F.struct("k", "v")), "_after").alias("frame")).collect()
     ref = pd.DataFrame(rows, columns=["g", "ts", "k", "v"]).sort_values(["g", "ts", "k"]).reset_index(drop=True)
     out = {}
     for _, part in ref.groupby("g"):
         part = part.reset_index(drop=True)
         for i in range(len(part)):
             window = part.iloc[max(0, i - 3) : i + 2]
-            vals = window["v"].dropna()
-            out[part.loc[i, "k"]] = (vals.sum() if len(vals) else None, len(window))
-    for _, r in got.iterrows():
-        s, n = out[r["k"]]
-        assert n == r["n"]
-        assert (s is None and pd.isna(r["s"])) or s == r["s"]
+            out[part.loc[i, "k"]] = [(k, None if pd.isna(v) else v) for k, v in zip(window["k"], window["v"])]
+    assert {r.k: [tuple(f) for f in r.frame] for r in got} == out and len(got) == len(rows)
 
 
 @pytest.mark.parametrize("seed", [6, 7])
