@@ -59,24 +59,18 @@ def measured(docs: DataFrame) -> DataFrame:
             f"case when size(words) > {WINDOW} then transform(arrays_zip({starts}), w -> xxhash64(w)) else array() end"
         ),
     )
-    # where a window repeats: positions in the order of their windows' hashes, with the hash in the upper bits
-    low_bits = F.expr("length(bin(size(windows)))")
-    rows = with_computed(rows, low=F.when(F.size(F.array_distinct("windows")) < F.size("windows"), low_bits))
+    # where a window repeats: the windows' hashes in order, each with its position
+    rows = with_computed(rows, repeats=F.size(F.array_distinct("windows")) < F.size("windows"))
     rows = with_computed(
         rows,
-        ordered=F.expr(
-            "case when low is not null then sort_array(transform(windows,"
-            " (w, i) -> shiftleft(shiftrightunsigned(w, low), low) | i)) else array() end"
-        ),
+        ordered=F.expr("sort_array(transform(if(repeats, windows, array()), (w, i) -> struct(w as hash, i as at)))"),
     )
     # positions of windows that equal a neighbour in that order, then the words from each to the next one, five at most
     places = with_computed(
         rows,
         places=F.expr(
             "sort_array(transform(filter(ordered, (o, k) ->"
-            " shiftrightunsigned(o, low) <=> shiftrightunsigned(get(ordered, k - 1), low)"
-            " or shiftrightunsigned(o, low) <=> shiftrightunsigned(get(ordered, k + 1), low)),"
-            " o -> int(o & (shiftleft(1L, low) - 1))))"
+            " o.hash <=> get(ordered, k - 1).hash or o.hash <=> get(ordered, k + 1).hash), o -> o.at))"
         ),
     )
     covered = F.expr(
