@@ -52,6 +52,19 @@ class EpisodeParts:
         yield pa.table(columns, [field.split()[0] for field in PART.split(", ")])
 
 
+def priced_incidents(t: Tables, cfg: DetectionConfig) -> DataFrame:
+    """Counted damage over the whole history per site, order, item and second: rows, units and exact cost, each row once."""
+    costs = highest_latest_cost(t.po_lines).select(F.col("product_part_number").alias("item_number"), "unit_cost")
+    return (
+        of_counted_orders(damaged_receipts(t.tran_log, cfg), t, cfg)
+        .groupBy("wh_id", "item_number", "control_number", "start_tran_date_time")
+        .agg(F.count(F.lit(1)).alias("damage_rows"), F.sum("tran_qty").alias("units"))
+        .join(costs, "item_number", "left")
+        .withColumn("cost", (F.col("units") * F.col("unit_cost")).cast(EXACT_MONEY))
+        .drop("unit_cost")
+    )
+
+
 def damage_episodes(t: Tables, cfg: DetectionConfig, gap: dt.timedelta = dt.timedelta(hours=8)) -> DataFrame:
     """Episodes of counted damage per site and item over the whole history.
 
@@ -60,18 +73,9 @@ def damage_episodes(t: Tables, cfg: DetectionConfig, gap: dt.timedelta = dt.time
     """
     at = F.col("start_tran_date_time")
     micros = gap // dt.timedelta(microseconds=1)
-    costs = highest_latest_cost(t.po_lines).select(F.col("product_part_number").alias("item_number"), "unit_cost")
-    incidents = (
-        of_counted_orders(damaged_receipts(t.tran_log, cfg), t, cfg)
-        .groupBy("wh_id", "item_number", "control_number", "start_tran_date_time")
-        .agg(F.count(F.lit(1)).alias("damage_rows"), F.sum("tran_qty").alias("units"))
-        .join(costs, "item_number", "left")
-        .withColumn("cost", (F.col("units") * F.col("unit_cost")).cast(EXACT_MONEY))
-        .select(
-            "wh_id", "item_number", at.alias("first"), at.alias("last"), "damage_rows", F.col("units").cast("decimal(38,0)").alias("units"),
-            F.col("cost").alias("damage_cost"), F.col("cost").alias("largest_incident_cost"),
-            F.lit(micros).alias("gap"), F.to_date(at).alias("day"),
-        )
+    incidents = priced_incidents(t, cfg).select(
+        "wh_id", "item_number", at.alias("first"), at.alias("last"), "damage_rows", F.col("units").cast("decimal(38,0)").alias("units"),
+        F.col("cost").alias("damage_cost"), F.col("cost").alias("largest_incident_cost"), F.lit(micros).alias("gap"), F.to_date(at).alias("day"),
     )
     parts = EpisodeParts(incidents.asTable().partitionBy("wh_id", "item_number", "day").orderBy("first"))
     in_time = Window.partitionBy("wh_id", "item_number").orderBy("first")
