@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -65,18 +65,19 @@ class Words(dict):
         if len(self) >= CACHED_WORDS:
             self.clear()
         if word.isalpha() and word.islower():
-            value = (UNIT if word in UNITS else self.code(word)) << 2 | self.code("=" + word) << EXACT
+            exact = self.code(word)
+            value = (UNIT if word in UNITS else exact) << 2 | exact << EXACT
         else:
             bare = word.strip(PUNCTUATION)
             lowered = bare.lower()
+            exact = self.code(lowered)
             if not bare.isalpha() and DIGIT.search(bare):
                 code = NUMBER
             elif lowered in UNITS or word in UNITS:
                 code = UNIT
             else:
-                code = self.code(lowered)
-            value = code << 2 | bare[:1].isupper() << 1 | (word.rstrip("\"')”»")[-1:] in (".", "!", "?", ":"))
-            value |= self.code("=" + bare) << EXACT
+                code = exact
+            value = code << 2 | bare[:1].isupper() << 1 | (word.rstrip("\"')”»")[-1:] in (".", "!", "?", ":")) | exact << EXACT
         self[word] = value
         return value
 
@@ -98,16 +99,33 @@ def window_hashes(codes: np.ndarray, exact: np.ndarray, width: int) -> tuple[np.
     count = len(codes) - width + 1
     if count <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    literal = np.cumsum(np.concatenate(([0], codes > NAME)))
-    few = 2 * (literal[width:] - literal[:-width]) < width
-    out = few.astype(np.uint64)
-    for i in range(width):
-        code = codes[i : i + count]
-        out = (out ^ np.where(few, exact[i : i + count], code).view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-        out ^= out >> np.uint64(32)
-    _, first = np.unique(out[few], return_index=True)
-    place = np.sort(np.concatenate((np.flatnonzero(~few), np.flatnonzero(few)[first])))
-    return place, out[place]
+
+    def hashed(words: Iterable[np.ndarray], out: np.ndarray) -> np.ndarray:
+        for word in words:
+            out = (out ^ word.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            out ^= out >> np.uint64(32)
+        return out
+
+    out, place = hashed((codes[i : i + count] for i in range(width)), np.zeros(count, np.uint64)), np.arange(count)
+    slots = np.flatnonzero(codes <= NAME)
+    if 2 * len(slots) <= width:
+        return place, out
+    # a window has more than half slots where the slot half a width further on still lies in it
+    near = slots[width // 2 :] - slots[: len(slots) - width // 2]
+    crowded = np.flatnonzero(near < width)
+    if not len(crowded):
+        return place, out
+    edges = np.zeros(len(codes) + 1, np.int64)
+    np.add.at(edges, np.maximum(slots[crowded + width // 2] - width + 1, 0), 1)
+    np.add.at(edges, slots[crowded] + 1, -1)
+    few = np.cumsum(edges)[:count] > 0
+    own = np.flatnonzero(few)
+    # words that no question has can't match
+    own = own[(exact[own] != OTHER) & (exact[own + width - 1] != OTHER)]
+    if not len(own):
+        return place[~few], out[~few]
+    by_words, first = np.unique(hashed((exact[own + i] for i in range(width)), np.ones(len(own), np.uint64)), return_index=True)
+    return np.concatenate((place[~few], own[first])), np.concatenate((out[~few], by_words))
 
 
 class Windows:
