@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwatch.llm.common import table
+from dockwatch.llm.common import checkpointed, table
 
 #: (host, path prefix, verdict)
 RULES = (
@@ -28,7 +28,7 @@ RULES = (
 #: Words in host names that mark a URL as unwanted when no other labels are at hand.
 UNWANTED_WORDS = ("ads", "adult", "bets", "casino", "pills", "spam")
 SAMPLE = 20_000  # labelled URLs to learn from, at most
-SUFFIXES = 200  # last host labels with statistics of their own, at most; the rest share the overall rate
+BROADCAST_SUFFIXES = 100_000  # last host labels whose statistics are sent to all tasks, at most; more are joined by a shuffle
 TREES, DEPTH = 10, 3
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FEATURES = (
@@ -84,34 +84,35 @@ def lexical_features(urls: DataFrame) -> DataFrame:
 class UrlModel:
     """Trees and suffix statistics learned from labelled URLs (url, label: 1 for unwanted).
 
-    At most ``SAMPLE`` URLs are used, those with the smallest hashes. With
-    labels of one kind only, or none, every URL gets the share of unwanted ones.
+    The trees learn from ``SAMPLE`` URLs at most, those with the smallest hashes;
+    the statistics of suffixes, the last labels of hosts, are those of all
+    labelled URLs. With labels of one kind only, or none, every URL gets the share
+    of unwanted ones.
     """
 
     def __init__(self, labelled: DataFrame):
         named = labelled.where("url is not null and label is not null").select(
             "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), F.col("label").cast("double").alias("label")
         )
-        sample = lexical_features(named.orderBy(F.xxhash64("url"), "url", "label").limit(SAMPLE)).cache()
-        total = sample.agg(F.count("*").alias("n"), F.coalesce(F.avg("label"), F.lit(0.0)).alias("rate")).first()
+        by_suffix = checkpointed(
+            named.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(F.count("*").alias("n"), F.sum("label").alias("bad"))
+        )
+        total = by_suffix.agg(F.count("*").alias("suffixes"), F.coalesce(F.sum("bad") / F.sum("n"), F.lit(0.0)).alias("rate")).first()
         self.rate, self.trees = total["rate"], None
-        by_suffix = sample.groupBy("suffix").agg(F.count("*").alias("n"), F.sum("label").alias("bad"))
         # ten URLs of the overall kind are added to each suffix, so that rare ones stay near the average
-        self.suffix_rates = {
-            r["suffix"]: (r["bad"] + 10 * self.rate) / (r["n"] + 10)
-            for r in by_suffix.orderBy(F.desc("n"), "suffix").limit(SUFFIXES).collect()
-        }
+        self.suffix_rates = by_suffix.select("suffix", ((F.col("bad") + 10 * self.rate) / (F.col("n") + 10)).alias("suffix_rate"))
+        if total["suffixes"] <= BROADCAST_SUFFIXES:
+            self.suffix_rates = F.broadcast(self.suffix_rates)
         if 0 < self.rate < 1:
-            learner = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, checkpointInterval=-1)
-            self.trees = learner.fit(self._vectors(sample).select("features", "label"))
-        sample.unpersist()
+            sample = lexical_features(named.orderBy(F.xxhash64("url"), "url", "label").limit(SAMPLE)).cache()
+            if sample.agg(F.count_distinct("label")).first()[0] == 2:
+                learner = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, checkpointInterval=-1)
+                self.trees = learner.fit(self._vectors(sample).select("features", "label"))
+            sample.unpersist()
 
     def _vectors(self, featured: DataFrame) -> DataFrame:
-        rate = F.lit(self.rate)
-        if self.suffix_rates:
-            known = F.create_map(*(F.lit(x) for pair in self.suffix_rates.items() for x in pair))
-            rate = F.coalesce(F.try_element_at(known, F.col("suffix")), rate)
-        return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(featured.withColumn("suffix_rate", rate))
+        rated = featured.join(self.suffix_rates, "suffix", "left").fillna(self.rate, ["suffix_rate"])
+        return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rated)
 
     def score(self, urls: DataFrame) -> DataFrame:
         """``urls`` (url, host, path and others) with ``unwanted``, the chance from 0 to 1 that a URL is."""

@@ -45,3 +45,16 @@ def test_url_parts_and_rules(spark):
     for page, _, host, path, rule, verdict in cases:
         row = found[page]
         assert (row.host, row.path, row.rule) == (host, path, rule) and row.verdict in ((verdict,) if verdict else ("allow", "block"))
+
+
+def test_every_suffix_has_its_own_rate(spark, monkeypatch):
+    # made-up labels: each of 300 suffixes has wanted or unwanted pages only
+    labelled = spark.createDataFrame([(f"http://host{k}.s{i}/", i % 2) for i in range(300) for k in range(10)], "url string, label int")
+    for most in (100_000, 10):
+        monkeypatch.setattr(urls, "BROADCAST_SUFFIXES", most)
+        model = urls.UrlModel(labelled)
+        rates = {r.suffix: r.suffix_rate for r in model.suffix_rates.collect()}
+        assert len(rates) == 300 and all(rate == (0.75 if int(suffix[1:]) % 2 else 0.25) for suffix, rate in rates.items())
+        fresh = spark.createDataFrame([(i, f"http://new.s{i}/", "") for i in range(300)], "page_id long, url string, suffix string")
+        found = {r.page_id: r.verdict for r in urls.judge_urls(fresh, labelled, ()).collect()}
+        assert found == {i: "block" if i % 2 else "allow" for i in range(300)}
