@@ -131,7 +131,7 @@ def links(nodes: DataFrame) -> DataFrame:
     keys = keyed(nodes)
     sizes = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     shared = keys.join(sizes, "key")
-    few = shared.where(F.col("members") <= CROWDED)
+    few = shared.where(F.col("members") <= CROWDED).hint("merge")
     pairs = (
         few.select("key", F.col("fp").alias("low"))
         .join(few.select("key", F.col("fp").alias("high")), "key")
