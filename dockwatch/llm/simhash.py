@@ -127,8 +127,11 @@ def links(nodes: DataFrame) -> DataFrame:
     crowded key no pairs are built: every fingerprint visits itself and its 64
     neighbours at one bit. Two fingerprints are at most two bits apart exactly
     when they visit a common place, and a place has at most 65 visitors.
+
+    Spark expects as many keys as fingerprints, though there are some fifteen
+    times more, and would broadcast them. The hints keep these joins distributed.
     """
-    keys = keyed(nodes)
+    keys = keyed(nodes).hint("merge")
     sizes = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     shared = keys.join(sizes, "key")
     few = shared.where(F.col("members") <= CROWDED).hint("merge")

@@ -45,6 +45,12 @@ def test_links_connect_what_is_two_bits_apart(spark):
     assert groups(find) == groups(lambda f: root.get(signed(f), signed(f)))
 
 
+def test_keys_are_never_broadcast(spark, capsys):
+    links(spark.range(4).withColumnRenamed("id", "fp")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_rows(spark):
     rows = [(5, "a b c d", 1), (3, "A B c d", 1), (3, "a b c d", 1), (8, None, 1), (None, "", 1), (9, "other words stand here", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, fp int")
