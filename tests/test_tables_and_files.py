@@ -195,3 +195,12 @@ def test_spread_splits_only_large_partitions(spark):
     assert salts["2025-06-02"] == 1
     assert salts["2025-06-01"] == 3
     assert files.spread(df, ["day"], rows_per_file=100).count() == len(rows)
+
+
+def test_xml_files_have_bounded_rows(spark, sf0001, scratch_dir):
+    rows = Tables(spark, sf0001).tran_log.limit(250).coalesce(1).cache()
+    path = os.path.join(scratch_dir, "xml")
+    files.write_tran_log_xml(rows, path, rows_per_file=100)
+    assert len([name for name in os.listdir(path) if name.startswith("part-")]) == 3
+    back = files.read_tran_log_xml(spark, path)
+    assert back.count() == 250 and back.exceptAll(rows).count() == 0
