@@ -204,3 +204,12 @@ def test_xml_files_have_bounded_rows(spark, sf0001, scratch_dir):
     assert len([name for name in os.listdir(path) if name.startswith("part-")]) == 3
     back = files.read_tran_log_xml(spark, path)
     assert back.count() == 250 and back.exceptAll(rows).count() == 0
+
+
+def test_further_files_of_a_date_keep_their_source_date(spark, scratch_dir):
+    # made up for the test: one busy date in two files
+    for name in ("tran_log_2025-06-01.json", "tran_log_2025-06-01-1.json"):
+        with open(os.path.join(scratch_dir, name), "w") as out:
+            out.write('{"tran_id": 1}\n')
+    rows, _ = files.read_tran_log_json(spark, scratch_dir)
+    assert [r["source_date"] for r in rows.collect()] == [dt.date(2025, 6, 1)] * 2
