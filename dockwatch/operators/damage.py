@@ -263,8 +263,13 @@ class FanOutLookups:
     packaging: DataFrame  # item_number, n_packaging
 
     def staged(self) -> "FanOutLookups":
-        """The same lookups materialised once in the checkpoint folder."""
-        return FanOutLookups(**{f.name: getattr(self, f.name).checkpoint(eager=True) for f in fields(self)})
+        """The same lookups materialised once in the checkpoint folder.
+
+        Those that grow with the data are joined by merging: a backfill would
+        otherwise send them through the driver again for every step.
+        """
+        stored = {f.name: getattr(self, f.name).checkpoint(eager=True) for f in fields(self)}
+        return FanOutLookups(**{k: df if k in ("sites", "reasons") else df.hint("merge") for k, df in stored.items()})
 
 
 def _dims_counts(t: Tables, uom: DataFrame) -> DataFrame:
@@ -389,7 +394,7 @@ def _faithful_lines_exact(t: Tables, cfg: DetectionConfig, since, lookups: FanOu
         )
         items = facts.select(F.col("item_number").alias("item")).distinct()
         packs = _pack_counts(t, cfg, t.item_location_snapshot.join(items, "item", "left_semi"))
-        profiles = _combine_profile_counts(lookups.dims, lookups.packaging, packs)
+        profiles = _combine_profile_counts(lookups.dims, lookups.packaging, packs.hint("merge")).hint("merge")
         costs = lookups.costs
     priced = facts.join(profiles, ["wh_id", "item_number"], "left").join(costs, "item_number", "left")
     fan_out = F.col("n_site") * F.col("n_reason") * F.col("n_header") * F.coalesce(F.col("n_profile"), F.lit(1))

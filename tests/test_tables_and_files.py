@@ -17,7 +17,7 @@ from dockwatch.plans.alert_run import (
     ledger_backfill_daily,
     notify_pending,
 )
-from dockwatch.operators.damage import damage_incidents
+from dockwatch.operators.damage import damage_incidents, fan_out_lookups
 from dockwatch.schemas import DAMAGE_LEDGER, LEDGER_KEY
 from dockwatch.session import new_run_dir
 from dockwatch.sources import files
@@ -213,3 +213,10 @@ def test_further_files_of_a_date_keep_their_source_date(spark, scratch_dir):
             out.write('{"tran_id": 1}\n')
     rows, _ = files.read_tran_log_json(spark, scratch_dir)
     assert [r["source_date"] for r in rows.collect()] == [dt.date(2025, 6, 1)] * 2
+
+
+def test_growing_lookups_of_a_backfill_are_not_broadcast(spark, sf0001, capsys):
+    t = Tables(spark, sf0001)
+    t.tran_log.join(fan_out_lookups(t, DetectionConfig()).staged().costs, "item_number").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
